@@ -1,0 +1,32 @@
+"""Marking answer strings against their keys."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+OPTIONS = ("A", "B", "C", "D", "E")
+LEFT_BLANK = "."
+
+# What a position of a sheet can be. A position is an item only if the key holds an option there.
+NO_ITEM, RIGHT, BLANK, WRONG = range(4)
+
+
+def marks(answers: Column, key: Column) -> Column:
+    """One mark per position. Items beyond the end of ``answers`` are blank; case matters."""
+
+    def mark(expected: Column, given: Column) -> Column:
+        outcome = (
+            F.when(given == expected, RIGHT)
+            .when(given.isNull() | given.isin(LEFT_BLANK, ""), BLANK)
+            .otherwise(WRONG)
+        )
+        return F.when(expected.isin(*OPTIONS), outcome).otherwise(NO_ITEM)
+
+    return F.zip_with(F.split(key, ""), F.split(answers, ""), mark)
+
+
+def count_marks(sheet_marks: Column, mark: int) -> Column:
+    return F.size(sheet_marks) - F.size(F.array_remove(sheet_marks, mark))
+
+
+def count_items(key: Column) -> Column:
+    return F.length(key) - F.length(F.translate(key, "".join(OPTIONS), ""))

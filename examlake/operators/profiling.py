@@ -17,9 +17,8 @@ def describe_schema(frame: DataFrame) -> DataFrame:
         f"({position}, {literal(name)}, {literal(sql_type)})"
         for position, (name, sql_type) in enumerate(frame.dtypes, 1)
     )
-    return frame.sparkSession.sql(
-        f"SELECT * FROM VALUES {rows} AS described(column_position, column_name, column_type)"
-    )
+    row_type = "struct<column_position: int, column_name: string, column_type: string>"
+    return frame.sparkSession.sql(f"SELECT inline(CAST(array({rows}) AS array<{row_type}>))")
 
 
 def value_frequencies(frame: DataFrame) -> DataFrame:

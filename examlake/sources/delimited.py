@@ -57,6 +57,12 @@ class Dialect:
         if len(self.separator) != 1:
             raise ValueError(f"The separator must be one character, got {self.separator!r}")
 
+    def decode_sql(self, data: str) -> str:
+        """SQL for bytes as text. Damaged UTF-8 becomes U+FFFD, where ``decode`` would fail the job."""
+        if self.encoding.upper() == "UTF-8":
+            return f"make_valid_utf8(CAST({data} AS STRING))"
+        return f"decode({data}, {literal(self.encoding)})"
+
     def split_sql(self, line: str) -> str:
         """SQL for the array of a line's fields, still in their quotes."""
         mark = re.escape(self.separator)
@@ -191,7 +197,7 @@ class FileTable(DelimitedFiles):
     def _with_text(self) -> DataFrame:
         text = identifier(self.content)
         if dict(self.files.dtypes)[self.content] == "binary":
-            text = f"decode({text}, {literal(self.dialect.encoding)})"
+            text = self.dialect.decode_sql(text)
         files = self.files.withColumn("_text", F.expr(text)).drop(self.content)
         return files.withColumn("header", F.regexp_extract("_text", r"\A([^\n]*?)(?:\r?\n|\z)", 1))
 
@@ -249,21 +255,25 @@ class FileSet(DelimitedFiles):
     def headers(self) -> DataFrame:
         return self._with_layout(self._first_lines.frame)
 
-    def _body(self, headings: Sequence[str]) -> DataFrame:
-        # With no quote and a separator that no text holds, the CSV reader decodes whole lines and
-        # drops each file's first one, neither of which the text reader can do.
-        lines = self.spark.read.csv(
-            self._paths,
-            schema="line string",
-            header=True,
-            encoding=self.dialect.encoding,
-            lineSep="\n",
-            sep=_NON_CHARACTER,
-            quote="",
-        ).selectExpr(
+    def _plain_lines(self) -> DataFrame:
+        encoding = self.dialect.encoding
+        if self.dialect.skip_repeated_headers:
+            # The first line needs no care of its own: it is skipped as a copy of the header.
+            lines = self.spark.read.text(self._paths, lineSep="\n").selectExpr(
+                "_metadata", f"{self.dialect.decode_sql('CAST(value AS BINARY)')} AS line"
+            )
+        else:
+            # Only the CSV reader can drop just the first line of each file. With no quote, and a
+            # separator that no text holds, it returns the other lines whole.
+            options = {"header": True, "lineSep": "\n", "sep": _NON_CHARACTER, "quote": ""}
+            lines = self.spark.read.csv(self._paths, "line string", encoding=encoding, **options)
+        return lines.selectExpr(
             "_metadata.file_path",
             r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
         )
+
+    def _body(self, headings: Sequence[str]) -> DataFrame:
+        lines = self._plain_lines()
         files = self._first_lines
         if files.fits_broadcast:
             layouts = files.part(self._with_layout(files.frame, headings))

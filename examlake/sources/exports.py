@@ -8,6 +8,11 @@ from pyspark.sql.types import StructType
 
 from examlake.operators.rows import preview
 
+# Spark's text formats cut timestamps to milliseconds unless told otherwise.
+FULL_TIMESTAMPS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 # Standard CSV: inner quotes are doubled and spaces are data. Spark's defaults differ on both.
 _CSV_OPTIONS = {
     "header": True,
@@ -20,7 +25,8 @@ _CSV_OPTIONS = {
 
 def write_csv(frame: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Replace ``path`` with comma CSV. Null is an empty field and empty text is ``""``."""
-    frame.write.csv(path, mode="overwrite", encoding=encoding, **_CSV_OPTIONS)
+    writer = frame.write.options(**_CSV_OPTIONS, **FULL_TIMESTAMPS)
+    writer.csv(path, mode="overwrite", encoding=encoding)
 
 
 def read_csv(
@@ -40,7 +46,7 @@ def read_csv(
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
     """Replace ``path`` with one JSON object per row, nulls written out."""
-    frame.write.json(path, mode="overwrite", ignoreNullFields=False)
+    frame.write.options(**FULL_TIMESTAMPS).json(path, mode="overwrite", ignoreNullFields=False)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from examlake.sources import folders
+from examlake.sources.exports import FULL_TIMESTAMPS
 from examlake.sources.lake import read_zone, replace_partitions
 from examlake.sources.merge_table import MergeTable
 
@@ -29,8 +30,8 @@ def stream_to_files(
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append ``rows`` to a folder. Spark's readers see only the files of finished batches."""
-    writer = rows.writeStream.format(file_format).option("path", path).partitionBy(*partition_by)
-    return _start(writer, progress, every)
+    writer = rows.writeStream.format(file_format).options(path=path, **FULL_TIMESTAMPS)
+    return _start(writer.partitionBy(*partition_by), progress, every)
 
 
 def for_each_batch(

@@ -9,22 +9,34 @@ from pyspark.sql import functions as F
 _BOUNDARY = r"[^\p{L}\p{N}_]"
 
 
+def _whole_term(terms: Sequence[str]) -> str:
+    """A pattern for the boundary before a term; it captures the longest term that follows."""
+    if not terms or not all(terms) or any("\n" in term for term in terms):
+        raise ValueError("Give at least one term, and none that is empty or has a line break.")
+    choices = "|".join(map(re.escape, sorted(terms, key=len, reverse=True)))
+    return rf"{_BOUNDARY}(?=((?i:{choices}))(?:\z|{_BOUNDARY}))"
+
+
 def mentions_any(text: Column, terms: Sequence[str]) -> Column:
     """Whether ``text`` holds one of ``terms`` as a whole term.
 
     Terms are taken literally and ASCII case is ignored. No letter, number or underscore of any
     script may stand directly before or after the match.
     """
-    if not terms or not all(terms):
-        raise ValueError("Give at least one term, and no empty ones.")
-    choices = "|".join(map(re.escape, terms))
-    return text.rlike(rf"(?:\A|{_BOUNDARY})(?i:{choices})(?:\z|{_BOUNDARY})")
+    return F.concat(F.lit("\n"), text).rlike(_whole_term(terms))
 
 
 def mentioned_terms(text: Column, terms: Sequence[str]) -> Column:
-    """The array of those ``terms`` that ``text`` mentions, each once and spelled as given."""
-    found = [F.when(mentions_any(text, [term]), term) for term in dict.fromkeys(terms)]
-    return F.array_compact(F.array(*found))
+    """The array of those ``terms`` that ``text`` mentions, each once and spelled as given.
+
+    The text is searched once; the single terms are then looked for only among the matches.
+    """
+    matches = F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(_whole_term(terms)), 1)
+
+    def terms_in(match: Column) -> Column:
+        return F.array(*(F.when(mentions_any(match, [term]), term) for term in terms))
+
+    return F.array_compact(F.array_distinct(F.flatten(F.transform(matches, terms_in))))
 
 
 def upper_text(value: Column) -> Column:

@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 Centre = tuple[float, ...]
 
 
-def _distances(columns: Sequence[str], centres: Sequence[Centre]) -> str:
-    def squared(centre: Centre) -> str:
-        offsets = (f"({column} - {value!r}D)" for column, value in zip(columns, centre))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+def _nearest(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
+    """The squared ``distance`` to the nearest centre and its ``place``; ties go to the first."""
 
-    return f"CAST(array({', '.join(map(squared, centres))}) AS array<double>)"
+    def option(place: int, centre: Centre) -> str:
+        squares = (f"power({column} - {value!r}D, 2)" for column, value in zip(columns, centre))
+        return f"struct({' + '.join(squares)} AS distance, {place} AS place)"
+
+    options = ", ".join(option(place, centre) for place, centre in enumerate(centres))
+    return F.expr(f"array_min(CAST(array({options}) AS array<struct<distance: double, place: int>>))")
 
 
 def nearest_centre(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """The place of the nearest centre, from 0; ties go to the first."""
-    distances = _distances(columns, centres)
-    return F.expr(f"CAST(array_position({distances}, array_min({distances})) - 1 AS INT)")
+    """The place of the nearest centre, counted from 0."""
+    return _nearest(columns, centres)["place"]
 
 
 def fit_centres(
@@ -67,7 +69,7 @@ def _refilled(
 ) -> list[Centre]:
     """Give each cluster that ran empty the point farthest from all centres."""
     while 0 < len(centres) < n_clusters:
-        distance = F.expr(f"array_min({_distances(columns, centres)})")
+        distance = _nearest(columns, centres)["distance"]
         gap, *point = points.agg(F.max(F.struct(distance, *columns))).first()[0]
         if gap < 1e-12:
             break

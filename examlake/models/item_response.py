@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
 from examlake.shipping import ship_with_tasks
-from examlake.workspace import Measured, checkpoint, measure
+from examlake.workspace import Measured, checkpoint, measure, scratch_table
 
 ship_with_tasks(__name__)
 
@@ -95,7 +95,7 @@ def calibrate(
             .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("counts"))
         )
         fitted = join_lookup(counts, parameters, booklet).withColumn("fit", refit("counts", "items"))
-        parameters = measure(fitted.select(*booklet, "fit.*"), shift=F.max("shift"))
+        parameters = measure(fitted.select(*booklet, "fit.*"), scratch_table, shift=F.max("shift"))
         shift = parameters.metrics["shift"] or 0.0
         log.info("Calibration step %d moved an item's curve by %.4f at most", step, shift)
         if shift < tolerance:
@@ -198,12 +198,22 @@ def _fisher_scoring(items: np.ndarray, at_ability: np.ndarray, right: np.ndarray
     takers = at_ability + np.exp(_LOG_PRIOR)
     centred = _GRID - np.average(_GRID, weights=takers)
     abilities = centred / np.sqrt(np.average(centred**2, weights=takers))
-    for _ in range(12):
+
+    def merit(trial: np.ndarray) -> np.ndarray:
+        chance, _ = _curves(trial, abilities)
+        fit = right * np.log(chance) + (at_ability - right) * np.log(1 - chance)
+        return fit.sum(axis=1) - 0.5 * (trial - _ITEM_MEAN) ** 2 @ _ITEM_PRECISION
+
+    for _ in range(6):
         chance, slopes = _curves(items, abilities)
         spread = chance * (1 - chance)
         pull = np.einsum("iq,iqp->ip", (right - at_ability * chance) / spread, slopes)
         pull -= _ITEM_PRECISION * (items - _ITEM_MEAN)
         information = np.einsum("iq,iqp,iqr->ipr", at_ability / spread, slopes, slopes)
         stride = np.linalg.solve(information + np.diag(_ITEM_PRECISION), pull[..., None])[..., 0]
-        items = items + stride / np.maximum(1, 2 * np.abs(stride).max(axis=1, keepdims=True))
+        stride /= np.maximum(1, np.abs(stride).max(axis=1, keepdims=True))
+        # A full stride can overshoot on an item that the model fits badly.
+        trials = np.stack([items + share * stride for share in (1, 0.3, 0.05)])
+        best = np.argmax([merit(trial) for trial in trials], axis=0)
+        items = trials[best, np.arange(len(items))]
     return items

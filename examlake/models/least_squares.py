@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
-from examlake.workspace import checkpoint, measure
+from examlake.workspace import measure, scratch_table
 
 CONSTANT = "(constant)"
 MAX_DIRECT_TERMS = 500
@@ -102,7 +102,7 @@ def _solve_by_conjugate_gradients(equations: DataFrame, max_steps: int) -> DataF
             "coefficient": F.col("coefficient") + stride * F.col("heading"),
             "residual": F.col("residual") - stride * F.col("effect"),
         }
-        state = measure(trial.frame.withColumns(moved).drop("effect"), size=size)
+        state = measure(trial.frame.withColumns(moved).drop("effect"), scratch_table, size=size)
         memory = state.metrics["size"] / before
     raise RuntimeError(f"The normal equations did not converge in {max_steps} steps.")
 

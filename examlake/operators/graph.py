@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import find_hot_keys, join_lookup, salted_join
-from examlake.workspace import measure
+from examlake.workspace import measure, scratch_table
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
             F.coalesce("_done", F.lit(True)),
         )
         settled = state.frame.where("done").union(jumped).hint("rebalance")
-        state = measure(settled, open=still_open)
+        state = measure(settled, scratch_table, open=still_open)
     is_root = F.col("done").isNull()
     return nodes.select("node").join(state.frame, "node", "left").select(
         "node",

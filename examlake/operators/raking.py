@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
-from examlake.workspace import checkpoint, measure
+from examlake.workspace import measure, scratch_table
 
 MAX_CELLS_PER_TASK = 200_000
 
@@ -61,5 +61,5 @@ def _fit_by_joins(cells: DataFrame, within: str, margins: Sequence[str], sweeps:
     for margin in list(margins) * sweeps:
         factors = cells.groupBy(within, margin).agg(factor.alias("_factor"))
         joined = join_lookup(cells, factors, [within, margin])
-        cells = checkpoint(joined.withColumn("weight", rescaled).drop("_factor"))
+        cells = scratch_table(joined.withColumn("weight", rescaled).drop("_factor"))
     return cells

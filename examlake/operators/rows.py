@@ -63,13 +63,20 @@ def distinct_rows(frame: DataFrame, keep: Sequence[str] | None = None) -> DataFr
     With ``keep``, rows are still compared whole but only those columns are returned. The others
     cross the shuffle as a 128-bit digest, which for wide rows is a tenth of the bytes.
     """
-    others = [identifier(name) for name in frame.columns if keep and name not in keep]
+    others = [name for name in frame.columns if keep and name not in keep]
     if not others:
         return project(frame, keep or frame.columns).distinct()
-    # Spark's hashes skip nulls, so the places of the nulls are hashed as well.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in others)
-    halves = [f"xxhash64({seed}, {values}) AS _digest_{seed}" for seed in (1, 2)]
-    return project(frame.selectExpr(*map(identifier, keep), *halves).distinct(), keep)
+    return project(frame.select(*map(identifier, keep), row_digest(others)).distinct(), keep)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """Two 64-bit hashes of ``columns`` and of the places of their nulls, which hashes skip.
+
+    The lambda keeps them out of the stage's generated method, which for wide rows would grow too
+    large for the JVM to compile.
+    """
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(identifier, columns))
+    return F.expr(f"transform(array(1, 2), _seed -> xxhash64(_seed, {values})) AS _digest")
 
 
 def preview(frame: DataFrame, order_by: Sequence[str], n_rows: int = 5) -> DataFrame:

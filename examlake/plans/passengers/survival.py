@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from examlake.models.classifier import errors_against_baseline, score, train_classifier
 from examlake.sources.tables import load_table
-from examlake.workspace import new_folder
+from examlake.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +25,17 @@ SURVIVAL_PREDICTORS = (
 
 
 def predict_survival(passengers: DataFrame, model_path: str) -> DataFrame:
-    """Store a model of those whose outcome is known, and append everyone's ``probability``."""
+    """Store a model of those whose outcome is known, and give everyone's ``probability``."""
     known = passengers.where(F.col("survived").isin(0, 1))
     train_classifier(known, "survived", SURVIVAL_PREDICTORS, model_path, shrinkage=0.5)
     scored = score(passengers, model_path, "probability")
+    scored = checkpoint(scored.select("passenger_id", "survived", "probability", "sex", "pclass"))
     errors = errors_against_baseline(scored, known, "survived", "probability", ["sex", "pclass"])
     log.info("Mean squared errors of the survival probability: %s", errors)
-    return scored
+    return scored.drop("sex", "pclass")
 
 
 def passenger_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn survival chances from passengers whose outcome is known, and score everyone."""
     passengers = load_table(spark, data_dir, "passengers")
-    scored = predict_survival(passengers, new_folder(spark, "survival-model"))
-    return scored.select("passenger_id", "survived", "probability")
+    return predict_survival(passengers, new_folder(spark, "survival-model"))

@@ -37,7 +37,7 @@ def squared_cohort_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_backgrounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's civil status and colour in words, unknown answers passing through."""
     labels = cohort.background_labels()
-    return cohort.load_students(spark, data_dir).withColumns(labels).select("row_id", *labels)
+    return load_table(spark, data_dir, "students").withColumns(labels).select("row_id", *labels)
 
 
 def candidate_labels(spark: SparkSession, data_dir: str) -> DataFrame:

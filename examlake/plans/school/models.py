@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.answers import NO_ITEM, OPTIONS, RIGHT
 from examlake.models.classifier import errors_against_baseline, score, train_classifier
 from examlake.models.clusters import fit_centres, nearest_centre
 from examlake.models.item_response import Calibration, calibrate
+from examlake.operators.marking import OPTIONS, response_patterns
 from examlake.plans.school.data import (
     INCOME,
     QUESTIONS,
@@ -20,9 +20,9 @@ from examlake.plans.school.data import (
     has_all_scores,
     load_candidates,
 )
-from examlake.plans.school.sheets import BOOKLET, marked_sheets
+from examlake.plans.school.sheets import BOOKLET, sheets_of
 from examlake.sources.lake import store, write_zone
-from examlake.workspace import new_folder
+from examlake.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +54,11 @@ def predict_absence(
     training = rows.where(F.col(YEAR).isin(*training_years) & F.isnotnull("absent"))
     train_classifier(training, "absent", ABSENCE_PREDICTORS, model_path)
     scored = score(rows.where(F.col(YEAR) == scored_year), model_path, "risk")
-    errors = errors_against_baseline(scored, training, "absent", "risk", ["tp_st_conclusao", INCOME])
+    baseline = ["tp_st_conclusao", INCOME]
+    scored = checkpoint(scored.select(REGISTRATION, "absent", "risk", *baseline))
+    errors = errors_against_baseline(scored, training, "absent", "risk", baseline)
     log.info("Mean squared errors of the absence risk in %d: %s", scored_year, errors)
-    return scored.select(REGISTRATION, "absent", "risk")
+    return scored.drop(*baseline)
 
 
 def absence_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,10 +87,7 @@ def score_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_items(candidates: DataFrame) -> Calibration:
-    on_items = F.array_remove("marks", NO_ITEM)
-    pattern = F.array_join(F.transform(on_items, lambda m: F.when(m == RIGHT, "1").otherwise("0")), "")
-    sheets = marked_sheets(candidates).select(REGISTRATION, YEAR, *BOOKLET, pattern.alias("pattern"))
-    return calibrate(sheets, BOOKLET, "pattern")
+    return calibrate(response_patterns(sheets_of(candidates)), BOOKLET, "pattern")
 
 
 def item_parameters(calibration: Calibration) -> DataFrame:

@@ -7,10 +7,9 @@ items are the key's positions that hold an option; any other character annuls th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.functions.answers import BLANK, OPTIONS, RIGHT, WRONG, count_items, count_marks, marks
 from examlake.functions.numbers import logistic
-from examlake.operators.aggregates import varies
 from examlake.operators.layout import use_all_cores
+from examlake.operators.marking import OPTIONS, grade, tally_positions
 from examlake.operators.overlap import overlapping_pairs
 from examlake.operators.rows import computed_once
 from examlake.plans.school.data import (
@@ -26,130 +25,70 @@ BOOKLET = ("area", "answer_key")
 _BISECTION_STEPS = 40
 
 
-def marked_sheets(candidates: DataFrame) -> DataFrame:
-    """One row per sheet with its booklet, ``answers`` and ``marks``."""
-    sheets = ", ".join(f"'{area}', tx_gabarito_{area}, tx_respostas_{area}" for area in TESTED_AREAS)
-    rows = (
-        use_all_cores(candidates)
-        .selectExpr(
-            REGISTRATION,
-            YEAR,
-            f"stack({len(TESTED_AREAS)}, {sheets}) AS (area, answer_key, answers)",
-        )
-        .dropna(subset=["answer_key", "answers"])
-    )
-    return computed_once(rows, "marks", marks(F.col("answers"), F.col("answer_key")))
+def sheets_of(candidates: DataFrame) -> DataFrame:
+    """One row per candidate row and area, with its ``answer_key`` and ``answers``."""
+    areas = ", ".join(f"'{area}', tx_gabarito_{area}, tx_respostas_{area}" for area in TESTED_AREAS)
+    stacked = f"stack({len(TESTED_AREAS)}, {areas}) AS (area, answer_key, answers)"
+    return candidates.selectExpr(REGISTRATION, YEAR, stacked)
 
 
 def grade_answer_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet's number of items and of right, blank and wrong answers."""
-    counted = {"n_right": RIGHT, "n_blank": BLANK, "n_wrong": WRONG}
-    return marked_sheets(load_candidates(spark, data_dir)).select(
-        REGISTRATION,
-        YEAR,
-        "area",
-        count_items(F.col("answer_key")).alias("n_items"),
-        *(count_marks(F.col("marks"), mark).alias(name) for name, mark in counted.items()),
-    )
+    return grade(sheets_of(load_candidates(spark, data_dir))).drop("answer_key")
 
 
-def tally_answers(candidates: DataFrame) -> DataFrame:
-    """``n_sheets`` per booklet, ``n_right``, ``item_position`` and option ``given`` there.
-
-    All statistics on items follow from this one pass, whose size depends only on the booklets.
-    Position 0 stands for the sheet as a whole, so booklets without items are counted too.
-    """
-    expected = F.substring("answer_key", F.col("item_position"), F.lit(1))
-    by_position = F.rpad(F.concat(F.lit("."), "answers"), F.length("answer_key") + 1, ".")
-    return (
-        marked_sheets(candidates)
-        .withColumn("n_right", count_marks(F.col("marks"), RIGHT))
-        .select(*BOOKLET, "n_right", F.posexplode(F.split(by_position, "")))
-        .groupBy(*BOOKLET, "n_right", F.col("pos").alias("item_position"), F.col("col").alias("given"))
-        .agg(F.count("*").alias("n_sheets"))
-        .where((F.col("item_position") == 0) | expected.isin(*OPTIONS))
-        .withColumn("is_right", (F.col("item_position") > 0) & (F.col("given") == expected))
-    )
+def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tally_positions(sheets_of(load_candidates(spark, data_dir)), BOOKLET)
 
 
-def _sheets_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("n_sheets")).otherwise(0))
-
-
-def _mean(value: Column) -> Column:
-    return F.sum(F.col("n_sheets") * value.cast("double")) / F.sum("n_sheets")
-
-
-def _covariance(a: Column, b: Column) -> Column:
-    return _mean(a * b) - _mean(a) * _mean(b)
+def _covariance(sum_a: Column, sum_b: Column, sum_products: Column) -> Column:
+    """The population covariance over a booklet's sheets; exactly zero where nothing varies."""
+    n, a, b, products = (
+        value.cast("decimal(18, 0)") for value in (F.col("n_sheets"), sum_a, sum_b, sum_products)
+    )
+    return (n * products - a * b).cast("double") / (n * n).cast("double")
 
 
 def item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's share right, its correlation with the rest, and its most tempting wrong option."""
-    is_right = F.col("is_right")
-    here = is_right.cast("bigint")
-    elsewhere = F.col("n_right") - here
-    both_vary = varies(here) & varies(elsewhere)
-    spread = F.sqrt(_covariance(here, here) * _covariance(elsewhere, elsewhere))
-    chosen = F.array(*(_sheets_where(~is_right & (F.col("given") == option)) for option in OPTIONS))
-    most_chosen = F.array_position(chosen, F.array_max(chosen)).cast("int")
+    right, scores_if_right = F.col("n_right"), F.col("sum_scores_if_right")
+    rest = F.col("sum_scores") - right
+    squared_rest = F.col("sum_squared_scores") - 2 * scores_if_right + right
+    spread = F.sqrt(_covariance(right, right, right) * _covariance(rest, rest, squared_rest))
+    correlation = F.try_divide(_covariance(right, rest, scores_if_right - right), spread)
+    chosen = F.array(*(f"n_wrong_{option}" for option in OPTIONS))
+    most_chosen = F.array_position(chosen, F.nullifzero(F.array_max(chosen))).cast("int")
     return (
-        tally_answers(load_candidates(spark, data_dir))
-        .where("item_position > 0")
-        .groupBy(*BOOKLET, "item_position")
-        .agg(
-            F.sum("n_sheets").alias("n_sheets"),
-            _mean(here).alias("right_rate"),
-            F.when(both_vary, F.try_divide(_covariance(here, elsewhere), spread)).alias(
-                "discrimination"
-            ),
-            F.when(F.array_max(chosen) > 0, F.element_at(F.lit(list(OPTIONS)), most_chosen)).alias(
-                "top_distractor"
-            ),
+        _tallies(spark, data_dir)
+        .where("is_item")
+        .select(
+            *BOOKLET,
+            F.col("position").alias("item_position"),
+            "n_sheets",
+            (right / F.col("n_sheets")).alias("right_rate"),
+            correlation.alias("discrimination"),
+            F.element_at(F.lit(list(OPTIONS)), most_chosen).alias("top_distractor"),
         )
     )
 
 
-def summarise_booklets(candidates: DataFrame) -> DataFrame:
-    """Per booklet, the sheets right on each item and the ``totals``: sheets by number right."""
-    is_item = F.col("item_position") > 0
-    n_right = F.when(~is_item, F.col("n_right")).alias("n_right")
+def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each booklet's internal consistency by the Kuder-Richardson formula 20."""
+    right, scores, n_items = F.col("n_right"), F.col("sum_scores"), F.count_if("is_item")
+    item_variances = F.sum(_covariance(right, right, right))
+    score_variance = F.max(_covariance(scores, scores, F.col("sum_squared_scores")))
+    consistency = 1 - F.try_divide(item_variances, score_variance)
     return (
-        tally_answers(candidates)
-        .groupBy(*BOOKLET, "item_position", n_right)
-        .agg(
-            _sheets_where(~is_item).alias("n_sheets"),
-            _sheets_where(F.col("is_right")).alias("sheets_right"),
-        )
-        .groupBy(*BOOKLET)
+        _tallies(spark, data_dir)
+        .groupBy(*BOOKLET, "n_sheets")
         .agg(
-            F.sum("n_sheets").alias("booklet_sheets"),
-            _mean(F.col("n_right")).alias("mean_right"),
-            _covariance(F.col("n_right").cast("bigint"), F.col("n_right")).alias("variance"),
-            F.sort_array(F.collect_list(F.when(is_item, F.col("sheets_right")))).alias("right_by_item"),
-            F.collect_list(F.when(~is_item, F.struct("n_right", "n_sheets"))).alias("totals"),
+            n_items.cast("int").alias("n_items"),
+            F.max(scores / F.col("n_sheets")).alias("mean_right"),
+            F.when(n_items > 1, n_items / (n_items - 1) * consistency).alias("reliability"),
         )
     )
 
 
-def _sum_over(values: Column | str, term) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
-
-
-def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booklet's internal consistency by the Kuder-Richardson formula 20."""
-    n_sheets, n_items = F.col("booklet_sheets"), F.size("right_by_item")
-    item_variances = _sum_over("right_by_item", lambda n: n / n_sheets * (1 - n / n_sheets))
-    reliability = n_items / (n_items - 1) * (1 - F.try_divide(item_variances, "variance"))
-    return summarise_booklets(load_candidates(spark, data_dir)).select(
-        *BOOKLET,
-        n_sheets.alias("n_sheets"),
-        n_items.alias("n_items"),
-        "mean_right",
-        F.when((n_items > 1) & (F.size("totals") > 1), reliability).alias("reliability"),
-    )
-
-
 def _rasch_ability(difficulties: Column, n_right: Column) -> Column:
     """The ability at which ``n_right`` right answers are expected, found by bisection.
 
@@ -159,7 +98,7 @@ def _rasch_ability(difficulties: Column, n_right: Column) -> Column:
     easiest, hardest = F.array_min(difficulties), F.array_max(difficulties)
 
     def halve(ability: Column, step: Column) -> Column:
-        expected = _sum_over(difficulties, lambda difficulty: logistic(ability - difficulty))
+        expected = F.aggregate(difficulties, F.lit(0.0), lambda n, d: n + logistic(ability - d))
         return ability + F.signum(n_right - expected) * (hardest - easiest) / F.pow(2.0, step + 1)
 
     steps = F.sequence(F.lit(1), F.lit(_BISECTION_STEPS))
@@ -169,13 +108,17 @@ def _rasch_ability(difficulties: Column, n_right: Column) -> Column:
 def raw_score_to_ability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each booklet, the ability behind each number right, allowing for how hard its items are."""
     n_right = F.col("n_right")
-    difficulties = F.transform(
-        "right_by_item", lambda n: F.log((F.col("booklet_sheets") - n + 0.5) / (n + 0.5))
-    )
+    difficulty = F.log((F.col("n_sheets") - n_right + 0.5) / (n_right + 0.5))
+    reached = F.struct(F.col("position").alias("n_right"), F.col("n_scoring_this").alias("n_sheets"))
     is_finite = (n_right > 0) & (n_right < F.size("difficulties"))
     return (
-        summarise_booklets(load_candidates(spark, data_dir))
-        .select(*BOOKLET, difficulties.alias("difficulties"), F.inline("totals"))
+        _tallies(spark, data_dir)
+        .groupBy(*BOOKLET)
+        .agg(
+            F.sort_array(F.collect_list(F.when(F.col("is_item"), difficulty))).alias("difficulties"),
+            F.collect_list(F.when(F.col("n_scoring_this") > 0, reached)).alias("reached"),
+        )
+        .select(*BOOKLET, "difficulties", F.inline("reached"))
         .withColumn("ability", F.when(is_finite, _rasch_ability(F.col("difficulties"), n_right)))
         .drop("difficulties")
     )

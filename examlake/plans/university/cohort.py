@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from examlake.functions.codes import recode_keep
 from examlake.functions.numbers import parse_number, square
 from examlake.operators.aggregates import center
-from examlake.operators.rows import extend, filter_range, project
+from examlake.operators.rows import computed_once, extend, filter_range, project
 from examlake.sources.tables import load_table
 
 SCORES = ("nt_ger", "nt_fg", "nt_ce")
@@ -40,7 +40,8 @@ COLOUR = {
 def load_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students, with their decimal-comma scores read as numbers."""
     scores = {column: parse_number(column, "double", decimal_mark=",") for column in SCORES}
-    return load_table(spark, data_dir, "students").withColumns(scores)
+    students = computed_once(load_table(spark, data_dir, "students"), "_overall", scores["nt_ger"])
+    return students.withColumns(scores | {"nt_ger": F.col("_overall")}).drop("_overall")
 
 
 def select_cohort(students: DataFrame) -> DataFrame:

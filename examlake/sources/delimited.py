@@ -92,6 +92,12 @@ class Dialect:
         return parse_number(field.name, field.sql_type, self.decimal_mark).alias(field.name)
 
 
+def _without_cr_sql(line: str) -> str:
+    """SQL for a line without the CR of a CRLF end. Bytes are cut, to spare counting characters."""
+    cut = f"substring(CAST({line} AS BINARY), 1, octet_length({line}) - 1)"
+    return rf"if(endswith({line}, '\r'), CAST({cut} AS STRING), {line})"
+
+
 class DelimitedFiles(ABC):
     """A set of delimited files, read as one table."""
 
@@ -194,31 +200,35 @@ class FileTable(DelimitedFiles):
     content: str
     dialect: Dialect
 
-    def _with_text(self) -> DataFrame:
-        text = identifier(self.content)
-        if dict(self.files.dtypes)[self.content] == "binary":
-            text = self.dialect.decode_sql(text)
-        files = self.files.withColumn("_text", F.expr(text)).drop(self.content)
-        return files.withColumn("header", F.regexp_extract("_text", r"\A([^\n]*?)(?:\r?\n|\z)", 1))
+    def _decoded_sql(self, content: str) -> str:
+        if dict(self.files.dtypes)[self.content] == "string":
+            return content
+        return self.dialect.decode_sql(f"CAST({content} AS BINARY)")
+
+    def _with_header(self) -> DataFrame:
+        first = rf"substring_index(CAST({identifier(self.content)} AS STRING), '\n', 1)"
+        return self.files.withColumn("header", F.expr(_without_cr_sql(self._decoded_sql(first))))
 
     def headers(self) -> DataFrame:
-        return self._with_layout(self._with_text().drop("_text"))
+        return self._with_layout(self._with_header().drop(self.content))
 
     def _body(self, headings: Sequence[str]) -> DataFrame:
-        block = literal(rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_BLOCK}}}+")
-        blocks = self._with_text().selectExpr(
-            "* EXCEPT (_text)",
-            f"posexplode(regexp_extract_all(_text, {block}, 0)) AS (_block_no, _block)",
+        content = identifier(self.content)
+        blocks = (
+            rf"transform(array(split({self._decoded_sql(content)}, '\n')), lines -> "
+            f"transform(sequence(1, size(lines), {LINES_PER_BLOCK}), "
+            f"start -> slice(lines, start, {LINES_PER_BLOCK})))[0]"
+        )
+        spread = self._with_header().selectExpr(
+            f"* EXCEPT ({content})", f"posexplode({blocks}) AS (_block_no, _block)"
         )
         return (
-            self._with_layout(blocks.hint("rebalance"), headings)
+            self._with_layout(spread.hint("rebalance"), headings)
+            .selectExpr("* EXCEPT (_block)", "posexplode(_block) AS (_place, _line)")
             .selectExpr(
-                "* EXCEPT (_block)",
-                r"posexplode(split(replace(_block, '\r\n', '\n'), '\n')) AS (_place, line)",
-            )
-            .selectExpr(
-                "* EXCEPT (_block_no, _place)",
+                "* EXCEPT (_block_no, _place, _line)",
                 f"_block_no * {LINES_PER_BLOCK}L + _place + 1 AS line_no",
+                f"{_without_cr_sql('_line')} AS line",
             )
             .where("line_no > 1")
         )
@@ -267,10 +277,7 @@ class FileSet(DelimitedFiles):
             # separator that no text holds, it returns the other lines whole.
             options = {"header": True, "lineSep": "\n", "sep": _NON_CHARACTER, "quote": ""}
             lines = self.spark.read.csv(self._paths, "line string", encoding=encoding, **options)
-        return lines.selectExpr(
-            "_metadata.file_path",
-            r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line",
-        )
+        return lines.selectExpr("_metadata.file_path", f"{_without_cr_sql('line')} AS line")
 
     def _body(self, headings: Sequence[str]) -> DataFrame:
         lines = self._plain_lines()

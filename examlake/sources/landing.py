@@ -6,6 +6,7 @@ import posixpath
 import time
 import urllib.request
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -60,12 +61,13 @@ def download(
     attempts: int = 2,
     timeout_seconds: float = 60,
     n_tasks: int | None = None,
+    connections_per_task: int = 4,
 ) -> DataFrame:
     """Fetch each distinct ``source_url`` into ``folder``, on the executors and in chunks.
 
     Returns ``source_url``, ``status`` (landed or failed), the ``n_bytes`` and ``sha256`` of the file
     as read back, ``landed_path``, and the last ``error`` of a failed address. ``fetch_from`` maps
-    ``source_url`` to a mirror. ``n_tasks`` limits the connections that the hosts have to serve.
+    ``source_url`` to a mirror. The hosts see ``n_tasks`` times ``connections_per_task`` requests at once.
     """
     spark = addresses.sparkSession
     folders.make(spark, folder)
@@ -81,20 +83,21 @@ def download(
         }
     )
 
+    def fetch_one(request: dict) -> dict:
+        return fetch(request["source_url"], request["location"], target, attempts, timeout_seconds)
+
     def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = [
-                fetch(row["source_url"], row["location"], target, attempts, timeout_seconds)
-                for row in batch.to_pylist()
-            ]
-            yield pa.RecordBatch.from_pylist(outcomes, report)
+        with ThreadPoolExecutor(connections_per_task) as pool:
+            for batch in batches:
+                outcomes = pool.map(fetch_one, batch.to_pylist())
+                yield pa.RecordBatch.from_pylist(list(outcomes), report)
 
     requests = (
         addresses.select("source_url")
         .dropna()
         .distinct()
-        .repartition(n_tasks or spark.sparkContext.defaultParallelism, "source_url")
         .withColumn("location", F.col("source_url") if fetch_from is None else fetch_from)
+        .repartition(n_tasks or spark.sparkContext.defaultParallelism)
     )
     return checkpoint(
         requests.mapInArrow(

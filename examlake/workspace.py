@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -43,6 +43,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, whose true size Spark knows.
+
+    A checkpoint inherits its plan's size estimate. A loop that joins its state to itself would
+    square that number in every step, until planning grinds to a halt.
+    """
+    path = new_folder(frame.sparkSession, "scratch")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A checkpointed table together with figures taken while it was written."""
@@ -62,11 +73,13 @@ class Measured:
         return replace(self, frame=frame)
 
 
-def measure(frame: DataFrame, **metrics: Column) -> Measured:
+def measure(
+    frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint, /, **metrics: Column
+) -> Measured:
     """Checkpoint ``frame``, taking its size and any aggregate ``metrics`` in the same pass."""
     row_bytes = " + ".join(["16L", *map(_field_bytes, frame.schema.fields)])
     observation = Observation()
-    stored = checkpoint(
+    stored = keep(
         frame.observe(
             observation,
             F.expr("count(1) AS _rows"),

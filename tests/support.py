@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from examlake.crosscheck import expand
+
 TABLES = (
     "candidates",
     "candidate_files",
@@ -46,6 +48,11 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def rows_of(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query that may use the library's statements by name."""
+    return run_sql(data_dir, expand(sql))[1]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that noise in the floats seldom changes the order."""
     exact = [repr(value) if not isinstance(value, float) else "" for value in row]

@@ -23,7 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         },
     )
     if not session.conf.get(CHECKPOINT_SETTING, None):
-        session.conf.set(CHECKPOINT_SETTING, str(folder / "shared"))
+        session.sparkContext.setCheckpointDir(str(folder / "shared"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,6 +5,7 @@ import io
 import json
 import urllib.request
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,14 +158,18 @@ def test_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [(1, 2)])
 
 
-def test_working_folders_follow_the_session_setting(spark, tmp_path):
-    workspace.shared_root(spark)
-    with settings(spark, {workspace.CHECKPOINT_SETTING: str(tmp_path)}):
-        assert workspace.new_folder(spark, "job").startswith(f"{tmp_path}/job-")
+def cluster_session(settings_given: dict[str, str]) -> Mock:
+    """A stand-in, since a running session's shared folder and master cannot be changed."""
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    return Mock(conf=settings_given, sparkContext=context)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with settings(spark, {workspace.CHECKPOINT_SETTING: ""}), pytest.raises(RuntimeError):
-        workspace.shared_root(spark)
+def test_working_folders_follow_the_session_setting():
+    session = cluster_session({workspace.CHECKPOINT_SETTING: "hdfs:///shared"})
+    assert workspace.new_folder(session, "job").startswith("hdfs:///shared/job-")
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
+        workspace.shared_root(cluster_session({}))

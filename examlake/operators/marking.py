@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlake.operators.rows import computed_once
 from examlake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -96,6 +97,21 @@ def response_patterns(sheets: DataFrame) -> DataFrame:
     return _aligned(sheets).withColumn("pattern", spell("answers", "answer_key")).drop("answers")
 
 
+def wrong_options(sheets: DataFrame) -> DataFrame:
+    """Replace ``answers`` by ``errors``: a number for each pair of item and wrong option chosen."""
+
+    @F.arrow_udf("array<int>")
+    def number(answers: pa.Array, keys: pa.Array) -> pa.Array:
+        marked = _Marked(answers, keys)
+        is_error = marked.is_item & _is_option(marked.given) & ~marked.is_right
+        n_errors = marked.per_sheet(is_error)
+        places = np.flatnonzero(is_error) - np.repeat(marked.bounds[:-1], n_errors)
+        numbers = places * len(OPTIONS) + marked.given[is_error] - ord(OPTIONS[0])
+        return pa.ListArray.from_arrays(np.cumsum([0, *n_errors]), numbers.astype(np.int32))
+
+    return computed_once(_aligned(sheets), "errors", number("answers", "answer_key")).drop("answers")
+
+
 def tally_positions(sheets: DataFrame, booklet: Sequence[str]) -> DataFrame:
     """Sums per booklet and ``position``, from 0 to the key's length, that describe all its sheets.
 

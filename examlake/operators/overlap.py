@@ -19,6 +19,9 @@ from examlake.workspace import checkpoint, measure
 # Very large sets would have too many of them, and use single tokens.
 LARGE_GROUP = 5000
 _LARGE_SET = 64
+_USUAL_LENGTH, _LONGEST = 3, 4
+# A signature held by more sets than this is split over several tasks.
+HOT_SIGNATURE = 2000
 _MASK_WORDS = 4
 
 
@@ -29,6 +32,7 @@ def overlapping_pairs(
     tokens: str,
     min_overlap: int,
     large_group: int = LARGE_GROUP,
+    hot_signature: int = HOT_SIGNATURE,
 ) -> DataFrame:
     """Pairs of different owners with equal ``keys`` whose ``tokens`` overlap by ``min_overlap``.
 
@@ -37,24 +41,26 @@ def overlapping_pairs(
     """
     if min_overlap < 1:
         raise ValueError("min_overlap must be at least 1.")
-    rows = frame.select(*keys, owner, F.array_sort(tokens).alias("_tokens"))
-    content = F.unhex(F.sha1(F.to_json(F.struct(*keys, "_tokens"))))
-    members = checkpoint(
-        rows.where(F.size("_tokens") >= min_overlap).withColumn("_set", content).distinct()
-    )
+    rows = frame.select(*keys, F.col(owner).alias("owner"), F.sort_array(tokens).alias("_tokens"))
+    members = checkpoint(rows.where(F.size("_tokens") >= min_overlap).distinct())
     # Equal sets are searched for once, however many owners they have.
-    sets = measure(members.groupBy(*keys, "_set", "_tokens").count())
-    with_itself = sets.frame.where("count > 1").selectExpr("_set AS _set_a", "_set AS _set_b")
-    candidates = _candidate_pairs(sets.frame, keys, min_overlap, large_group).union(with_itself)
-
-    def side(letter: str, *carried: str) -> DataFrame:
-        names = {"_set": "_set", "_tokens": "_tokens", owner: "owner"}
-        return members.select(*carried, *(F.col(a).alias(f"{b}_{letter}") for a, b in names.items()))
-
-    half = join_lookup(side("a"), candidates, ["_set_a"], "inner")
+    sets = checkpoint(
+        members.groupBy(*keys, "_tokens").count().withColumn("_set", F.monotonically_increasing_id())
+    )
+    described = _describe(sets, keys, min_overlap, large_group)
+    with_itself = sets.where("count > 1").select("_set", "_set")
+    candidates = measure(_candidate_pairs(described, min_overlap, hot_signature).union(with_itself))
+
+    involved = candidates.frame.select(F.explode(F.array("_set_a", "_set_b")).alias("_set"))
+    suspects = join_lookup(sets, candidates.part(involved.distinct()), ["_set"], "left_semi")
+    owners = measure(join_lookup(members, suspects, [*keys, "_tokens"], "inner"))
+    pairs = candidates.frame
+    for side, carried in (("a", keys), ("b", ())):
+        named = (f"{name} AS {name}_{side}" for name in ("_set", "_tokens", "owner"))
+        lookup = owners.part(owners.frame.selectExpr(*carried, *named))
+        pairs = join_lookup(pairs, lookup, [f"_set_{side}"], "inner")
     return (
-        join_lookup(side("b", *keys), half, ["_set_b"], "inner")
-        .withColumn("overlap", F.size(F.array_intersect("_tokens_a", "_tokens_b")))
+        pairs.withColumn("overlap", F.size(F.array_intersect("_tokens_a", "_tokens_b")))
         .where((F.col("overlap") >= min_overlap) & (F.col("owner_a") != F.col("owner_b")))
         .groupBy(
             *keys,
@@ -65,37 +71,62 @@ def overlapping_pairs(
     )
 
 
-def _candidate_pairs(
-    sets: DataFrame, keys: Sequence[str], min_overlap: int, large_group: int
-) -> DataFrame:
-    """Pairs of sets that share a signature and whose bit masks allow the overlap."""
+def _describe(sets: DataFrame, keys: Sequence[str], min_overlap: int, large_group: int) -> DataFrame:
+    """Each set that has company, with its ``_group``, its signatures' ``_length`` and its masks."""
     length = (
         F.when(F.max(F.size("_tokens")) > _LARGE_SET, 1)
-        .when(F.count("*") > large_group, min(4, min_overlap))
-        .otherwise(min(3, min_overlap))
+        .when(F.count("*") > large_group, min(_LONGEST, min_overlap))
+        .otherwise(min(_USUAL_LENGTH, min_overlap))
     )
-    groups = sets.groupBy(*keys).agg(length.alias("_length"), F.count("*").alias("_n_sets"))
-    numbered = groups.where("_n_sets > 1").withColumn("_group", F.monotonically_increasing_id())
-    masks = [f"_mask{word}" for word in range(_MASK_WORDS)]
-    described = (
-        join_lookup(sets, numbered, keys, "inner")
-        .withColumns({name: _mask(word) for word, name in enumerate(masks)})
-        .withColumn("_folded", F.size("_tokens") - sum(map(F.bit_count, masks)))
+    groups = sets.groupBy(*keys).agg(
+        F.min("_set").alias("_group"), F.count("*").alias("_n_sets"), length.alias("_length")
+    )
+    masks = {f"_mask{word}": _mask(word) for word in range(_MASK_WORDS)}
+    return checkpoint(
+        join_lookup(sets, groups.where("_n_sets > 1"), keys, "inner")
+        .drop(*keys, "count")
         .repartition(shuffle_width(sets.sparkSession), "_set")
+        .withColumns(masks)
+        .withColumn("_folded", F.size("_tokens") - sum(map(F.bit_count, masks)))
+    )
+
+
+def _candidate_pairs(sets: DataFrame, min_overlap: int, hot_signature: int) -> DataFrame:
+    """Pairs of sets that share a signature and whose bit masks allow the overlap."""
+    masks = [f"_mask{word}" for word in range(_MASK_WORDS)]
+    signed = _signatures(sets, ["_group", "_set", "_folded", *masks], min_overlap)
+    # The sets of a hot signature are cut into tiles, and every two tiles meet under a key of their
+    # own. Any other signature has one tile.
+    n_tiles = "coalesce(_n_tiles, 1)"
+    tile = f"pmod(xxhash64(_set), {n_tiles})"
+    keyed = (
+        join_lookup(signed, _hot_signatures(sets, min_overlap, hot_signature), ["_signature"])
+        .selectExpr("*", f"{tile} AS _tile", f"explode(sequence(0L, {n_tiles} - 1)) AS _other")
+        .selectExpr(
+            "xxhash64(_signature, least(_tile, _other), greatest(_tile, _other)) AS _key",
+            "* EXCEPT (_signature, _n_tiles, _tile, _other)",
+        )
+        .repartition(shuffle_width(sets.sparkSession), "_key")
     )
-    carried = ["_group", "_set", "_folded", *masks]
-    signed = _signatures(checkpoint(described), carried, min_overlap)
-    signed = signed.repartition(shuffle_width(sets.sparkSession), "_group", "_signature")
     # Tokens that fold onto a bit already set may be shared unseen, so they are added to the bound.
+    # Groups are compared by their difference, which leaves one join key and so a faster sort.
     bound = " + ".join(f"bit_count(a.{name} & b.{name})" for name in masks)
     may_qualify = F.expr(
-        "a._group = b._group AND a._signature = b._signature "
-        f"AND {bound} + least(a._folded, b._folded) >= {min_overlap} AND a._set < b._set"
+        f"a._key = b._key AND {bound} + least(a._folded, b._folded) >= {min_overlap} "
+        "AND a._set < b._set AND a._group - b._group = 0"
     )
-    pairs = signed.alias("a").join(signed.alias("b").hint("merge"), may_qualify)
+    pairs = keyed.alias("a").join(keyed.alias("b").hint("merge"), may_qualify)
     return pairs.selectExpr("a._set AS _set_a", "b._set AS _set_b").distinct()
 
 
+def _hot_signatures(sets: DataFrame, min_overlap: int, hot_signature: int) -> DataFrame:
+    """How many tiles a frequent signature needs. An estimate will do: it affects only balance."""
+    one_in = max(hot_signature // 20, 1)
+    some = sets.where(f"_n_sets > {hot_signature} AND pmod(hash(_set, 1), {one_in}) = 0")
+    n_tiles = F.ceil(F.count("*") * one_in / hot_signature).alias("_n_tiles")
+    return _signatures(some, [], min_overlap).groupBy("_signature").agg(n_tiles).where("_n_tiles > 1")
+
+
 def _mask(word: int) -> Column:
     """One 64-bit word of a bit mask of the tokens, which wrap when they run past its end."""
     return F.expr(
@@ -105,14 +136,14 @@ def _mask(word: int) -> Column:
 
 
 def _signatures(sets: DataFrame, carried: Sequence[str], min_overlap: int) -> DataFrame:
-    """A hash for every choice of ``_length`` tokens from one bucket."""
+    """A hash of the group and of every choice of ``_length`` tokens from one bucket."""
     n_buckets = f"coalesce({min_overlap - 1} div nullif(_length - 1, 0), 1)"
     buckets = (
         f"transform(sequence(0, {n_buckets} - 1), "
         f"bucket -> filter(_tokens, token -> token % {n_buckets} = bucket))"
     )
-    chosen = sets.selectExpr(*carried, "_length", "0L AS _signature", f"explode({buckets}) AS _rest")
-    for step in range(4):
+    chosen = sets.selectExpr(*carried, "_length", "_group AS _signature", f"explode({buckets}) AS _rest")
+    for step in range(_LONGEST):
         chosen = chosen.selectExpr(
             "*", f"posexplode(if({step} < _length, _rest, array(-1))) AS (_place, _token)"
         ).selectExpr(

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.functions.numbers import logistic
-from examlake.operators.layout import use_all_cores
-from examlake.operators.marking import OPTIONS, grade, tally_positions
+from examlake.operators.marking import OPTIONS, grade, tally_positions, wrong_options
 from examlake.operators.overlap import overlapping_pairs
-from examlake.operators.rows import computed_once
 from examlake.plans.school.data import (
     REGISTRATION,
     SCHOOL,
@@ -126,26 +124,14 @@ def raw_score_to_ability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_answer_sheets(spark: SparkSession, data_dir: str, min_shared: int = 18) -> DataFrame:
     """Schoolmates whose mathematics sheets hold the same wrong option on many items."""
-    options = F.lit("".join(OPTIONS))
-
-    def error(position: Column, place: Column) -> Column:
-        """A number for the wrong option chosen at this place, if one was."""
-        expected, given = position["expected"], position["given"]
-        is_error = expected.isin(*OPTIONS) & given.isin(*OPTIONS) & (given != expected)
-        return F.when(is_error, place * len(OPTIONS) + F.position(given, options) - 1)
-
-    positions = F.arrays_zip(
-        F.split("tx_gabarito_mt", "").alias("expected"), F.split("tx_respostas_mt", "").alias("given")
-    )
     sheets = (
-        use_all_cores(load_editions(spark, data_dir))
-        .dropna(subset=[SCHOOL, "tx_gabarito_mt", "tx_respostas_mt"])
-        .select(YEAR, SCHOOL, REGISTRATION, "tx_gabarito_mt", "tx_respostas_mt")
+        load_editions(spark, data_dir)
+        .where(F.isnotnull(SCHOOL))
+        .withColumnsRenamed({"tx_gabarito_mt": "answer_key", "tx_respostas_mt": "answers"})
     )
-    sheets = computed_once(sheets, "errors", F.array_compact(F.transform(positions, error)))
-    keys = [YEAR, SCHOOL, "tx_gabarito_mt"]
+    schoolmates = [YEAR, SCHOOL, "answer_key"]
     return (
-        overlapping_pairs(sheets, keys, REGISTRATION, "errors", min_shared)
+        overlapping_pairs(wrong_options(sheets), schoolmates, REGISTRATION, "errors", min_shared)
         .groupBy(
             YEAR,
             SCHOOL,

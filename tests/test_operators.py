@@ -111,10 +111,10 @@ def test_rebalance_to_a_fixed_number_of_tasks(spark):
 
 
 @pytest.mark.parametrize(
-    "universe, size, min_overlap, large_group",
-    [(40, 22, 14, 5000), (40, 22, 14, 0), (600, 70, 12, 0), (600, 9, 1, 0), (30, 5, 2, 0)],
+    "universe, size, min_overlap, large",
+    [(40, 22, 14, 5000), (40, 22, 14, 3), (600, 70, 12, 3), (600, 9, 1, 3), (30, 5, 2, 3)],
 )
-def test_overlap_search_misses_no_pair(spark, universe, size, min_overlap, large_group):
+def test_overlap_search_misses_no_pair(spark, universe, size, min_overlap, large):
     draw = random.Random(1)
     sets = [draw.sample(range(universe), draw.randint(size - 4, size)) for _ in range(70)]
     sets += sets[:3]
@@ -127,7 +127,7 @@ def test_overlap_search_misses_no_pair(spark, universe, size, min_overlap, large
         if (shared := len(set(sets[a]) & set(sets[b]))) >= min_overlap
     ]
     assert len(expected) > 10
-    assert_rows(overlapping_pairs(frame, ["k"], "id", "t", min_overlap, large_group), expected)
+    assert_rows(overlapping_pairs(frame, ["k"], "id", "t", min_overlap, large, large), expected)
 
 
 def test_long_chains_are_followed_and_cycles_end(spark):

@@ -13,12 +13,14 @@ from examlake.operators.joins import join_lookup
 from examlake.workspace import measure
 
 _N_FEATURES = 4096
+# Later steps only trade weight between redundant categories, and leave the probabilities alone.
+_SOLVER_STEPS = 25
 
 
 def train_classifier(
     labelled: DataFrame, label: str, categories: Sequence[str], path: str, shrinkage: float = 8.0
 ) -> None:
-    """Learn ``label`` (0 or 1) from the SQL expressions ``categories`` and store the model.
+    """Learn ``label`` (0 or 1) from the SQL expressions ``categories`` and store it at a new ``path``.
 
     Categories are hashed, so null and unseen values need no care and no vocabulary is gathered. The
     stored pipeline includes the expressions, so it scores raw rows. Equal rows are counted first and
@@ -47,10 +49,10 @@ def train_classifier(
         family="binomial",
         regParam=shrinkage / cells.metrics["total"],
         standardization=False,
-        tol=1e-4,
+        maxIter=_SOLVER_STEPS,
     )
     fitted = regression.fit(hasher.transform(cells.frame))
-    PipelineModel([prepare, hasher, fitted]).write().overwrite().save(path)
+    PipelineModel([prepare, hasher, fitted]).save(path)
 
 
 def score(frame: DataFrame, path: str, output: str) -> DataFrame:

@@ -1,11 +1,13 @@
-"""k-means from a fixed start, so that the same rows always give the same clusters.
+"""k-means from a fixed start, so that a rerun gives the same clusters.
 
-MLlib's random start depends on how rows are partitioned. Here the start is the cut into equally
-large bands by total, which every step can only improve on, and each step is one aggregation.
+MLlib's k-means takes no starting centres, and its random ones can end worse than a plain cut into
+bands by total. Here that cut is the start, and each step, one aggregation, can only improve on it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ def _nearest(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
 
     def option(place: int, centre: Centre) -> str:
         squares = (f"power({column} - {value!r}D, 2)" for column, value in zip(columns, centre))
-        return f"struct({' + '.join(squares)} AS distance, {place} AS place)"
+        return f"struct({' + '.join(squares)}, {place})"
 
-    options = ", ".join(option(place, centre) for place, centre in enumerate(centres))
-    return F.expr(f"array_min(CAST(array({options}) AS array<struct<distance: double, place: int>>))")
+    options = F.array(*(F.expr(option(place, centre)) for place, centre in enumerate(centres)))
+    return F.array_min(options.cast("array<struct<distance: double, place: int>>"))
 
 
 def nearest_centre(columns: Sequence[str], centres: Sequence[Centre]) -> Column:
@@ -32,43 +34,62 @@ def fit_centres(
     points: DataFrame,
     columns: Sequence[str],
     n_clusters: int,
-    settled_share: float = 0.99,
+    settled_share: float = 0.98,
     max_steps: int = 100,
 ) -> list[Centre]:
     """Centres in order of their totals; fewer than asked for only if the points are too few.
 
-    Stops when ``settled_share`` of the rows keep their cluster. ``points`` should be stored.
+    They are the first for which ``settled_share`` of the rows lie nearest to the mean of their own
+    cluster. ``points`` is read once per step and should be stored.
     """
     total = F.expr(" + ".join(columns))
     shares = [band / n_clusters for band in range(1, n_clusters)]
     cuts = points.select(total.alias("total")).approxQuantile("total", shares, 0.0005)
-    current = sum(((total > cut).cast("int") for cut in cuts), F.lit(0))
-    previous, centres = F.lit(-1), []
-    for _ in range(max_steps):
-        clusters = (
-            points.select(*columns, current.alias("_now"), previous.alias("_before"))
-            .groupBy("_now")
-            .agg(
-                F.count("*").alias("size"),
-                F.expr("count_if(_now = _before) AS settled"),
-                F.array(*map(F.avg, columns)).alias("centre"),
-            )
-            .collect()
-        )
-        centres = [tuple(cluster.centre) for cluster in sorted(clusters)]
+    band = sum(((total > cut).cast("int") for cut in cuts), F.lit(0)).alias("_band")
+    bands = points.groupBy(band).avg(*columns).collect()
+    earlier, centres = [], [tuple(means) for _, *means in sorted(bands)]
+    for _ in range(max_steps if centres else 0):
         centres = _refilled(points, columns, centres, n_clusters)
-        settled = sum(c.settled for c in clusters) >= settled_share * sum(c.size for c in clusters)
-        if settled and len(centres) == len(clusters):
+        means, unmoved = _step(points, columns, centres, earlier or centres)
+        if len(earlier) == len(centres) == len(means) and unmoved >= settled_share:
             break
-        previous, current = current, nearest_centre(columns, centres)
-    return sorted(centres, key=sum)
+        earlier, centres = centres if len(means) == len(centres) else [], means
+    return sorted(earlier or centres, key=sum)
+
+
+def _step(
+    points: DataFrame, columns: Sequence[str], centres: list[Centre], earlier: list[Centre]
+) -> tuple[list[Centre], float]:
+    """The mean of each centre's rows, and the share of rows that ``earlier`` assigned alike.
+
+    As an expression, the centres would be compiled into new code in every step.
+    """
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.array([column.to_numpy() for column in batch.columns], float)
+            now, before = (
+                np.argmin([((values - centre[:, None]) ** 2).sum(axis=0) for centre in some], axis=0)
+                for some in (np.array(centres), np.array(earlier))
+            )
+            weights = [np.ones(len(now)), now == before, *values]
+            sums = [np.bincount(now, weight, len(centres)) for weight in weights]
+            names = ["_cluster", "_size", "_unmoved", *columns]
+            yield pa.record_batch([np.arange(len(centres)), *sums], names)
+
+    summed = ["_size", "_unmoved", *columns]
+    schema = ", ".join(["_cluster bigint", *(f"{name} double" for name in summed)])
+    partial = points.select(*columns).mapInArrow(summarise, schema).where("_size > 0")
+    totals = np.array(sorted(partial.groupBy("_cluster").sum(*summed).collect()))
+    sizes, unmoved, sums = totals[:, 1], totals[:, 2], totals[:, 3:]
+    return list(map(tuple, (sums / sizes[:, None]).tolist())), unmoved.sum() / sizes.sum()
 
 
 def _refilled(
     points: DataFrame, columns: Sequence[str], centres: list[Centre], n_clusters: int
 ) -> list[Centre]:
     """Give each cluster that ran empty the point farthest from all centres."""
-    while 0 < len(centres) < n_clusters:
+    while len(centres) < n_clusters:
         distance = _nearest(columns, centres)["distance"]
         gap, *point = points.agg(F.max(F.struct(distance, *columns))).first()[0]
         if gap < 1e-12:

@@ -7,6 +7,7 @@ solver; here Spark sums the normal equations in one pass, and they are solved to
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,9 +71,10 @@ def _solve_directly(equations: DataFrame) -> DataFrame:
     scale = np.array([entry.product**-0.5 if entry.product else 0.0 for entry in diagonal])
     moments = np.array([entry.moment for entry in diagonal])
     scaled, *_ = np.linalg.lstsq(products * np.outer(scale, scale), moments * scale, rcond=1e-11)
-    rows = [(*term, float(value)) for term, value in zip(place, scaled * scale)]
-    schema = "predictor string, level string, coefficient double"
-    return equations.sparkSession.createDataFrame(rows, schema)
+    names = pa.schema({"predictor": pa.string(), "level": pa.string()})
+    terms = pa.Table.from_pylist([term.asDict() for term in place], names)
+    solution = terms.append_column("coefficient", [scaled * scale])
+    return equations.sparkSession.createDataFrame(solution)
 
 
 def _solve_by_conjugate_gradients(equations: DataFrame, max_steps: int) -> DataFrame:
@@ -92,7 +94,7 @@ def _solve_by_conjugate_gradients(equations: DataFrame, max_steps: int) -> DataF
         heading = F.col("residual") / F.col("diagonal") + memory * F.col("heading")
         aimed = state.frame.withColumn("heading", heading)
         effects = (
-            join_lookup(equations, state.part(aimed.selectExpr("term AS other", "heading")), ["other"])
+            join_lookup(equations, state.derive(aimed.selectExpr("term AS other", "heading")), ["other"])
             .groupBy("term")
             .agg(F.sum(F.col("product") * F.col("heading")).alias("effect"))
         )
@@ -127,6 +129,6 @@ def predict(
             F.col("level").alias("_level"), F.col("coefficient").alias(f"_{name}")
         )
         rows = rows.withColumn("_level", F.col(name).cast("string"))
-        rows = join_lookup(rows, stored.part(levels), ["_level"])
+        rows = join_lookup(rows, stored.derive(levels), ["_level"])
         fitted += F.coalesce(f"_{name}", F.lit(0.0))
     return rows.select(*frame.columns, fitted.alias(output))

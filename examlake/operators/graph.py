@@ -23,7 +23,7 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
     previously_open = None
     while state.metrics["open"] not in (0, previously_open):
         previously_open = state.metrics["open"]
-        above = state.part(state.frame.toDF("ancestor", "_next", "_depth", "_done"))
+        above = state.derive(state.frame.toDF("ancestor", "_next", "_depth", "_done"))
         jumped = join_lookup(state.frame.where("NOT done"), above, ["ancestor"]).select(
             "node",
             F.coalesce("_next", "ancestor"),

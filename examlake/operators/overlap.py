@@ -52,12 +52,12 @@ def overlapping_pairs(
     candidates = measure(_candidate_pairs(described, min_overlap, hot_signature).union(with_itself))
 
     involved = candidates.frame.select(F.explode(F.array("_set_a", "_set_b")).alias("_set"))
-    suspects = join_lookup(sets, candidates.part(involved.distinct()), ["_set"], "left_semi")
+    suspects = join_lookup(sets, candidates.derive(involved.distinct()), ["_set"], "left_semi")
     owners = measure(join_lookup(members, suspects, [*keys, "_tokens"], "inner"))
     pairs = candidates.frame
     for side, carried in (("a", keys), ("b", ())):
         named = (f"{name} AS {name}_{side}" for name in ("_set", "_tokens", "owner"))
-        lookup = owners.part(owners.frame.selectExpr(*carried, *named))
+        lookup = owners.derive(owners.frame.selectExpr(*carried, *named))
         pairs = join_lookup(pairs, lookup, [f"_set_{side}"], "inner")
     return (
         pairs.withColumn("overlap", F.size(F.array_intersect("_tokens_a", "_tokens_b")))

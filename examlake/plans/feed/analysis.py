@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examlake.functions.clock import seconds_between
 from examlake.functions.text import mentioned_terms, mentions_any
 from examlake.models.topics import discover_topics
 from examlake.operators.gaps import find_gaps
@@ -31,12 +32,32 @@ def feed_outage_gaps(spark: SparkSession, data_dir: str, minutes: int = 10) -> D
     return find_gaps(load_table(spark, data_dir, "feed_messages"), "received_at", 60 * minutes)
 
 
-def approx_term_reach(
-    spark: SparkSession, data_dir: str, terms: Sequence[str] = TRACKED_TERMS
-) -> DataFrame:
+def measure_delays(messages: DataFrame) -> DataFrame:
+    """Per day of arrival, the timed posts, those that came late by each margin, and the worst delay."""
+    delay = seconds_between(F.col("posted_at"), F.col("received_at")).cast("double")
+    margins = {"minute": 60, "hour": 3600, "day": 86_400}
+    return (
+        posts_of(messages)
+        .where("posted_ms IS NOT NULL")
+        .select(F.col("received_at").cast("date").alias("received_day"), delay.alias("delay"))
+        .groupBy("received_day")
+        .agg(
+            F.count("*").alias("n_posts"),
+            *(F.count_if(F.col("delay") > s).alias(f"n_over_one_{unit}") for unit, s in margins.items()),
+            F.max("delay").alias("longest_delay_seconds"),
+        )
+    )
+
+
+def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late posts arrive, and so what a limit on lateness would cost the running counts."""
+    return measure_delays(load_feed(spark, data_dir))
+
+
+def estimate_reach(messages: DataFrame, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame:
     """Messages and estimated distinct authors per term and day; a null day is the whole capture."""
     daily = (
-        posts_of(load_feed(spark, data_dir))
+        posts_of(messages)
         .where("author_id IS NOT NULL")
         .withColumn("term", F.explode(mentioned_terms(F.col("post_text"), terms)))
         .groupBy("term", F.col("received_at").cast("date").alias("received_day"))
@@ -51,7 +72,12 @@ def approx_term_reach(
     )
 
 
-def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_term_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different authors mention each tracked term."""
+    return estimate_reach(load_feed(spark, data_dir))
+
+
+def frequent_hashtags(messages: DataFrame) -> DataFrame:
     """Hashtags with about 1% of all uses or more, from one pass that keeps no count of rare ones.
 
     The cut at 0.75% leaves room for the sketch's error: no tag with 1% is missed, and none below
@@ -59,7 +85,7 @@ def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     frequent = F.expr(f"approx_top_k(tag, 200, {_FREQUENCY_SKETCH_SIZE})")
     return (
-        posts_of(load_feed(spark, data_dir))
+        posts_of(messages)
         .select(F.explode(tags()).alias("tag"))
         .agg(frequent.alias("frequent"), F.count("*").alias("total_uses"))
         .select(F.inline("frequent").alias("tag", "approx_uses"), "total_uses")
@@ -67,13 +93,18 @@ def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_frequent_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hashtags that dominate the feed, with their estimated uses."""
+    return frequent_hashtags(load_feed(spark, data_dir))
+
+
 def _first_deliveries(posts: DataFrame, column: str) -> DataFrame:
     return posts.groupBy("post_id").agg(F.min_by(column, "message_seq").alias(column))
 
 
-def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_threads(messages: DataFrame) -> DataFrame:
     """Every post with the post that started its thread, its depth there and the thread's size."""
-    posts = _first_deliveries(posts_of(load_feed(spark, data_dir)), "reply_to_id")
+    posts = _first_deliveries(posts_of(messages), "reply_to_id")
     traced = tree_roots(checkpoint(posts.toDF("node", "parent")))
     # Most posts get no reply, so only the threads that have one need a lookup row.
     n_replies = traced.where("depth > 0").groupBy("root").count()
@@ -85,10 +116,15 @@ def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repost_influence_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+def reply_thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's conversations, rebuilt from which post answers which."""
+    return trace_threads(load_feed(spark, data_dir))
+
+
+def rank_influence(messages: DataFrame, iterations: int = 20) -> DataFrame:
     """Authors' PageRank over who reposts whom, a link weighing as much as its distinct reposts."""
     links = (
-        posts_of(load_feed(spark, data_dir))
+        posts_of(messages)
         .where("author_id <> repost_of_author_id")
         .groupBy("author_id", "repost_of_author_id")
         .agg(F.count_distinct("post_id"))
@@ -97,6 +133,11 @@ def repost_influence_rank(spark: SparkSession, data_dir: str, iterations: int =
     return page_rank(links, iterations).toDF("author_id", "influence")
 
 
+def repost_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The influence that flows to each author through reposts."""
+    return rank_influence(load_feed(spark, data_dir))
+
+
 def post_topics(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = TRACKED_TERMS, n_topics: int = 5
 ) -> DataFrame:

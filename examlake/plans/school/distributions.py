@@ -27,26 +27,36 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 _SKETCH_ACCURACY = 1000
 
 
-def national_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_nationally(candidates: DataFrame) -> DataFrame:
     """Every registration's exact rank and percentile in each area, by its best score there."""
-    scores = best_scores(load_editions(spark, data_dir), [YEAR, REGISTRATION])
+    scores = best_scores(candidates, [YEAR, REGISTRATION])
     return with_ranks(scores, [YEAR, "area"], "score").select(
         YEAR, "area", REGISTRATION, "score", F.col("rank").alias("national_rank"), "percentile"
     )
 
 
-def score_quartiles_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every candidate stands in the country, per edition and area."""
+    return rank_nationally(load_editions(spark, data_dir))
+
+
+def quartiles_by_income(candidates: DataFrame) -> DataFrame:
     """Exact extremes and quartiles for each edition, income band and area."""
-    scores = scores_by_area(load_editions(spark, data_dir), [YEAR, INCOME])
+    scores = scores_by_area(candidates, [YEAR, INCOME])
     quartiles = exact_quantiles(scores, [YEAR, INCOME, "area"], "score", QUARTILES)
     return quartiles.withColumnRenamed("n_values", "n_scores")
 
 
-def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_quartiles_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the scores of the known editions spread within each income band."""
+    return quartiles_by_income(load_editions(spark, data_dir))
+
+
+def estimate_percentiles(candidates: DataFrame) -> DataFrame:
     """Percentiles for each edition, state and area, estimated in one pass from mergeable sketches."""
     shares = [pct / 100 for pct in PERCENTILES]
     return (
-        scores_by_area(load_editions(spark, data_dir), [YEAR, STATE])
+        scores_by_area(candidates, [YEAR, STATE])
         .groupBy(YEAR, STATE, "area")
         .agg(
             F.lit(list(PERCENTILES)).alias("pct"),
@@ -58,10 +68,15 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def center_scores_within_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six estimated percentiles of each state's scores, per edition and area."""
+    return estimate_percentiles(load_editions(spark, data_dir))
+
+
+def standardise_locally(candidates: DataFrame) -> DataFrame:
     """Each mathematics score centred and standardised on its own municipality and edition."""
     scores = (
-        load_editions(spark, data_dir)
+        candidates
         .where(is_valid_score("nu_nota_mt"))
         .select(REGISTRATION, YEAR, MUNICIPALITY, "nu_nota_mt")
     )
@@ -73,7 +88,12 @@ def center_scores_within_municipality(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def center_scores_within_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each candidate did in mathematics compared with their neighbours."""
+    return standardise_locally(load_editions(spark, data_dir))
+
+
+def correlate_areas(candidates: DataFrame) -> DataFrame:
     """Pearson's correlation of each two areas per edition, over rows where both are valid."""
 
     def pair(area_a: str, area_b: str):
@@ -87,18 +107,23 @@ def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson))
     return (
-        load_editions(spark, data_dir)
+        candidates
         .select(YEAR, F.inline(pairs).alias("area_a", "area_b", "scores"))
         .groupBy(YEAR, "area_a", "area_b")
         .agg(F.count(a).alias("n_pairs"), F.when(varies(a) & varies(b), bounded).alias("correlation"))
     )
 
 
-def between_school_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the five scores move together in each known edition."""
+    return correlate_areas(load_editions(spark, data_dir))
+
+
+def split_variance(candidates: DataFrame) -> DataFrame:
     """Per state and edition, how the variance in mathematics splits between and within schools."""
     score = "nu_nota_mt"
     spreads = (
-        load_editions(spark, data_dir)
+        candidates
         .where(F.isnotnull(SCHOOL) & is_valid_score(score))
         .groupingSets([[YEAR, STATE], [YEAR, STATE, SCHOOL]], YEAR, STATE, SCHOOL)
         .agg(
@@ -117,3 +142,8 @@ def between_school_variance(spark: SparkSession, data_dir: str) -> DataFrame:
         within.alias("within_variance"),
         F.try_divide(between, total).alias("between_share"),
     )
+
+
+def between_school_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the spread in mathematics lies between schools, by state and edition."""
+    return split_variance(load_editions(spark, data_dir))

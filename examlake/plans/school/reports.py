@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from examlake.operators.aggregates import with_group_moments
 from examlake.operators.rows import distinct_rows, filter_equals
 from examlake.plans.school.data import (
     HOME_STATE,
@@ -33,14 +34,12 @@ DIMENSIONS = (
 )
 
 
-def state_score_means_by_segment(
-    spark: SparkSession, data_dir: str, state: str = HOME_STATE
-) -> DataFrame:
+def segment_means(candidates: DataFrame, state: str = HOME_STATE) -> DataFrame:
     """One state's mean scores, overall and by sex, race, school type, income and internet access.
 
     Rows that are equal in all columns count once.
     """
-    residents = filter_equals(load_editions(spark, data_dir), STATE, state)
+    residents = filter_equals(candidates, STATE, state)
     rows = distinct_rows(residents, keep=[REGISTRATION, YEAR, *DIMENSIONS, *SCORES])
     cells = (
         scores_by_area(rows, [YEAR, *DIMENSIONS])
@@ -56,7 +55,12 @@ def state_score_means_by_segment(
     )
 
 
-def geography_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_score_means_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home state's mean scores by segment, for each edition and area."""
+    return segment_means(load_editions(spark, data_dir))
+
+
+def roll_up_by_place(candidates: DataFrame) -> DataFrame:
     """Rows, registrations and mean scores for every municipality, state and edition."""
     place = [YEAR, STATE, MUNICIPALITY]
     level = (
@@ -71,14 +75,19 @@ def geography_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_essay": F.avg(valid_score("nu_nota_redacao")),
     }
     return (
-        load_editions(spark, data_dir)
+        candidates
         .groupingSets([place[:1], place[:2], place], *place)
         .agg(level.alias("geo_level"), *(value.alias(name) for name, value in figures.items()))
         .select("geo_level", *place, *figures)
     )
 
 
-def attendance_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations and mean scores of the known editions, at three levels of place."""
+    return roll_up_by_place(load_editions(spark, data_dir))
+
+
+def tabulate_attendance(candidates: DataFrame) -> DataFrame:
     """Who sat all four tests, none, or was eliminated, by income band and against the edition.
 
     Rows that are equal in all columns count once.
@@ -93,7 +102,7 @@ def attendance_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     classes = ["n_present", "n_absent", "n_eliminated", "n_other"]
     bands = (
-        distinct_rows(load_editions(spark, data_dir), keep=[REGISTRATION, YEAR, INCOME, *presence])
+        distinct_rows(candidates, keep=[REGISTRATION, YEAR, INCOME, *presence])
         .withColumn("attendance", attendance)
         .groupBy(YEAR, INCOME)
         .agg(*(F.count_if(F.col("attendance") == name).alias(name) for name in classes))
@@ -108,15 +117,18 @@ def attendance_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_schools_by_state(
-    spark: SparkSession, data_dir: str, n_best: int = 10, min_candidates: int = 10
-) -> DataFrame:
+def attendance_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attendance against income band in each known edition."""
+    return tabulate_attendance(load_editions(spark, data_dir))
+
+
+def rank_schools(candidates: DataFrame, n_best: int = 10, min_candidates: int = 10) -> DataFrame:
     """The best schools for each state's residents in each edition, by the mean of all five scores.
 
     Rows that are equal in all columns count once. Spark keeps each task's best before it shuffles
     the schools of a state together.
     """
-    complete = load_editions(spark, data_dir).where(
+    complete = candidates.where(
         has_all_scores() & F.isnotnull(SCHOOL) & F.isnotnull(STATE)
     )
     overall = sum(map(F.col, SCORES)) / len(SCORES)
@@ -133,12 +145,17 @@ def top_schools_by_state(
     )
 
 
-def school_change_between_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_schools_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best schools with ten or more candidates, for each state and edition."""
+    return rank_schools(load_editions(spark, data_dir))
+
+
+def track_schools(candidates: DataFrame) -> DataFrame:
     """Each school's mean mathematics score, and its change since the edition just before."""
     by_year = Window.partitionBy(SCHOOL).orderBy(YEAR)
     follows_directly = F.lag(YEAR).over(by_year) + 1 == F.col(YEAR)
     return (
-        load_editions(spark, data_dir)
+        candidates
         .where(F.isnotnull(SCHOOL) & is_valid_score("nu_nota_mt"))
         .groupBy(SCHOOL, YEAR)
         .agg(F.count("*").alias("n_scores"), F.avg("nu_nota_mt").alias("mean_score"))
@@ -147,6 +164,37 @@ def school_change_between_years(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def school_change_between_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each school's mathematics score moves from one edition to the next."""
+    return track_schools(load_editions(spark, data_dir))
+
+
+def rate_schools_against_peers(candidates: DataFrame, min_scores: int = 10) -> DataFrame:
+    """Each school's mean lead in mathematics over its candidates' peers, with its standard error.
+
+    Peers are all school candidates of the same edition, income band and first parent's schooling.
+    """
+    peers = [YEAR, INCOME, "q001"]
+    scores = candidates.where(F.isnotnull(SCHOOL) & is_valid_score("nu_nota_mt"))
+    lead = F.col("nu_nota_mt") - F.col("group_mean")
+    return (
+        with_group_moments(scores.select(SCHOOL, *peers, "nu_nota_mt"), peers, "nu_nota_mt")
+        .groupBy(YEAR, SCHOOL)
+        .agg(
+            F.count("*").alias("n_scores"),
+            F.avg("nu_nota_mt").alias("mean_score"),
+            F.avg(lead).alias("value_added"),
+            F.sqrt(F.var_samp(lead) / F.count("*")).alias("standard_error"),
+        )
+        .where(F.col("n_scores") >= min_scores)
+    )
+
+
+def school_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How schools do once their intake is allowed for, which a ranking by raw means ignores."""
+    return rate_schools_against_peers(load_editions(spark, data_dir))
+
+
 def publish_protected_counts(candidates: DataFrame, path: str, min_size: int = 10) -> DataFrame:
     """Write counts by municipality, sex and race as CSV, hiding those that point at individuals.
 

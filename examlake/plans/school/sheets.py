@@ -35,8 +35,8 @@ def grade_answer_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade(sheets_of(load_candidates(spark, data_dir))).drop("answer_key")
 
 
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tally_positions(sheets_of(load_candidates(spark, data_dir)), BOOKLET)
+def _tallies(candidates: DataFrame) -> DataFrame:
+    return tally_positions(sheets_of(candidates), BOOKLET)
 
 
 def _covariance(sum_a: Column, sum_b: Column, sum_products: Column) -> Column:
@@ -47,7 +47,7 @@ def _covariance(sum_a: Column, sum_b: Column, sum_products: Column) -> Column:
     return (n * products - a * b).cast("double") / (n * n).cast("double")
 
 
-def item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_items(candidates: DataFrame) -> DataFrame:
     """Each item's share right, its correlation with the rest, and its most tempting wrong option."""
     right, scores_if_right = F.col("n_right"), F.col("sum_scores_if_right")
     rest = F.col("sum_scores") - right
@@ -57,7 +57,7 @@ def item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = F.array(*(f"n_wrong_{option}" for option in OPTIONS))
     most_chosen = F.array_position(chosen, F.nullifzero(F.array_max(chosen))).cast("int")
     return (
-        _tallies(spark, data_dir)
+        _tallies(candidates)
         .where("is_item")
         .select(
             *BOOKLET,
@@ -70,14 +70,19 @@ def item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard and how telling each question of each booklet is."""
+    return rate_items(load_candidates(spark, data_dir))
+
+
+def rate_booklets(candidates: DataFrame) -> DataFrame:
     """Each booklet's internal consistency by the Kuder-Richardson formula 20."""
     right, scores, n_items = F.col("n_right"), F.col("sum_scores"), F.count_if("is_item")
     item_variances = F.sum(_covariance(right, right, right))
     score_variance = F.max(_covariance(scores, scores, F.col("sum_squared_scores")))
     consistency = 1 - F.try_divide(item_variances, score_variance)
     return (
-        _tallies(spark, data_dir)
+        _tallies(candidates)
         .groupBy(*BOOKLET, "n_sheets")
         .agg(
             n_items.cast("int").alias("n_items"),
@@ -87,6 +92,11 @@ def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def booklet_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How consistently each booklet's questions measure the same thing."""
+    return rate_booklets(load_candidates(spark, data_dir))
+
+
 def _rasch_ability(difficulties: Column, n_right: Column) -> Column:
     """The ability at which ``n_right`` right answers are expected, found by bisection.
 
@@ -103,14 +113,14 @@ def _rasch_ability(difficulties: Column, n_right: Column) -> Column:
     return F.aggregate(steps, (easiest + hardest) / 2 + log_odds, halve)
 
 
-def raw_score_to_ability(spark: SparkSession, data_dir: str) -> DataFrame:
+def ability_scale(candidates: DataFrame) -> DataFrame:
     """For each booklet, the ability behind each number right, allowing for how hard its items are."""
     n_right = F.col("n_right")
     difficulty = F.log((F.col("n_sheets") - n_right + 0.5) / (n_right + 0.5))
     reached = F.struct(F.col("position").alias("n_right"), F.col("n_scoring_this").alias("n_sheets"))
     is_finite = (n_right > 0) & (n_right < F.size("difficulties"))
     return (
-        _tallies(spark, data_dir)
+        _tallies(candidates)
         .groupBy(*BOOKLET)
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("is_item"), difficulty))).alias("difficulties"),
@@ -122,6 +132,11 @@ def raw_score_to_ability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raw_score_to_ability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A conversion table from each booklet's number right to a Rasch ability."""
+    return ability_scale(load_candidates(spark, data_dir))
+
+
 def similar_answer_sheets(spark: SparkSession, data_dir: str, min_shared: int = 18) -> DataFrame:
     """Schoolmates whose mathematics sheets hold the same wrong option on many items."""
     sheets = (

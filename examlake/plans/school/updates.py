@@ -152,6 +152,34 @@ def apply_score_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def summarise_appeals(candidates: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per area and ``outcome``, the scores whose last decision had it, and their mean change."""
+    decided = (
+        revisions.where(_is_decision() & F.col("area").isin(*AREAS))
+        .groupBy(REGISTRATION, "area")
+        .agg(F.max_by(_revised_score(), F.struct("revised_at", "revision_id")).alias("final"))
+    )
+    change = F.col("final") - F.col("score")
+    outcome = (
+        F.when(F.isnull("final"), "withdrawn")
+        .when(F.isnull("score"), "granted")
+        .when(change > 0, "raised")
+        .when(change < 0, "lowered")
+        .otherwise("confirmed")
+    )
+    return (
+        decided.join(best_scores(candidates, [REGISTRATION]), [REGISTRATION, "area"], "left")
+        .groupBy("area", outcome.alias("outcome"))
+        .agg(F.count("*").alias("n_scores"), F.avg(change).alias("mean_change"))
+    )
+
+
+def appeal_outcomes_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the appeals did to the scores: raised, lowered, confirmed, granted or withdrew them."""
+    revisions = load_table(spark, data_dir, "score_revisions")
+    return summarise_appeals(load_candidates(spark, data_dir), revisions)
+
+
 def validity_intervals(revisions: DataFrame) -> DataFrame:
     """Each score's decisions as numbered versions, each valid until the next one was made."""
     keys = [REGISTRATION, "area"]

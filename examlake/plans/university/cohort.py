@@ -49,6 +49,7 @@ def select_cohort(students: DataFrame) -> DataFrame:
 
 
 def load_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students aged 21 to 39 with a score above zero."""
     return select_cohort(load_students(spark, data_dir))
 
 

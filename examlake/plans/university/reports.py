@@ -22,11 +22,11 @@ from examlake.workspace import checkpoint, new_folder
 _SMALLEST_DEVIATION = 1e-6
 
 
-def cohort_scores_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_backgrounds(cohort: DataFrame) -> DataFrame:
     """The cohort's mean score and age by civil status, by colour, by both and in total."""
     breakdown = F.get(F.lit(["both", "estcivil", "cor", "total"]), F.grouping_id().cast("int"))
     return (
-        load_cohort(spark, data_dir)
+        cohort
         .withColumns(background_labels())
         .cube("estcivil", "cor")
         .agg(
@@ -39,11 +39,16 @@ def cohort_scores_by_background(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def course_standardized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_scores_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the cohort's overall score differs by civil status and colour."""
+    return compare_backgrounds(load_cohort(spark, data_dir))
+
+
+def rate_courses(students: DataFrame) -> DataFrame:
     """Each course with two or more scores, rated against the courses of its field and edition."""
     field = ["nu_ano", "co_grupo"]
     courses = checkpoint(
-        filter_range(load_students(spark, data_dir), SCORE_BOUNDS)
+        filter_range(students, SCORE_BOUNDS)
         .dropna(subset=[*field, "co_curso"])
         .groupBy(*field, "co_curso")
         .agg(F.count("*").alias("n_students"), F.avg("nt_ger").alias("mean_score"))
@@ -57,6 +62,11 @@ def course_standardized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def course_standardized_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every course's mean score as a z-score within its field, over students of any age."""
+    return rate_courses(load_students(spark, data_dir))
+
+
 def cohort_mean_bootstrap(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Each field of study's mean score with a 95% interval from 500 resamples."""
     intervals = bootstrap_mean(load_cohort(spark, data_dir), "co_grupo", "nt_ger", seed)

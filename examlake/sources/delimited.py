@@ -26,6 +26,7 @@ from examlake.sources.task_files import first_line
 from examlake.workspace import Measured, measure
 
 LINES_PER_BLOCK = 2000
+MAX_COLUMNS = 10_000
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _NON_CHARACTER = chr(0xFFFF)
 
@@ -182,9 +183,9 @@ class DelimitedFiles(ABC):
         )
 
     def infer_fields(self) -> list[Field]:
-        columns = sorted(
-            self.describe_columns().collect(), key=lambda row: (row.first_place, row.column_name)
-        )
+        columns = self.describe_columns().orderBy("first_place", "column_name").take(MAX_COLUMNS + 1)
+        if len(columns) > MAX_COLUMNS:
+            raise ValueError(f"The files name over {MAX_COLUMNS} columns; do they all have headers?")
         return [Field(row.column_name, row.inferred_type, row.column_name) for row in columns]
 
 
@@ -246,8 +247,18 @@ class FileSet(DelimitedFiles):
     dialect: Dialect
 
     @cached_property
-    def _paths(self) -> list[str]:
-        return [self.location] if folders.has_match(self.spark, self.location) else []
+    def _selection(self) -> dict:
+        """Reader arguments for the files; none that match is an empty set and not an error.
+
+        Spark looks up each match of a glob on its own, so a flat folder is listed and filtered.
+        """
+        folder, _, name = self.location.rpartition("/")
+        if "*" in name and folders.is_flat(self.spark, folder):
+            return {"path": [folder], "pathGlobFilter": name}
+        return {"path": [self.location] if folders.has_match(self.spark, self.location) else []}
+
+    def _scan(self, file_format: str, **options) -> DataFrame:
+        return self.spark.read.load(format=file_format, **self._selection, **options)
 
     @cached_property
     def _first_lines(self) -> Measured:
@@ -259,7 +270,7 @@ class FileSet(DelimitedFiles):
                 headers = [line.decode(encoding, "replace") for line in lines]
                 yield batch.append_column("header", pa.array(headers, pa.string()))
 
-        files = self.spark.read.format("binaryFile").load(self._paths).select("_metadata.file_path")
+        files = self._scan("binaryFile").select("_metadata.file_path")
         return measure(files.mapInArrow(peek, "file_path string, header string"))
 
     def headers(self) -> DataFrame:
@@ -269,21 +280,21 @@ class FileSet(DelimitedFiles):
         encoding = self.dialect.encoding
         if self.dialect.skip_repeated_headers:
             # The first line needs no care of its own: it is skipped as a copy of the header.
-            lines = self.spark.read.text(self._paths, lineSep="\n").selectExpr(
+            lines = self._scan("text", lineSep="\n").selectExpr(
                 "_metadata", f"{self.dialect.decode_sql('CAST(value AS BINARY)')} AS line"
             )
         else:
             # Only the CSV reader can drop just the first line of each file. With no quote, and a
             # separator that no text holds, it returns the other lines whole.
             options = {"header": True, "lineSep": "\n", "sep": _NON_CHARACTER, "quote": ""}
-            lines = self.spark.read.csv(self._paths, "line string", encoding=encoding, **options)
+            lines = self._scan("csv", schema="line string", encoding=encoding, **options)
         return lines.selectExpr("_metadata.file_path", f"{_without_cr_sql('line')} AS line")
 
     def _body(self, headings: Sequence[str]) -> DataFrame:
         lines = self._plain_lines()
         files = self._first_lines
-        if files.fits_broadcast:
-            layouts = files.part(self._with_layout(files.frame, headings))
+        layouts = files.derive(self._with_layout(files.frame, headings), growth=4)
+        if layouts.fits_broadcast:
             return join_lookup(lines, layouts, ["file_path"], "inner")
         # Very many files share a few headers. Two narrow lookups still spare the lines a shuffle.
         digests = files.frame.withColumn("_layout", F.unhex(F.sha1("header")))

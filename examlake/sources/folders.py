@@ -13,6 +13,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_flat(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder without subfolders."""
+    if not path or not exists(spark, path):
+        return False
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getDirectoryCount() == 1
+
+
 def make(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

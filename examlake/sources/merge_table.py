@@ -1,5 +1,6 @@
 """Upserts and deletes on plain Parquet."""
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -8,8 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from examlake.sources import folders
 from examlake.sources.lake import write_zone
 
-_MARKER = "_MERGED."
-
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -31,49 +30,60 @@ class MergeTable:
     sort_by: str | None = None
 
     def merge(self, changes: DataFrame) -> None:
-        current = self._current()
-        number = current[-1].stop if current else 0
-        covered, folded = range(number, number + 1), []
-        while current and len(current[-1]) <= len(covered):
-            folded.append(current.pop())
-            covered = range(folded[-1].start, covered.stop)
+        n_merges = self._count_merges()
+        covered = _folder_of(n_merges + 1)
+        folded = [merges for merges in _folders_after(n_merges) if merges.start in covered]
         rows = self.combine(self._scan(folded).unionByName(changes))
         if self.sort_by:
             rows = rows.sortWithinPartitions(self.sort_by)
-        write_zone(rows, f"{self.path}/{_name(covered)}")
-        folders.touch(self.spark, f"{self.path}/{_MARKER}{_name(covered)}")
+        write_zone(rows, self._path_of(covered))
+        folders.touch(self.spark, self._marker(n_merges + 1))
 
     def read(self) -> DataFrame:
-        current = self._current()
+        current = _folders_after(self._count_merges())
         rows = self._scan(current)
         return self.combine(rows) if len(current) > 1 else rows
 
     def read_uncombined(self, condition: Column) -> DataFrame:
         """Stored rows that meet ``condition``, without a shuffle, for uses that tolerate repeats."""
-        return self._scan(self._current()).where(condition)
+        return self._scan(_folders_after(self._count_merges())).where(condition)
 
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may clear once no reader is still using them."""
-        superseded = set(self._finished()) - set(self._current())
-        return sorted(f"{self.path}/{_name(merges)}" for merges in superseded)
-
-    def _finished(self) -> list[range]:
-        markers = folders.matching_names(self.spark, f"{self.path}/{_MARKER}*")
-        return [range(*map(int, marker.removeprefix(_MARKER).split("-"))) for marker in markers]
-
-    def _current(self) -> list[range]:
-        """The finished folders that together cover every merge once, oldest first."""
-        ending_at = {merges.stop: merges for merges in self._finished()}
-        current, end = [], max(ending_at, default=0)
-        while end:
-            current.insert(0, ending_at[end])
-            end = current[0].start
-        return current
+        n_merges = self._count_merges()
+        written = set(map(_folder_of, range(1, n_merges + 1)))
+        return sorted(map(self._path_of, written - set(_folders_after(n_merges))))
+
+    def _count_merges(self) -> int:
+        """Markers are numbered without gaps, so a few probes find the last one without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not folders.exists(self.spark, self._marker(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_merges/{number:08d}"
+
+    def _path_of(self, merges: range) -> str:
+        return f"{self.path}/{merges[0]:08d}-{merges[-1]:08d}"
 
     def _scan(self, parts: list[range]) -> DataFrame:
-        paths = [f"{self.path}/{_name(merges)}" for merges in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*map(self._path_of, parts))
+
+
+def _folder_of(number: int) -> range:
+    """The merges that merge ``number`` folds into its folder: 6 covers 5 and 6, and 8 covers 1 to 8."""
+    largest_power_of_two_in_it = number & -number
+    return range(number - largest_power_of_two_in_it + 1, number + 1)
 
 
-def _name(merges: range) -> str:
-    return f"{merges.start:08d}-{merges.stop:08d}"
+def _folders_after(n_merges: int) -> list[range]:
+    """The folders that together cover each of the first ``n_merges`` merges once."""
+    if not n_merges:
+        return []
+    newest = _folder_of(n_merges)
+    return [*_folders_after(newest.start - 1), newest]

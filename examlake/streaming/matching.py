@@ -50,7 +50,7 @@ class ReplyTable:
             )
         )
         keys = ["parent_id", "slot"]
-        if arrived.fits_broadcast:
+        if arrived.derive(self._replies(arrived.frame), growth=3).fits_broadcast:
             new_replies = self._parents(nearby).join(F.broadcast(self._replies(arrived.frame)), keys)
             new_parents = self._replies(nearby).join(F.broadcast(self._parents(arrived.frame)), keys)
             joined = new_replies.unionByName(new_parents)

@@ -56,7 +56,7 @@ class SessionTable:
             self._sessions.read_uncombined(
                 F.col("end_ms") >= arrived.metrics["earliest"] - self.gap_ms
             ),
-            arrived.part(arrived.frame.select("key").distinct()),
+            arrived.derive(arrived.frame.select("key").distinct()),
             ["key"],
             "left_semi",
         )

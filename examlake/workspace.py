@@ -68,9 +68,9 @@ class Measured:
         limit = self.frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, None)
         return self.n_bytes <= int(limit or DEFAULT_BROADCAST_LIMIT)
 
-    def part(self, frame: DataFrame) -> "Measured":
-        """Give the same size bound to ``frame``, a filter or reduction of this table."""
-        return replace(self, frame=frame)
+    def derive(self, frame: DataFrame, growth: int = 1) -> "Measured":
+        """Bound ``frame``, made from this table and at most ``growth`` times as large, unmeasured."""
+        return replace(self, frame=frame, n_bytes=self.n_bytes * growth)
 
 
 def measure(

@@ -63,8 +63,7 @@ def test_state_count_includes_unknown_years(spark, odd_dir, tmp_path, caplog):
 
 def test_every_line_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
     files = data.load_exam_files(spark, odd_dir)
-    faulty = quality.validate_lines(files, f"{tmp_path}/accepted", f"{tmp_path}/quarantine")
-    accepted = spark.read.parquet(f"{tmp_path}/accepted")
+    accepted, faulty = quality.validate_lines(files, str(tmp_path))
     assert accepted.dtypes[2:] == list(data.COLUMN_TYPES.items())
     places = accepted.select("file_id", "line_no").union(faulty.select("file_id", "line_no"))
     assert_matches_sql(places, odd_dir, expand("SELECT file_id, line_no FROM {{delivered_lines}}"))

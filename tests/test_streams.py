@@ -23,12 +23,16 @@ def forget_last_commit(root: Path) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def run_on_inbox(like, start, root: Path) -> None:
+    stream = like.sparkSession.readStream.schema(like.schema).parquet(f"{root}/inbox")
+    start(stream, str(root)).awaitTermination()
+
+
 def deliver_with_stops(parts, start, root: Path) -> None:
     """Run a job once for each part, killing it at the end of the last part but one."""
-    inbox = str(root / "inbox")
     for number, part in enumerate(parts, 1):
-        part.write.mode("append").parquet(inbox)
-        start(part.sparkSession.readStream.schema(part.schema).parquet(inbox), str(root)).awaitTermination()
+        part.write.mode("append").parquet(f"{root}/inbox")
+        run_on_inbox(part, start, root)
         if number == len(parts) - 1:
             forget_last_commit(root)
 
@@ -68,7 +72,10 @@ def test_each_message_is_accepted_or_quarantined_once(spark, odd_dir, tmp_path):
 
 def test_archive_holds_each_message_once(spark, odd_dir, tmp_path):
     feed = load_table(spark, odd_dir, "feed_messages")
-    deliver_with_stops([feed, feed.limit(0)], capture.start_archive, tmp_path)
+    deliver_with_stops(scattered(feed, "message_seq"), capture.start_archive, tmp_path)
+    written = set(tmp_path.glob("archive/day=*/*"))
+    run_on_inbox(feed, capture.start_archive, tmp_path)
+    assert set(tmp_path.glob("archive/day=*/*")) == written
     expected = """
         SELECT message_seq, received_at, payload, received_at::DATE AS day
         FROM {{decoded_messages}} WHERE kind <> 'blank'

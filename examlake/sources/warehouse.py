@@ -21,11 +21,13 @@ from examlake.functions.numbers import finite
 from examlake.operators.joins import require_unique
 from examlake.session import is_single_process
 from examlake.sources import folders
+from examlake.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.examlake.warehouse."
-_STAGING_ATTEMPTS = 3
+_SLICE = "load_slice"
+_ATTEMPTS_PER_SLICE = 10
 _NON_FINITE = "_non_finite"
 _STORES_NAN = ("postgresql", "h2")
 _RENAME = {"derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
@@ -225,9 +227,9 @@ class _Connection:
     def value(self, query: str):
         return self.row(query)[0]
 
-    def count(self, table: str) -> int:
+    def count(self, table: str, condition: str = "1 = 1") -> int:
         # Derby and SQL Server count in 32 bits.
-        return int(self.value(f"SELECT SUM(CAST(1 AS DECIMAL(19))) FROM {table}") or 0)
+        return int(self.value(f"SELECT SUM(CAST(1 AS DECIMAL(19))) FROM {table} WHERE {condition}") or 0)
 
     def column_types(self, table: str) -> list[str]:
         with self._statement() as statement:
@@ -269,8 +271,7 @@ def _connect(spark: SparkSession, database: Database) -> Iterator[_Connection]:
 
 
 def _insert(frame: DataFrame, database: Database, table: str) -> None:
-    # A shuffle, where the writer's own limit would squeeze all upstream work into these few tasks.
-    writer = frame.repartition(database.connections).write.option("batchsize", database.batch_size)
+    writer = frame.write.option("batchsize", database.batch_size)
     writer.jdbc(database.url, table, mode="append", properties=dict(database.properties))
 
 
@@ -278,18 +279,36 @@ def _insert(frame: DataFrame, database: Database, table: str) -> None:
 def _staged(frame: DataFrame, database: Database, target: str) -> Iterator[tuple[_Connection, str]]:
     """Yield a connection and a new table that holds each row of ``frame`` exactly once."""
     spark, expected = frame.sparkSession, frame.count()
-    for _ in range(_STAGING_ATTEMPTS):
-        staging = f"{target}_staging_{uuid.uuid4().hex[:8]}"
-        try:
-            _insert(frame, database, staging)
-            with _connect(spark, database) as connection:
-                found = connection.count(staging)
-                if found == expected:
-                    yield connection, staging
-                    return
-            log.warning("%s holds %d rows instead of %d; loading again", staging, found, expected)
-        finally:
-            with _connect(spark, database) as connection:
-                if connection.has_table(staging):
-                    connection.transaction(f"DROP TABLE {staging}")
-    raise RuntimeError(f"Could not stage exactly {expected} rows for {target}.")
+    staging = f"{target}_staging_{uuid.uuid4().hex[:8]}"
+    # A shuffle, where the writer's own limit would squeeze all upstream work into these few tasks.
+    spread = frame.repartition(database.connections)
+    try:
+        _insert(spread, database, staging)
+        with _connect(spark, database) as connection:
+            if (found := connection.count(staging)) != expected:
+                log.warning("%s holds %d rows instead of %d; loading again", staging, found, expected)
+                connection.transaction(f"DROP TABLE {staging}")
+                _insert_in_slices(spread, database, connection, staging)
+            yield connection, staging
+    finally:
+        with _connect(spark, database) as connection:
+            if connection.has_table(staging):
+                connection.transaction(f"DROP TABLE {staging}")
+
+
+def _insert_in_slices(frame: DataFrame, database: Database, connection: _Connection, table: str) -> None:
+    """The slower way for a cluster that keeps losing tasks: only a doubled task's rows are redone."""
+    sliced = checkpoint(frame.withColumn(_SLICE, F.spark_partition_id()))
+    pending = dict(sliced.groupBy(_SLICE).count().collect())
+    column = connection.quote(_SLICE)
+    for _ in range(_ATTEMPTS_PER_SLICE):
+        _insert(sliced.where(F.col(_SLICE).isin(*pending)), database, table)
+        for number, expected in list(pending.items()):
+            if connection.count(table, f"{column} = {number}") == expected:
+                del pending[number]
+            else:
+                connection.transaction(f"DELETE FROM {table} WHERE {column} = {number}")
+        if not pending:
+            connection.transaction(f"ALTER TABLE {table} DROP COLUMN {column}")
+            return
+    raise RuntimeError(f"Tasks kept repeating their inserts into {table}.")

@@ -43,14 +43,14 @@ def test_a_failed_append_changes_nothing_and_can_be_retried(spark, database):
 def test_rows_of_a_task_that_ran_twice_are_not_doubled(spark, database, monkeypatch):
     insert, attempts = warehouse._insert, []
 
-    def insert_with_one_repeat(frame, *place):
-        attempts.append(place)
-        insert(frame.union(frame.limit(1)) if len(attempts) == 1 else frame, *place)
-
-    monkeypatch.setattr(warehouse, "_insert", insert_with_one_repeat)
-    replace_table(spark.range(3), database, "repeated")
-    assert len(attempts) == 2
-    assert_rows(read_table(spark, database, "repeated", "id"), ids(0, 1, 2))
+    def insert_and_repeat_a_row(frame, *place):
+        attempts.append(frame.count())
+        insert(frame.union(frame.where("id = 0")) if len(attempts) <= 3 else frame, *place)
+
+    monkeypatch.setattr(warehouse, "_insert", insert_and_repeat_a_row)
+    replace_table(spark.range(0, 40, 1, 1), database, "repeated")
+    assert attempts == [40, 40, 10, 10]
+    assert_rows(read_table(spark, database, "repeated", "id"), ids(*range(40)))
 
 
 def test_upsert_updates_only_the_named_columns(spark, database):

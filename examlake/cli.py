@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     capture.add_argument("--term", action="append", help="a term to track; repeatable")
     capture.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    capture.add_argument("--max-bytes", help="the most input to take in one batch, such as 10g")
+    capture.add_argument("--max-bytes", type=int, help="the most input to take in one batch")
 
     table_job = command(
         "run",

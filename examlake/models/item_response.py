@@ -53,14 +53,13 @@ class Calibration:
 
     def abilities(self) -> DataFrame:
         """Each sheet's own columns, its expected ``ability`` and that estimate's ``ability_error``."""
-        estimate = F.arrow_udf(_estimate_abilities, "array<array<double>>")
+        estimate = F.arrow_udf(_estimate_abilities, "ability array<double>, ability_error array<double>")
         blocks = join_lookup(self.blocks, self.parameters, self.booklet)
         return (
             blocks.withColumn("estimates", estimate("bits", "n_sheets", "n_items", "items"))
-            .select(*self.booklet, F.inline(F.arrays_zip("sheets", "estimates")))
-            .selectExpr(
-                *self.booklet, "sheets.*", "estimates[0] AS ability", "estimates[1] AS ability_error"
-            )
+            .select(*self.booklet, "sheets", "estimates.*")
+            .select(*self.booklet, F.inline(F.arrays_zip("sheets", "ability", "ability_error")))
+            .select(*self.booklet, "sheets.*", "ability", "ability_error")
         )
 
 
@@ -169,12 +168,12 @@ def _expected_counts(
 def _estimate_abilities(
     bits: pa.Array, n_sheets: pa.Array, n_items: pa.Array, items: pa.Array
 ) -> pa.Array:
-    estimates = []
+    abilities, errors = [], []
     for _, posterior in _posteriors(bits, n_sheets, n_items, items):
-        ability = posterior @ _GRID
-        error = np.sqrt(np.maximum(posterior @ _GRID**2 - ability**2, 0))
-        estimates.append(np.column_stack([ability, error]).tolist())
-    return pa.array(estimates, pa.list_(pa.list_(pa.float64())))
+        abilities.append(posterior @ _GRID)
+        errors.append(np.sqrt(np.maximum(posterior @ _GRID**2 - abilities[-1] ** 2, 0)))
+    columns = [pa.array(values, pa.list_(pa.float64())) for values in (abilities, errors)]
+    return pa.StructArray.from_arrays(columns, ["ability", "ability_error"])
 
 
 def _refit_items(counts: pa.Array, items: pa.Array) -> pa.Array:

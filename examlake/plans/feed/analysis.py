@@ -13,6 +13,7 @@ from examlake.operators.graph import page_rank, tree_roots
 from examlake.operators.joins import join_lookup
 from examlake.operators.json_census import field_census
 from examlake.plans.feed.messages import TRACKED_TERMS, load_feed, posts_of, tags
+from examlake.session import shuffle_width
 from examlake.sources.tables import load_table
 from examlake.workspace import checkpoint, new_folder
 
@@ -81,13 +82,21 @@ def frequent_hashtags(messages: DataFrame) -> DataFrame:
     """Hashtags with about 1% of all uses or more, from one pass that keeps no count of rare ones.
 
     The cut at 0.75% leaves room for the sketch's error: no tag with 1% is missed, and none below
-    0.5% gets in. At most 133 tags can pass it.
+    0.5% gets in. At most 133 tags can pass it. The tasks' sketches are merged in two levels, so that
+    no single task has to read them all.
     """
-    frequent = F.expr(f"approx_top_k(tag, 200, {_FREQUENCY_SKETCH_SIZE})")
+    frequent = F.expr("approx_top_k_estimate(approx_top_k_combine(sketch), 200)")
     return (
         posts_of(messages)
         .select(F.explode(tags()).alias("tag"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_uses"))
+        .withColumn("part", F.spark_partition_id() % shuffle_width(messages.sparkSession))
+        .groupBy("part")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(tag, {_FREQUENCY_SKETCH_SIZE})").alias("sketch"),
+            F.count("*").alias("uses"),
+        )
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("uses").alias("total_uses"))
         .select(F.inline("frequent").alias("tag", "approx_uses"), "total_uses")
         .where(F.col("approx_uses") >= 0.0075 * F.col("total_uses"))
     )

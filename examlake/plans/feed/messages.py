@@ -16,6 +16,7 @@ from examlake.workspace import new_folder
 
 # The terms that are followed unless others are asked for.
 TRACKED_TERMS = ("DisneyPlus", "Disney+", "Pixar", "Avengers", "StarWars")
+BACKFILL_BATCH_BYTES = 512 * 1024**3
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def replay_feed(
     """Run a streaming job over the stored feed, with a restart midway; returns the job's folder."""
     root = new_folder(spark, "feed")
     history = load_table(spark, data_dir, "feed_messages")
-    replay(history, F.col("message_seq"), f"{root}/inbox", lambda feed: start(feed, root))
+    arrival, inbox = F.col("message_seq"), f"{root}/inbox"
+    replay(history, arrival, inbox, lambda feed: start(feed, root), max_bytes=BACKFILL_BATCH_BYTES)
     return root
 
 

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators.aggregates import mean, mean_with_total, segment_mean
@@ -64,8 +64,9 @@ def report_all_mean_ages(lists: FileSet) -> DataFrame:
 def export_json(lists: FileSet, path: str) -> DataFrame:
     """Replace ``path`` with typed JSON lines keyed by the lists' headings, and read them back."""
     records = lists.read([field._replace(name=field.heading) for field in FIELDS])
-    report_mean_age(lists)
-    write_json_lines(records, path)
+    written = Observation()
+    write_json_lines(records.observe(written, F.avg("Age").alias("mean_age")), path)
+    log.info("Mean age: %s", written.get)
     exported = read_json_lines(records.sparkSession, path, records.schema)
     return exported.toDF(*(field.name for field in FIELDS))
 

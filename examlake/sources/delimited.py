@@ -103,6 +103,7 @@ class DelimitedFiles(ABC):
     """A set of delimited files, read as one table."""
 
     dialect: Dialect
+    spreads_lines_evenly = False
 
     @abstractmethod
     def headers(self) -> DataFrame:
@@ -200,6 +201,7 @@ class FileTable(DelimitedFiles):
     files: DataFrame
     content: str
     dialect: Dialect
+    spreads_lines_evenly = True
 
     def _decoded_sql(self, content: str) -> str:
         if dict(self.files.dtypes)[self.content] == "string":

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from examlake.streaming.sources import bounded_reader
+
 
 def replay(
     history: DataFrame,
@@ -13,15 +15,18 @@ def replay(
     inbox: str,
     start: Callable[[DataFrame], StreamingQuery],
     n_deliveries: int = 2,
+    max_bytes: int | None = None,
 ) -> None:
     """Deliver ``history`` to a job in order of the number ``arrival``, in parts of similar size.
 
     ``start`` is called anew for each delivery and must stop by itself when it has caught up, so the
     job resumes from its saved progress just as a scheduled one does. Equal arrivals stay together.
+    ``max_bytes`` cuts a delivery into batches of that size, which may come in any order.
     """
     shares = [part / n_deliveries for part in range(1, n_deliveries)]
     cuts = history.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     for number in range(len(cuts) + 1):
         history.where(delivery == number).write.mode("append").parquet(inbox)
-        start(history.sparkSession.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
+        reader = bounded_reader(history.sparkSession, max_bytes)
+        start(reader.schema(history.schema).parquet(inbox)).awaitTermination()

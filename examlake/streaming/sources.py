@@ -2,21 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from examlake.functions.clock import from_epoch_millis
 from examlake.operators.strict_json import parse_json
 
 
-def message_lines(spark: SparkSession, folder: str, max_bytes: str | None = None) -> DataFrame:
+def bounded_reader(spark: SparkSession, max_bytes: int | None) -> DataStreamReader:
+    """A file reader whose batches stay within ``max_bytes`` while catching up."""
+    return spark.readStream.option("maxBytesPerTrigger", max_bytes) if max_bytes else spark.readStream
+
+
+def message_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """Follow a folder of text files with one message per line, as a feed.
 
     ``received_at`` is the time at which the file landed. Plain lines carry no delivery number, so
-    ``message_seq`` is null. ``max_bytes``, such as ``10g``, bounds a batch while catching up.
+    ``message_seq`` is null.
     """
-    reader = spark.readStream
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return reader.text(folder).select(
+    lines = bounded_reader(spark, max_bytes).text(folder)
+    return lines.select(
         F.lit(None).cast("bigint").alias("message_seq"),
         from_epoch_millis(F.unix_millis("_metadata.file_modification_time")).alias("received_at"),
         F.col("value").alias("payload"),

@@ -46,9 +46,11 @@ def test_passengers(spark, tmp_path, caplog):
 def test_capture(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/1.json").write_text("\n".join([post(1, "a C++ talk"), post(2, "C"), "{bad", ""]))
+    (tmp_path / "in/2.json").write_text(post(3, "C++!"))
     for _ in range(2):
-        main(["capture", f"{tmp_path}/in", f"{tmp_path}/out", "--term", "c++"], spark)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/captured").select("post_id"), [(1,)])
+        main(["capture", f"{tmp_path}/in", f"{tmp_path}/out", "--term", "c++", "--max-bytes", "9"], spark)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/captured").select("post_id"), [(1,), (3,)])
+    assert len(list(tmp_path.glob("out/captured/batch=*"))) == 2
     assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("payload"), [("{bad",)])
 
 

@@ -10,23 +10,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from examlake.functions.numbers import NUMBER_TYPES, parse_number
 from examlake.functions.quoting import identifier, literal
 from examlake.operators.joins import join_lookup
 from examlake.operators.rows import computed_once
 from examlake.sources import folders
-from examlake.sources.task_files import first_line
+from examlake.sources.task_files import body_blocks, first_line
 from examlake.workspace import Measured, measure
 
-LINES_PER_BLOCK = 2000
 MAX_COLUMNS = 10_000
+_BLOCKS_PER_BATCH = 100
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _NON_CHARACTER = chr(0xFFFF)
 
@@ -192,7 +194,7 @@ class DelimitedFiles(ABC):
 
 @dataclass(frozen=True)
 class FileTable(DelimitedFiles):
-    """Files held in a table, one per row, as bytes or text in the column ``content``.
+    """Files held in a table, one per row, as bytes in the column ``content``.
 
     Lines carry the table's other columns and their ``line_no``, counted from 1. Files are cut into
     blocks of lines that are spread over the cluster, so a large file does not hold up one task.
@@ -201,39 +203,53 @@ class FileTable(DelimitedFiles):
     files: DataFrame
     content: str
     dialect: Dialect
+    block_bytes: int = 256 * 1024
     spreads_lines_evenly = True
 
-    def _decoded_sql(self, content: str) -> str:
-        if dict(self.files.dtypes)[self.content] == "string":
-            return content
-        return self.dialect.decode_sql(f"CAST({content} AS BINARY)")
-
     def _with_header(self) -> DataFrame:
         first = rf"substring_index(CAST({identifier(self.content)} AS STRING), '\n', 1)"
-        return self.files.withColumn("header", F.expr(_without_cr_sql(self._decoded_sql(first))))
+        header = _without_cr_sql(self.dialect.decode_sql(f"CAST({first} AS BINARY)"))
+        return self.files.withColumn("header", F.expr(header))
 
     def headers(self) -> DataFrame:
         return self._with_layout(self._with_header().drop(self.content))
 
+    def _blocks(self) -> DataFrame:
+        """Each ``_block`` of whole lines after a header, with the ``_line_no`` of its first.
+
+        Files are cut as raw bytes outside the JVM. Decoding and splitting a whole file with Spark's
+        functions would hold several copies of it on the heap.
+        """
+        content, block_bytes = self.content, self.block_bytes
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = (
+                    (place, line_no, block)
+                    for place, data in enumerate(batch[content])
+                    for line_no, block in body_blocks(data.as_py() or b"", block_bytes)
+                )
+                for some in batched(blocks, _BLOCKS_PER_BATCH):
+                    places, line_nos, texts = map(pa.array, zip(*some))
+                    own = batch.drop_columns(content).take(places)
+                    yield own.append_column("_line_no", line_nos).append_column("_block", texts)
+
+        files = self._with_header()
+        added = StructType().add("_line_no", "long").add("_block", "binary")
+        return files.mapInArrow(cut, StructType([*files.drop(content).schema, *added]))
+
     def _body(self, headings: Sequence[str]) -> DataFrame:
-        content = identifier(self.content)
-        blocks = (
-            rf"transform(array(split({self._decoded_sql(content)}, '\n')), lines -> "
-            f"transform(sequence(1, size(lines), {LINES_PER_BLOCK}), "
-            f"start -> slice(lines, start, {LINES_PER_BLOCK})))[0]"
-        )
-        spread = self._with_header().selectExpr(
-            f"* EXCEPT ({content})", f"posexplode({blocks}) AS (_block_no, _block)"
-        )
+        lines = rf"posexplode(split({self.dialect.decode_sql('_block')}, '\n')) AS (_place, _line)"
+        # By hash: dealing blocks out in turn would make each task hold and sort all of its own first.
+        spread = self._blocks().selectExpr("*", "xxhash64(*) AS _hash").hint("rebalance", "_hash")
         return (
-            self._with_layout(spread.hint("rebalance"), headings)
-            .selectExpr("* EXCEPT (_block)", "posexplode(_block) AS (_place, _line)")
+            self._with_layout(spread, headings)
+            .selectExpr("* EXCEPT (_block, _hash)", lines)
             .selectExpr(
-                "* EXCEPT (_block_no, _place, _line)",
-                f"_block_no * {LINES_PER_BLOCK}L + _place + 1 AS line_no",
+                "* EXCEPT (_line_no, _place, _line)",
+                "_line_no + _place AS line_no",
                 f"{_without_cr_sql('_line')} AS line",
             )
-            .where("line_no > 1")
         )
 
 

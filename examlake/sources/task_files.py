@@ -70,6 +70,15 @@ def first_line(path: str) -> bytes:
     return line
 
 
+def body_blocks(data: bytes, size: int) -> Iterator[tuple[int, bytes]]:
+    """The lines after the first, in blocks of about ``size`` bytes, each with its first line's number."""
+    start, line_no = data.find(b"\n") + 1 or len(data), 2
+    while start < len(data):
+        end = data.find(b"\n", start + size) + 1 or len(data)
+        yield line_no, data[start:end]
+        start, line_no = end, line_no + data.count(b"\n", start, end)
+
+
 def safe_name(name: str, tag: object) -> str:
     """A file name from untrusted text, made unique by ``tag``: ``a/b.csv`` gives ``a_b.7.csv``.
 

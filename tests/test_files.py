@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from examlake import workspace
 from examlake.sources import exports, folders, lake
 from examlake.sources.catalog import read_type_catalog
-from examlake.sources.delimited import Dialect, Field, FileSet
+from examlake.sources.delimited import Dialect, Field, FileSet, FileTable
 from examlake.sources.landing import download, fetch
 from examlake.sources.merge_table import MergeTable
 from examlake.sources.task_files import safe_name
@@ -34,6 +34,14 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, skip_repeated_hea
         assert rows.select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize("block_bytes", [0, 7, 1000])
+def test_line_numbers_run_on_across_blocks(spark, block_bytes):
+    files = [(1, b"N,Text\r\n1,a\r\n\r\n\n2,a much longer line\n3,c"), (2, b"N"), (3, b""), (4, None)]
+    table = FileTable(spark.createDataFrame(files, "id int, data binary"), "data", Dialect(), block_bytes)
+    expected = [(1, 2, 1, "a"), (1, 5, 2, "a much longer line"), (1, 6, 3, "c")]
+    assert_rows(table.read(FIELDS, keep=["id", "line_no"]), expected)
+
+
 def test_inferred_types_fit_every_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('a,"b.c",d\n1,1,\n', encoding="utf-8-sig")
     (tmp_path / "b.csv").write_text("a,b.c,e\n3000000000,2.5,7\n")

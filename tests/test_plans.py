@@ -30,10 +30,11 @@ def test_other_years_are_never_opened(spark, sample_dir):
     assert "tx_respostas" not in plan
 
 
-def test_lines_are_split_once_and_in_the_jvm(spark, sample_dir):
+def test_lines_are_split_once_and_only_blocks_pass_through_python(spark, sample_dir):
     plan = plan_of(data.with_known_year(data.load_exam_files(spark, sample_dir).read(data.FIELDS)))
     assert len(re.findall(r"split\(line#", plan)) == 1
-    assert not re.search("Python|Arrow", plan)
+    per_line, per_block = plan.split("Exchange")
+    assert not re.search("Python|Arrow", per_line) and "split(" not in per_block
 
 
 @pytest.mark.parametrize("job", [parse_feed_messages, posts_about_tracked_terms])

@@ -11,6 +11,9 @@ from examlake.functions.quoting import identifier
 from examlake.session import shuffle_width
 from examlake.workspace import Measured, checkpoint, measure
 
+# Pieces fall on tasks at random, and several small ones even out where single large ones collide.
+_PIECES_PER_TASK = 8
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "left"
@@ -34,13 +37,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys with more rows than one task's fair share, and how many tasks each needs.
+    """Hashes of the keys whose rows are to be split, and into how many pieces.
 
-    Fewer keys than there are tasks can exceed that share, which bounds the result.
+    A piece is a fixed share of all rows, so the result has at most a few rows per shuffle task.
     """
+    n_pieces = _PIECES_PER_TASK * shuffle_width(rows.sparkSession)
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    fair_share = counts.select(F.ceil(F.sum("count") / shuffle_width(rows.sparkSession))).scalar()
-    needed = counts.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_n_salts"))
+    piece = counts.select(F.ceil(F.sum("count") / n_pieces)).scalar()
+    needed = counts.select("_key_hash", F.ceil(F.col("count") / piece).alias("_n_salts"))
     return checkpoint(needed.where(F.col("_n_salts") > 1))
 
 

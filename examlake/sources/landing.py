@@ -19,7 +19,7 @@ from examlake.workspace import checkpoint
 
 ship_with_tasks(__name__)
 
-_WEB_SCHEMES = ("http://", "https://", "ftp://")
+_URL_SCHEMES = ("http://", "https://", "ftp://", "file://")
 _RETRY_PAUSE_SECONDS = 0.2
 
 
@@ -68,6 +68,7 @@ def download(
     Returns ``source_url``, ``status`` (landed or failed), the ``n_bytes`` and ``sha256`` of the file
     as read back, ``landed_path``, and the last ``error`` of a failed address. ``fetch_from`` maps
     ``source_url`` to a mirror. The hosts see ``n_tasks`` times ``connections_per_task`` requests at once.
+    An address may name any file that the executors can read, so the list must come from a trusted source.
     """
     spark = addresses.sparkSession
     folders.make(spark, folder)
@@ -131,7 +132,7 @@ def fetch(url: str, location: str, folder: str, attempts: int, timeout_seconds:
 
 def _served_chunks(location: str, timeout_seconds: float) -> Iterator[bytes]:
     try:
-        if location.lower().startswith(_WEB_SCHEMES):
+        if location.lower().startswith(_URL_SCHEMES):
             with urllib.request.urlopen(location, timeout=timeout_seconds) as response:
                 yield from chunks_of(response)
                 # Reading in chunks does not notice a connection that closed early.

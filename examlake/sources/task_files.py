@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from itertools import islice
 from typing import BinaryIO
 
 from pyarrow import NativeFile
@@ -15,7 +16,9 @@ from examlake.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 CHUNK_BYTES = 1024 * 1024
+_UNSAFE = r"[^A-Za-z0-9._-]"
 _MAX_NAME_LENGTH = 180
+_MAX_DEPTH = 12
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connected = {}
 
@@ -79,13 +82,19 @@ def body_blocks(data: bytes, size: int) -> Iterator[tuple[int, bytes]]:
         start, line_no = end, line_no + data.count(b"\n", start, end)
 
 
+def safe_folders(path: str) -> str:
+    """The folders of an untrusted ``path``, as a relative path that cannot lead upwards."""
+    names = (re.sub(_UNSAFE, "_", name)[:_MAX_NAME_LENGTH] for name in path.split("/")[:-1])
+    return "".join(f"{name}/" for name in islice(names, _MAX_DEPTH) if name.strip("."))
+
+
 def safe_name(name: str, tag: object) -> str:
     """A file name from untrusted text, made unique by ``tag``: ``a/b.csv`` gives ``a_b.7.csv``.
 
     It cannot leave its folder, is not hidden from Spark, and keeps the start and the extension by
     which patterns select files.
     """
-    stem, extension = posixpath.splitext(re.sub(r"[^A-Za-z0-9._-]", "_", name))
+    stem, extension = posixpath.splitext(re.sub(_UNSAFE, "_", name))
     if not stem[:1].isalnum():
         stem = f"file{stem}"
     return f"{stem[:_MAX_NAME_LENGTH]}.{tag}{extension[:16]}"

@@ -85,13 +85,13 @@ def empty_database(spark: SparkSession, folder: str) -> Database:
     configured = configured_database(spark)
     if configured:
         return replace(configured, prefix=f"{configured.prefix}run_{uuid.uuid4().hex[:8]}_")
-    location = folders.qualified(spark, folder)
-    if not (is_single_process(spark) and location.startswith("file:")):
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
+    scheme, _, local = folders.qualified(spark, folder).partition(":")
+    if scheme != "file":
+        return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
     folders.make(spark, folder)
-    local = location.removeprefix("file:")
-    jvm_settings = spark._jvm.System.getProperties()
-    jvm_settings.putIfAbsent("derby.stream.error.file", f"{local}/derby.log")
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{local}/derby.log")
     return Database(f"jdbc:derby:{local}/database;create=true", connections=4)
 
 

@@ -37,7 +37,7 @@ def _without_keep_alives(feed: DataFrame) -> DataFrame:
     return feed.where(~is_blank(F.col("payload")))
 
 
-def _judged(feed: DataFrame) -> DataFrame:
+def _with_reason(feed: DataFrame) -> DataFrame:
     return decode(_without_keep_alives(feed)).withColumnRenamed("fault", "reason")
 
 
@@ -45,7 +45,7 @@ def start_capture(
     feed: DataFrame, root: str, terms: Sequence[str] = TRACKED_TERMS, every: str | None = None
 ) -> StreamingQuery:
     """Append posts that mention one of ``terms`` to a folder, and malformed messages to another."""
-    kept = _judged(feed).where(F.isnotnull("reason") | mentions_any(F.col("post_text"), terms))
+    kept = _with_reason(feed).where(F.isnotnull("reason") | mentions_any(F.col("post_text"), terms))
     return route_to_zones(kept, [captured(root), quarantine(root)], f"{root}/progress", every)
 
 
@@ -57,7 +57,7 @@ def keyword_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_quarantine(feed: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Append JSON objects to one table, and all other messages, with the reason, to a second."""
     routes = [accepted(root), quarantine(root)]
-    return route_to_zones(_judged(feed), routes, f"{root}/progress", every)
+    return route_to_zones(_with_reason(feed), routes, f"{root}/progress", every)
 
 
 def feed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH types AS (SELECT upper(column_name) AS name, column_type FROM (DESCRIBE candidates)),
-judged AS (
+checked AS (
     SELECT file_id, line_no,
         CASE
             WHEN bool_or(text IS NOT NULL AND CASE column_type
@@ -14,5 +14,5 @@ judged AS (
     GROUP BY file_id, line_no
 )
 SELECT file_id, line_no, coalesce(fault, value_fault) AS reason, line_text
-FROM {{delivered_lines}} LEFT JOIN judged USING (file_id, line_no)
+FROM {{delivered_lines}} LEFT JOIN checked USING (file_id, line_no)
 WHERE reason IS NOT NULL

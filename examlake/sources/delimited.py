@@ -152,8 +152,11 @@ class DelimitedFiles(ABC):
         ``fields`` the schema is inferred, which costs one more pass over all files.
         """
         fields = self.infer_fields() if fields is None else fields
-        records = self.lines(fields).where("fault IS NULL")
-        return records.select(*keep, *map(self.dialect.typed, fields))
+        # Under their own names, fields could clash with the columns that describe a line.
+        numbered = [field._replace(name=f"_field{i}") for i, field in enumerate(fields)]
+        records = self.lines(numbered).where("fault IS NULL")
+        typed = records.select(*keep, *map(self.dialect.typed, numbered))
+        return typed.toDF(*keep, *(field.name for field in fields))
 
     def describe_columns(self) -> DataFrame:
         """For each header name, the narrowest type that fits all its values, with counts."""
@@ -255,9 +258,9 @@ class FileTable(DelimitedFiles):
 
 @dataclass(frozen=True)
 class FileSet(DelimitedFiles):
-    """Uncompressed files of any size in a folder or matching a glob. Lines carry ``file_path``.
+    """Files of any size in a folder or matching a glob. Lines carry ``file_path``.
 
-    Spark splits large files over many tasks; only each file's first line is read separately.
+    Spark splits large uncompressed files over many tasks; only each file's first line is read separately.
     """
 
     spark: SparkSession

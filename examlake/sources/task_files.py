@@ -3,6 +3,7 @@
 import posixpath
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from itertools import islice
@@ -62,15 +63,16 @@ def write_file(path: str, chunks: Iterable[bytes]) -> None:
 
 
 def first_line(path: str) -> bytes:
-    """A file's first line without its line end; the rest of the file is not read."""
-    line = b""
-    with open_file(path) as stream:
+    """A file's first line as Spark's line readers see it: inflated, without byte order mark or end."""
+    file_system, location = _locate(path)
+    line = bytearray()
+    with file_system.open_input_stream(location, compression="detect") as stream:
         for chunk in chunks_of(stream, 16 * 1024):
             start, line_end, _ = chunk.partition(b"\n")
             line += start
             if line_end:
-                return line.removesuffix(b"\r")
-    return line
+                break
+    return bytes(line).removeprefix(BOM_UTF8).removesuffix(b"\r")
 
 
 def body_blocks(data: bytes, size: int) -> Iterator[tuple[int, bytes]]:

@@ -1,5 +1,6 @@
 """Delimited files, downloads, exports and zones."""
 
+import gzip
 import hashlib
 import io
 import json
@@ -50,6 +51,16 @@ def test_inferred_types_fit_every_file(spark, tmp_path):
     assert_rows(rows, [(1, 1.0, None, None), (3_000_000_000, 2.5, None, 7)])
 
 
+@pytest.mark.parametrize("skip_repeated_headers", [True, False])
+def test_marked_and_compressed_files_with_any_column_names(spark, tmp_path, skip_repeated_headers):
+    text = "line,header,names,fault\n1,2,3,4\n"
+    (tmp_path / "a.csv").write_text(text, encoding="utf-8-sig")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    rows = FileSet(spark, str(tmp_path), Dialect(skip_repeated_headers=skip_repeated_headers)).read()
+    assert rows.columns == ["line", "header", "names", "fault"]
+    assert_rows(rows, [(1, 2, 3, 4)] * 2)
+
+
 def test_damaged_utf8_does_not_stop_a_read(spark, tmp_path):
     # The broken byte is made up for the test.
     (tmp_path / "a.csv").write_bytes(b"N,Text\n1,a\xffb\n")

@@ -1,10 +1,13 @@
 """Iterative graph jobs. Every step is checkpointed, so a lost executor costs one step at most."""
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.operators.joins import find_hot_keys, join_lookup, salted_join
-from examlake.workspace import measure, scratch_table
+from examlake.operators.joins import SALT, copy_per_salt, find_hot_keys, join_lookup, split_by_salt
+from examlake.session import shuffle_width
+from examlake.workspace import Measured, checkpoint, measure, scratch_table
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
@@ -47,33 +50,56 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     base follows from the total flow, and nodes without outgoing links need no pass of their own.
     Only nodes with incoming links are carried from step to step.
     """
-    links = measure(links).frame
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration.")
+    links = checkpoint(links)
     nodes = measure(links.select(F.explode(F.array("source", "target")).alias("node")).distinct())
     if not nodes.n_rows:
         return nodes.frame.withColumn("rank", F.lit(0.0))
     totals = links.groupBy("source").agg(F.sum("weight").alias("_total"))
-    shares = measure(
+    shares = checkpoint(
         join_lookup(links, totals, ["source"]).select(
             F.col("source").alias("node"),
             "target",
             (damping * F.col("weight") / F.col("_total")).alias("share"),
         )
-    ).frame
-
-    base, inflow, hot_sources = 1 / nodes.n_rows, None, None
-    for _ in range(iterations):
-        if inflow is None:
-            sources = shares.withColumn("inflow", F.lit(0.0))
-        elif inflow.fits_broadcast:
-            sources = shares.join(F.broadcast(inflow.frame), "node", "left")
-        else:
-            hot_sources = find_hot_keys(shares, ["node"]) if hot_sources is None else hot_sources
-            sources = salted_join(shares, inflow.frame, ["node"], hot_keys=hot_sources)
-        passed_on = F.col("share") * F.coalesce(F.col("inflow") + base, F.lit(base))
-        received = sources.groupBy("target").agg(F.sum(passed_on)).toDF("node", "inflow")
-        inflow = measure(received, total=F.sum("inflow"))
-        base = (1 - inflow.metrics["total"]) / nodes.n_rows
-    if inflow is None:
-        return nodes.frame.withColumn("rank", F.lit(base))
-    rank = F.coalesce(F.col("inflow") + base, F.lit(base))
-    return nodes.frame.join(inflow.frame, "node", "left").select("node", rank.alias("rank"))
+    )
+
+    base, inflow = 1 / nodes.n_rows, None
+    with closing(_OutgoingLinks(shares)) as outgoing:
+        for _ in range(iterations):
+            sources = outgoing.with_inflow(inflow) if inflow else shares.withColumn("inflow", F.lit(0.0))
+            passed_on = F.col("share") * _rank(base)
+            received = sources.groupBy("target").agg(F.sum(passed_on)).toDF("node", "inflow")
+            inflow = measure(received, total=F.sum("inflow"))
+            base = (1 - inflow.metrics["total"]) / nodes.n_rows
+    return nodes.frame.join(inflow.frame, "node", "left").select("node", _rank(base).alias("rank"))
+
+
+def _rank(base: float) -> Column:
+    return base + F.coalesce("inflow", F.lit(0.0))
+
+
+class _OutgoingLinks:
+    """Joins each step's inflow to the links, which are shuffled once at most over all steps."""
+
+    def __init__(self, links: DataFrame):
+        self._links = links
+        self._hot_sources = self._placed = None
+
+    def with_inflow(self, inflow: Measured) -> DataFrame:
+        if inflow.fits_broadcast:
+            return self._links.join(F.broadcast(inflow.frame), "node", "left")
+        keys = ["node", SALT]
+        if self._placed is None:
+            self._hot_sources = find_hot_keys(self._links, ["node"])
+            split = split_by_salt(self._links, ["node"], self._hot_sources)
+            spread = split.repartition(shuffle_width(split.sparkSession), *keys)
+            # The cache only keeps the placement. A lost part is rebuilt from the checkpointed links.
+            self._placed = spread.sortWithinPartitions(*keys).persist()
+            self._placed.count()
+        return self._placed.join(copy_per_salt(inflow.frame, ["node"], self._hot_sources), keys, "left")
+
+    def close(self) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()

@@ -1,16 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.functions.quoting import identifier
 from examlake.session import shuffle_width
 from examlake.workspace import Measured, checkpoint, measure
 
+SALT = "_salt"
 # Pieces fall on tasks at random, and several small ones even out where single large ones collide.
 _PIECES_PER_TASK = 8
 
@@ -48,33 +49,37 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpoint(needed.where(F.col("_n_salts") > 1))
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot_keys: DataFrame | None = None,
-) -> DataFrame:
-    """A shuffle join that splits the rows of each hot key over as many tasks as they need.
-
-    Only the hot keys' lookup rows are copied. A loop over the same ``rows`` can pass ``hot_keys``
-    from :func:`find_hot_keys` to count them once.
-    """
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A shuffle join that splits the rows of each hot key, copying only those keys' lookup rows."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copied lookup rows would show in a {how!r} join.")
-    hot = F.broadcast(find_hot_keys(rows, keys) if hot_keys is None else hot_keys)
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"Keys {list(keys)} must have the same types on both sides to hash alike.")
+    hot_keys = find_hot_keys(rows, keys)
+    split, copied = split_by_salt(rows, keys, hot_keys), copy_per_salt(lookup, keys, hot_keys)
+    return join_null_safe(split, copied, [*keys, SALT], how).drop(SALT)
 
-    def with_salt(side, salt):
-        marked = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_n_salts")
 
-    # The input partition separates exact copies. Unlike a random number or a row counter, neither
-    # it nor the content changes when a lost task is run again on rows in another order.
+def split_by_salt(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    """Give each row one of its key's salts.
+
+    The input partition separates exact copies. Unlike a random number or a row counter, neither it
+    nor the content changes when a lost task is run again on rows in another order.
+    """
     hashable = [identifier(n) for n, t in rows.dtypes if "map<" not in t and "variant" not in t]
-    salted = with_salt(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_salts))
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(salted, copied, [*keys, "_salt"], how).drop("_salt")
+    spread = F.xxhash64(F.spark_partition_id(), *hashable)
+    return _with_salt(rows, keys, hot_keys, lambda n_salts: F.pmod(spread, n_salts))
+
+
+def copy_per_salt(lookup: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    return _with_salt(lookup, keys, hot_keys, lambda n_salts: F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+
+def _with_salt(
+    frame: DataFrame, keys: Sequence[str], hot_keys: DataFrame, salt: Callable[[Column], Column]
+) -> DataFrame:
+    marked = frame.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+    return marked.withColumn(SALT, salt(F.coalesce("_n_salts", F.lit(1)))).drop("_key_hash", "_n_salts")
 
 
 def require_unique(tables: Sequence[DataFrame], key: str) -> None:
@@ -92,7 +97,7 @@ def require_unique(tables: Sequence[DataFrame], key: str) -> None:
 def align_columns(base: DataFrame, *features: DataFrame, key: str) -> DataFrame:
     """Put tables side by side by a unique row key, keeping rows that only some of them hold.
 
-    Distributed rows have no position, so a key is the only safe way to pair them. Each table is
+    Distributed rows have no position, so a key is the only safe way to pair them. The values are
     shuffled once: chained full joins would shuffle the growing result again for every table.
     """
     tables = [base, *features]

@@ -76,9 +76,14 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the whole feed, and account for what the archive holds hour by hour."""
+    """Archive the whole feed, and account for what the archive holds hour by hour.
+
+    The job is started once more after it has caught up, as a scheduler would, and adds nothing then.
+    """
+    root = replay_feed(spark, data_dir, start_archive)
+    start_archive(spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{root}/inbox"), root).awaitTermination()
     return (
-        read_archive(spark, replay_feed(spark, data_dir, start_archive))
+        read_archive(spark, root)
         .groupBy(hour_start(F.col("received_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_messages"),

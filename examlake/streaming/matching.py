@@ -2,7 +2,7 @@
 
 Without a watermark, Spark's stream-stream join would keep both sides in executor state for ever,
 with all answers to one event in one task. Here waiting events are a stored table in time order, of
-which a batch reads only the period that it can match.
+which a batch reads only the days that it can match.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from examlake.operators.joins import salted_join
 from examlake.sources.merge_table import MergeTable
+from examlake.streaming.periods import day_of, near_days
 from examlake.workspace import measure
 
 
@@ -39,15 +40,12 @@ class ReplyTable:
 
     def add(self, events: DataFrame) -> None:
         """Take in a batch. Adding the same events again changes nothing."""
-        arrived = measure(events.distinct(), earliest=F.min("at_ms"), latest=F.max("at_ms"))
+        arrived = measure(events.distinct(), days=F.collect_set(day_of("at_ms")))
         if not arrived.n_rows:
             return
         self._events.merge(arrived.frame)
         nearby = self._events.read_uncombined(
-            F.col("at_ms").between(
-                arrived.metrics["earliest"] - self.within_ms,
-                arrived.metrics["latest"] + self.within_ms,
-            )
+            near_days(arrived.metrics["days"], "at_ms", "at_ms", self.within_ms)
         )
         keys = ["parent_id", "slot"]
         if arrived.derive(self._replies(arrived.frame), growth=3).fits_broadcast:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
 from examlake.sources.merge_table import MergeTable
-from examlake.workspace import measure
+from examlake.streaming.periods import day_of, near_days
+from examlake.workspace import Measured, measure
 
 
 @dataclass(frozen=True)
@@ -43,36 +44,34 @@ class SessionTable:
 
     def add(self, events: DataFrame) -> None:
         """Take in a batch. Adding the same events again changes nothing."""
-        arrived = measure(events, earliest=F.min("at_ms"))
-        if not arrived.n_rows:
-            return
-        self._events.merge(arrived.frame)
+        arrived = measure(events, days=F.collect_set(day_of("at_ms")))
+        if arrived.n_rows:
+            self._events.merge(arrived.frame)
+            self._sessions.merge(self._count_events(self._changed_sessions(arrived)))
+
+    def _changed_sessions(self, arrived: Measured) -> DataFrame:
+        """The new extents of all sessions that the arrived events open, extend or join."""
         spans = arrived.frame.groupBy("key", self._slot("at_ms")).agg(
             F.min("at_ms").alias("start_ms"),
             F.max("at_ms").alias("end_ms"),
             F.lit(True).alias("is_new"),
         )
-        in_reach = join_lookup(
-            self._sessions.read_uncombined(
-                F.col("end_ms") >= arrived.metrics["earliest"] - self.gap_ms
-            ),
-            arrived.derive(arrived.frame.select("key").distinct()),
-            ["key"],
-            "left_semi",
-        )
-        changed = measure(
-            self._fuse(spans.unionByName(in_reach, allowMissingColumns=True)),
-            earliest=F.min("start_ms"),
-        )
+        near = near_days(arrived.metrics["days"], "start_ms", "end_ms", self.gap_ms)
+        active = arrived.derive(arrived.frame.select("key").distinct())
+        in_reach = join_lookup(self._sessions.read_uncombined(near), active, ["key"], "left_semi")
+        return self._fuse(spans.unionByName(in_reach, allowMissingColumns=True))
+
+    def _count_events(self, sessions: DataFrame) -> DataFrame:
+        """No two sessions of a key share a slot, so the slot leads an event to its session."""
         slots = F.explode(F.sequence(self._slot("start_ms"), self._slot("end_ms")))
-        members = self._events.read_uncombined(F.col("at_ms") >= changed.metrics["earliest"])
-        self._sessions.merge(
-            join_lookup(
-                members.withColumn("slot", self._slot("at_ms")),
-                changed.frame.withColumn("slot", slots),
-                ["key", "slot"],
-                "inner",
-            )
+        by_slot = measure(
+            sessions.withColumn("slot", slots).withColumn("slot_ms", F.col("slot") * self.gap_ms),
+            days=F.collect_set(day_of("slot_ms")),
+        )
+        near = near_days(by_slot.metrics["days"], "at_ms", "at_ms", self.gap_ms)
+        events = self._events.read_uncombined(near).withColumn("slot", self._slot("at_ms"))
+        return (
+            join_lookup(events, by_slot, ["key", "slot"], "inner")
             .groupBy("key", "start_ms", "end_ms")
             .agg(F.count_distinct("event_id").alias("n_events"))
         )

@@ -11,6 +11,7 @@ from examlake.plans.passengers import ages
 from examlake.plans.school import arrivals
 from examlake.plans.school.zones import row_counts
 from examlake.sources.tables import load_table
+from examlake.streaming.periods import periods_of
 from examlake.streaming.sources import message_lines
 from tests.odd_tables import post
 from tests.support import assert_matches_sql, assert_rows
@@ -120,6 +121,27 @@ def test_a_late_post_joins_two_sessions(spark, tmp_path):
     assert_rows(sizes(), [(3,), (1,)])
 
 
+def test_sessions_and_replies_reach_across_midnight_and_past_stray_posts(spark, tmp_path):
+    # Made-up posts, on both sides of midnight and years away.
+    early = [post(1, minute=-50), post(2, minute=-20), post(3, minute=-900_000)]
+    late = [post(4, minute=10, in_reply_to_status_id=1), post(5, minute=900_000)]
+    jobs = {"sessions": live_tables.start_sessions, "replies": live_tables.start_reply_matching}
+    for name, start in jobs.items():
+        (tmp_path / name).mkdir()
+        for payloads in (early, late):
+            land_and_run(spark, tmp_path / name, start, *payloads)
+    sessions = live_tables.read_sessions(spark, f"{tmp_path}/sessions")
+    assert_rows(sessions.select("n_posts"), [(3,), (1,), (1,)])
+    assert_rows(live_tables.read_replies(spark, f"{tmp_path}/replies"), [(4, 1, 3_600_000)])
+
+
+def test_periods_leave_out_the_widest_gaps():
+    days = [100, 1, 2, 3, 5, 50, 2]
+    assert periods_of(days) == [(1, 3), (5, 5), (50, 50), (100, 100)]
+    assert periods_of(days, max_periods=2) == [(1, 50), (100, 100)]
+    assert periods_of([]) == []
+
+
 def test_a_lateness_limit_ignores_only_later_posts(spark, tmp_path):
     def start(feed, root):
         return counts.start_term_counts(feed, root, lateness="2 hours")

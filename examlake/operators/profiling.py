@@ -69,9 +69,7 @@ def profile_columns(frame: DataFrame) -> DataFrame:
         .select(
             "column_name",
             "column_position",
-            F.element_at(F.lit([t for _, t in frame.dtypes]), F.col("column_position")).alias(
-                "column_type"
-            ),
+            F.get(F.lit([t for _, t in frame.dtypes]), F.col("column_position") - 1).alias("column_type"),
             *kinds,
             "n_distinct",
         )

@@ -54,8 +54,9 @@ def rate_items(candidates: DataFrame) -> DataFrame:
     squared_rest = F.col("sum_squared_scores") - 2 * scores_if_right + right
     spread = F.sqrt(_covariance(right, right, right) * _covariance(rest, rest, squared_rest))
     correlation = F.try_divide(_covariance(right, rest, scores_if_right - right), spread)
-    chosen = F.array(*(f"n_wrong_{option}" for option in OPTIONS))
-    most_chosen = F.array_position(chosen, F.nullifzero(F.array_max(chosen))).cast("int")
+    chosen = {option: F.col(f"n_wrong_{option}") for option in OPTIONS}
+    most = F.greatest(*chosen.values(), F.lit(1))
+    most_chosen = F.coalesce(*(F.when(times == most, option) for option, times in chosen.items()))
     return (
         _tallies(candidates)
         .where("is_item")
@@ -65,7 +66,7 @@ def rate_items(candidates: DataFrame) -> DataFrame:
             "n_sheets",
             (right / F.col("n_sheets")).alias("right_rate"),
             correlation.alias("discrimination"),
-            F.element_at(F.lit(list(OPTIONS)), most_chosen).alias("top_distractor"),
+            most_chosen.alias("top_distractor"),
         )
     )
 

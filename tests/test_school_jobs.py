@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from examlake.crosscheck import expand, sql_for
-from examlake.plans.school import data, publish, quality, updates, zones
+from examlake.plans.school import data, publish, quality, sheets, updates, zones
 from examlake.sources.tables import load_table
 from examlake.sources.warehouse import Database, empty_database
 from tests.support import assert_matches_sql, assert_rows, run_sql
@@ -69,6 +69,12 @@ def test_every_line_is_accepted_or_quarantined(spark, odd_dir, tmp_path):
     assert_matches_sql(places, odd_dir, expand("SELECT file_id, line_no FROM {{delivered_lines}}"))
 
 
+def test_an_item_without_a_wrong_choice_has_no_distractor(spark):
+    rows = [{"tx_gabarito_mt": "AB", "tx_respostas_mt": answers} for answers in ("AD", ".C", "*B")]
+    items = sheets.rate_items(spark.createDataFrame(rows, data.SCHEMA))
+    assert_rows(items.select("item_position", "top_distractor"), [(1, None), (2, "C")])
+
+
 def test_slimming_its_own_output_changes_nothing(spark, odd_dir, tmp_path):
     slim = zones.slim_zone_without_answers(spark, odd_dir)
     assert_rows(zones.publish_slim_zone(slim, str(tmp_path)), slim.collect())

@@ -54,13 +54,17 @@ def overlapping_pairs(
     involved = candidates.frame.select(F.explode(F.array("_set_a", "_set_b")).alias("_set"))
     suspects = join_lookup(sets, candidates.derive(involved.distinct()), ["_set"], "left_semi")
     owners = measure(join_lookup(members, suspects, [*keys, "_tokens"], "inner"))
-    pairs = candidates.frame
-    for side, carried in (("a", keys), ("b", ())):
+
+    def with_owners(pairs: DataFrame, side: str, *carried: str) -> DataFrame:
         named = (f"{name} AS {name}_{side}" for name in ("_set", "_tokens", "owner"))
         lookup = owners.derive(owners.frame.selectExpr(*carried, *named))
-        pairs = join_lookup(pairs, lookup, [f"_set_{side}"], "inner")
+        return join_lookup(pairs, lookup, [f"_set_{side}"], "inner")
+
+    # One set with many owners gives many results, so its first owners are spread before they fan out.
+    halves = with_owners(candidates.frame, "a", *keys)
     return (
-        pairs.withColumn("overlap", F.size(F.array_intersect("_tokens_a", "_tokens_b")))
+        with_owners(halves.repartition(shuffle_width(frame.sparkSession), "owner_a"), "b")
+        .withColumn("overlap", F.size(F.array_intersect("_tokens_a", "_tokens_b")))
         .where((F.col("overlap") >= min_overlap) & (F.col("owner_a") != F.col("owner_b")))
         .groupBy(
             *keys,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from examlake.operators.rows import preview
+from examlake.sources.folders import require_replaceable
 
 # Spark's text formats cut timestamps to milliseconds unless told otherwise.
 FULL_TIMESTAMPS = {
@@ -25,6 +26,7 @@ _CSV_OPTIONS = {
 
 def write_csv(frame: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Replace ``path`` with comma CSV. Null is an empty field and empty text is ``""``."""
+    require_replaceable(frame.sparkSession, path)
     writer = frame.write.options(**_CSV_OPTIONS, **FULL_TIMESTAMPS)
     writer.csv(path, mode="overwrite", encoding=encoding)
 
@@ -46,6 +48,7 @@ def read_csv(
 
 def write_json_lines(frame: DataFrame, path: str) -> None:
     """Replace ``path`` with one JSON object per row, nulls written out."""
+    require_replaceable(frame.sparkSession, path)
     frame.write.options(**FULL_TIMESTAMPS).json(path, mode="overwrite", ignoreNullFields=False)
 
 

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a folder that it has written, or has begun to write.
+_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
+
 
 def _locate(spark: SparkSession, path):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,10 +46,13 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path component of everything that matches a glob ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is absent, empty or earlier output, so that a typing error costs no data."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or has_match(spark, f"{path}/{_SIGNS_OF_OUTPUT}"):
+        return
+    if file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is not the output of an earlier run, and will not be replaced.")
 
 
 def file_size(spark: SparkSession, uri: str) -> int:

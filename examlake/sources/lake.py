@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from examlake.operators.rows import project
+from examlake.sources.folders import require_replaceable
 
 
 def write_zone(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole zone, with one folder per value of ``partition_by``."""
+    require_replaceable(frame.sparkSession, path)
     _overwrite(frame, path, partition_by, "static")
 
 

@@ -4,6 +4,8 @@ A sheet is one candidate row's answers in one area. A booklet is an area with on
 items are the key's positions that hold an option; any other character annuls the position.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,15 @@ from examlake.plans.school.data import (
 )
 
 BOOKLET = ("area", "answer_key")
+SUSPICIOUS_ERRORS = 18
 _BISECTION_STEPS = 40
 
 
-def sheets_of(candidates: DataFrame) -> DataFrame:
-    """One row per candidate row and area, with its ``answer_key`` and ``answers``."""
+def sheets_of(candidates: DataFrame, keep: Sequence[str] = (REGISTRATION, YEAR)) -> DataFrame:
+    """One row per candidate row and area, with its ``answer_key`` and ``answers`` after ``keep``."""
     areas = ", ".join(f"'{area}', tx_gabarito_{area}, tx_respostas_{area}" for area in TESTED_AREAS)
     stacked = f"stack({len(TESTED_AREAS)}, {areas}) AS (area, answer_key, answers)"
-    return candidates.selectExpr(REGISTRATION, YEAR, stacked)
+    return candidates.selectExpr(*keep, stacked)
 
 
 def grade_answer_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,12 +141,10 @@ def raw_score_to_ability(spark: SparkSession, data_dir: str) -> DataFrame:
     return ability_scale(load_candidates(spark, data_dir))
 
 
-def similar_answer_sheets(spark: SparkSession, data_dir: str, min_shared: int = 18) -> DataFrame:
-    """Schoolmates whose mathematics sheets hold the same wrong option on many items."""
-    sheets = (
-        load_editions(spark, data_dir)
-        .where(F.isnotnull(SCHOOL))
-        .withColumnsRenamed({"tx_gabarito_mt": "answer_key", "tx_respostas_mt": "answers"})
+def find_similar_sheets(candidates: DataFrame, min_shared: int = SUSPICIOUS_ERRORS) -> DataFrame:
+    """Schoolmates whose mathematics sheets hold the same wrong option on ``min_shared`` items or more."""
+    sheets = candidates.where(F.isnotnull(SCHOOL)).withColumnsRenamed(
+        {"tx_gabarito_mt": "answer_key", "tx_respostas_mt": "answers"}
     )
     schoolmates = [YEAR, SCHOOL, "answer_key"]
     return (
@@ -156,3 +157,10 @@ def similar_answer_sheets(spark: SparkSession, data_dir: str, min_shared: int =
         )
         .agg(F.max("overlap").alias("shared_errors"))
     )
+
+
+def similar_answer_sheets(
+    spark: SparkSession, data_dir: str, min_shared: int = SUSPICIOUS_ERRORS
+) -> DataFrame:
+    """Pairs of candidates who share so many wrong answers that one may have copied from the other."""
+    return find_similar_sheets(load_editions(spark, data_dir), min_shared)

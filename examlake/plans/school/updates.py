@@ -205,3 +205,28 @@ def score_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of all revised scores, in which any past state can be looked up."""
     history = validity_intervals(load_table(spark, data_dir, "score_revisions"))
     return store(history, new_folder(spark, "score-history"))
+
+
+def scores_at(candidates: DataFrame, history: DataFrame, moment: str) -> DataFrame:
+    """Every score as the decisions of ``history`` had left it at ``moment``, a UTC date or time.
+
+    A decision counts from the instant at which it was made. Each side of the join has one row per
+    registration and area, however often a score was appealed.
+    """
+    at = F.lit(moment).cast("timestamp_ntz")
+    covers = (F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at))
+    in_force = history.where(covers & F.col("area").isin(*AREAS))
+    score = F.when(F.isnull("revision_id"), F.col("original_score")).otherwise(F.col("score"))
+    return (
+        best_scores(candidates, [REGISTRATION])
+        .withColumnRenamed("score", "original_score")
+        .join(in_force, [REGISTRATION, "area"], "full")
+        .select(REGISTRATION, "area", score.alias("score"), "original_score", "revision_id")
+        .where("score IS NOT NULL")
+    )
+
+
+def scores_as_of(spark: SparkSession, data_dir: str, moment: str = "2020-02-15") -> DataFrame:
+    """The whole score table as it stood at a past moment, to reproduce what was decided on it."""
+    history = validity_intervals(load_table(spark, data_dir, "score_revisions"))
+    return scores_at(load_candidates(spark, data_dir), history, moment)

@@ -1,14 +1,17 @@
 """What the school exam jobs promise beyond their results: side outputs, reruns and restarts."""
 
 import logging
+from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from examlake.crosscheck import expand, sql_for
-from examlake.plans.school import data, publish, quality, sheets, updates, zones
+from examlake.plans.school import data, fairness, publish, quality, sheets, updates, zones
 from examlake.sources.tables import load_table
 from examlake.sources.warehouse import Database, empty_database
+from tests.odd_tables import write_tables
 from tests.support import assert_matches_sql, assert_rows, run_sql
 
 
@@ -102,3 +105,31 @@ def test_revisions_may_be_merged_in_any_order_and_again(spark, odd_dir, tmp_path
             AND (kind = 'void' OR kind = 'set' AND nu_nota BETWEEN 0 AND 1000)) IS NOT TRUE
     """
     assert_matches_sql(table.set_aside.read(), odd_dir, not_counting)
+
+
+def test_a_decision_counts_from_the_instant_it_is_made(spark, tmp_path):
+    score = {"nu_inscricao": 1, "area": "mt"}
+    revisions = [
+        {**score, "revision_id": day, "kind": kind, "nu_nota": new, "revised_at": datetime(2020, 2, day)}
+        for day, kind, new in [(2, "set", 600.0), (4, "void", None), (6, "set", 700.0)]
+    ]
+    candidates = [{"nu_inscricao": 1, "nu_nota_mt": 500.0}]
+    folder = write_tables(tmp_path, {"candidates": candidates, "score_revisions": revisions})
+    for day, expected in {1: [(500.0,)], 2: [(600.0,)], 4: [], 9: [(700.0,)]}.items():
+        assert_rows(updates.scores_as_of(spark, folder, f"2020-02-0{day}").select("score"), expected)
+
+
+def test_only_the_planted_item_is_unfair_although_one_sex_scores_higher(spark, tmp_path):
+    draw, key, planted = np.random.default_rng(3), "A" * 30, 7
+    is_woman = draw.random(6000) < 0.5
+    lead = draw.normal(is_woman)[:, None] - np.linspace(-1, 2, len(key))
+    lead[is_woman, planted - 1] -= 1.2
+    is_right = draw.logistic(size=lead.shape) < lead
+    candidates = [
+        {"nu_inscricao": i, "tp_sexo": sex, "tx_gabarito_mt": key, "tx_respostas_mt": "".join(given)}
+        for i, (sex, given) in enumerate(zip(np.where(is_woman, "F", "M"), np.where(is_right, "A", "B")))
+    ]
+    items = fairness.item_bias_by_sex(spark, write_tables(tmp_path, {"candidates": candidates}))
+    (flagged,) = items.where("is_flagged").collect()
+    assert flagged.item_position == planted
+    assert flagged.delta == pytest.approx(-2.35 * 1.2, abs=0.5)

@@ -50,7 +50,7 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     square that number in every step, until planning grinds to a halt.
     """
     path = new_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -1 +1,5 @@
 """Statistical models that are fitted on, and applied to, whole tables."""
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its steps. Its result is withheld, since nothing in it would show the fault."""

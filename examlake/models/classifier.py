@@ -9,22 +9,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlake.models import NotConverged
 from examlake.operators.joins import join_lookup
 from examlake.workspace import measure
 
 _N_FEATURES = 4096
-# Later steps only trade weight between redundant categories, and leave the probabilities alone.
-_SOLVER_STEPS = 25
 
 
 def train_classifier(
-    labelled: DataFrame, label: str, categories: Sequence[str], path: str, shrinkage: float = 8.0
+    labelled: DataFrame,
+    label: str,
+    categories: Sequence[str],
+    path: str,
+    shrinkage: float = 8.0,
+    max_steps: int = 1000,
 ) -> None:
     """Learn ``label`` (0 or 1) from the SQL expressions ``categories`` and store it at a new ``path``.
 
     Categories are hashed, so null and unseen values need no care and no vocabulary is gathered. The
     stored pipeline includes the expressions, so it scores raw rows. Equal rows are counted first and
     the solver iterates over the counts. ``shrinkage`` is the precision of each effect's prior.
+    Nothing is stored unless the solver converges within ``max_steps``.
     """
     names = [f"_category_{i}" for i in range(len(categories))]
     spelled = ", ".join(
@@ -49,9 +54,11 @@ def train_classifier(
         family="binomial",
         regParam=shrinkage / cells.metrics["total"],
         standardization=False,
-        maxIter=_SOLVER_STEPS,
+        maxIter=max_steps,
     )
     fitted = regression.fit(hasher.transform(cells.frame))
+    if fitted.summary.totalIterations >= max_steps:
+        raise NotConverged(f"The classifier had not settled after {max_steps} steps.")
     PipelineModel([prepare, hasher, fitted]).save(path)
 
 

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from examlake.models import NotConverged
+
 Centre = tuple[float, ...]
 
 
@@ -35,12 +37,13 @@ def fit_centres(
     columns: Sequence[str],
     n_clusters: int,
     settled_share: float = 0.98,
-    max_steps: int = 100,
+    max_steps: int = 500,
 ) -> list[Centre]:
     """Centres in order of their totals; fewer than asked for only if the points are too few.
 
     They are the first for which ``settled_share`` of the rows lie nearest to the mean of their own
-    cluster. ``points`` is read once per step and should be stored.
+    cluster; if ``max_steps`` do not get there, the fit fails. ``points`` is read once per step and
+    should be stored.
     """
     total = F.expr(" + ".join(columns))
     shares = [band / n_clusters for band in range(1, n_clusters)]
@@ -48,13 +51,15 @@ def fit_centres(
     band = sum(((total > cut).cast("int") for cut in cuts), F.lit(0)).alias("_band")
     bands = points.groupBy(band).avg(*columns).collect()
     earlier, centres = [], [tuple(means) for _, *means in sorted(bands)]
-    for _ in range(max_steps if centres else 0):
+    if not centres:
+        return []
+    for _ in range(max_steps):
         centres = _refilled(points, columns, centres, n_clusters)
         means, unmoved = _step(points, columns, centres, earlier or centres)
         if len(earlier) == len(centres) == len(means) and unmoved >= settled_share:
-            break
+            return sorted(earlier, key=sum)
         earlier, centres = centres if len(means) == len(centres) else [], means
-    return sorted(earlier or centres, key=sum)
+    raise NotConverged(f"The clusters had not settled after {max_steps} steps.")
 
 
 def _step(

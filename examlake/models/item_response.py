@@ -8,13 +8,14 @@ those per booklet, and each booklet's items are refitted from the sums alone.
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlake.models import NotConverged
 from examlake.operators.joins import join_lookup
 from examlake.shipping import ship_with_tasks
 from examlake.workspace import Measured, checkpoint, measure, scratch_table
@@ -30,36 +31,58 @@ _LOG_PRIOR = -0.5 * _GRID**2 - np.log(np.exp(-0.5 * _GRID**2).sum())
 # and keep items finite that few sheets, or only right or only wrong answers, say little about.
 _ITEM_MEAN = np.array([0.0, 0.0, np.log(0.2 / 0.8)])
 _ITEM_PRECISION = 1 / np.array([0.5, 2.0, 0.5]) ** 2
+_OWN_SCALE = {"origin": 0.0, "unit": 1.0}
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """Fitted items for each booklet, and the packed sheets that they were fitted on."""
+    """Fitted items for each booklet, and the packed sheets that they were fitted on.
+
+    A booklet is fitted with its takers at mean 0 and deviation 1. Its ``origin`` and ``unit`` say where
+    that lies on the scale on which abilities and items are reported.
+    """
 
     booklet: Sequence[str]
     blocks: DataFrame
     parameters: Measured
 
+    def linked_to(self, score: str) -> "Calibration":
+        """The same fit with all booklets on the scale of the sheets' column ``score``, which may be null.
+
+        The abilities of a booklet's scored sheets get the mean and deviation of their scores. One
+        imaginary sheet steadies the deviations of tiny booklets, and a booklet without scores stays put.
+        """
+        scored = self._estimates().where(F.isnotnull(score)).groupBy(*self.booklet)
+        spread = {name: F.count("*") * F.var_pop(name) + 1 for name in (score, "ability")}
+        unit = F.sqrt(spread[score] / spread["ability"])
+        links = scored.agg((F.avg(score) - unit * F.avg("ability")).alias("origin"), unit.alias("unit"))
+        linked = join_lookup(self.parameters.frame.drop(*_OWN_SCALE), links, self.booklet)
+        return replace(self, parameters=measure(linked.fillna(_OWN_SCALE), scratch_table))
+
     def items(self) -> DataFrame:
         """Each booklet's items by ``item_no``, their place in the pattern counted from 0."""
-        items = self.parameters.frame.selectExpr(*self.booklet, "posexplode(items) AS (item_no, p)")
+        items = self.parameters.frame.selectExpr("*", "posexplode(items) AS (item_no, p)")
         return items.selectExpr(
             *self.booklet,
             "item_no",
-            "p[1] AS difficulty",
-            "exp(p[0]) AS discrimination",
+            "origin + unit * p[1] AS difficulty",
+            "exp(p[0]) / unit AS discrimination",
             "1 / (1 + exp(-p[2])) AS guessing",
         )
 
     def abilities(self) -> DataFrame:
         """Each sheet's own columns, its expected ``ability`` and that estimate's ``ability_error``."""
+        ability, error = F.expr("origin + unit * ability"), F.expr("unit * ability_error")
+        return self._estimates().withColumns({"ability": ability, "ability_error": error}).drop(*_OWN_SCALE)
+
+    def _estimates(self) -> DataFrame:
         estimate = F.arrow_udf(_estimate_abilities, "ability array<double>, ability_error array<double>")
-        blocks = join_lookup(self.blocks, self.parameters, self.booklet)
+        blocks, shared = join_lookup(self.blocks, self.parameters, self.booklet), [*self.booklet, *_OWN_SCALE]
         return (
             blocks.withColumn("estimates", estimate("bits", "n_sheets", "n_items", "items"))
-            .select(*self.booklet, "sheets", "estimates.*")
-            .select(*self.booklet, F.inline(F.arrays_zip("sheets", "ability", "ability_error")))
-            .select(*self.booklet, "sheets.*", "ability", "ability_error")
+            .select(*shared, "sheets", "estimates.*")
+            .select(*shared, F.inline(F.arrays_zip("sheets", "ability", "ability_error")))
+            .select(*shared, "sheets.*", "ability", "ability_error")
         )
 
 
@@ -68,13 +91,12 @@ def calibrate(
     booklet: Sequence[str],
     pattern: str,
     tolerance: float = 0.02,
-    max_steps: int = 40,
+    max_steps: int = 300,
 ) -> Calibration:
     """Fit each booklet's items from ``pattern``, a text of one ``1`` (right) or ``0`` per item.
 
-    Stops when no item's chance of a right answer moves by ``tolerance`` at any common ability.
-    Each booklet's takers have mean 0 and deviation 1, which puts booklets that were handed out at
-    random on one scale.
+    Stops when no item's chance of a right answer moves by ``tolerance`` at any common ability, and
+    fails if that takes over ``max_steps``. Each booklet has a scale of its own until it is linked.
     """
     blocks = checkpoint(_pack(sheets, booklet, pattern))
     expect = F.arrow_udf(_expected_counts, "array<double>")
@@ -98,10 +120,9 @@ def calibrate(
         shift = parameters.metrics["shift"] or 0.0
         log.info("Calibration step %d moved an item's curve by %.4f at most", step, shift)
         if shift < tolerance:
-            break
-    else:
-        log.warning("Calibration had not settled after %d steps", max_steps)
-    return Calibration(booklet, blocks, parameters)
+            scale = {name: F.lit(value) for name, value in _OWN_SCALE.items()}
+            return Calibration(booklet, blocks, parameters.derive(parameters.frame.withColumns(scale), growth=2))
+    raise NotConverged(f"The calibration had not settled after {max_steps} steps.")
 
 
 def _pack(sheets: DataFrame, booklet: Sequence[str], pattern: str) -> DataFrame:

@@ -1,36 +1,27 @@
 """Ordinary least squares with numeric and categorical predictors.
 
 An indicator for every value makes the predictors redundant. MLlib then falls back to an approximate
-solver; here Spark sums the normal equations in one pass, and they are solved to full precision.
+solver; here Spark sums the normal equations in one pass, and they stay a distributed table,
+however many values there are, while conjugate gradients solve them to full precision.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from examlake.models import NotConverged
 from examlake.operators.joins import join_lookup
 from examlake.workspace import measure, scratch_table
 
 CONSTANT = "(constant)"
-MAX_DIRECT_TERMS = 500
 _RELATIVE_RESIDUAL = 1e-12
 
 
 def fit_least_squares(
-    frame: DataFrame,
-    target: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    max_direct_terms: int = MAX_DIRECT_TERMS,
+    frame: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
-    """A ``coefficient`` per ``predictor`` and, for categorical ones, per ``level``, null included.
-
-    Up to ``max_direct_terms`` equations are solved directly. More stay a distributed table and are
-    solved by conjugate gradients.
-    """
+    """A ``coefficient`` per ``predictor`` and, for categorical ones, per ``level``, null included."""
 
     def entry(predictor: str, level, value):
         term = F.struct(F.lit(predictor).alias("predictor"), level.cast("string").alias("level"))
@@ -52,61 +43,45 @@ def fit_least_squares(
             F.sum(F.col("n") * F.col("x") * F.col("partner.x")).alias("product"),
             F.sum(F.col("x") * F.col("y")).alias("moment"),
         ),
+        scratch_table,
         n_terms=F.count_if(F.col("term") == F.col("other")),
     )
-    n_terms = equations.metrics["n_terms"]
-    if n_terms <= max_direct_terms:
-        return _solve_directly(equations.frame)
-    return _solve_by_conjugate_gradients(equations.frame, max_steps=2 * n_terms)
-
+    return _solve(equations.frame, max_steps=2 * equations.metrics["n_terms"] + 10)
 
-def _solve_directly(equations: DataFrame) -> DataFrame:
-    entries = equations.collect()
-    diagonal = [entry for entry in entries if entry.term == entry.other]
-    place = {entry.term: i for i, entry in enumerate(diagonal)}
-    products = np.zeros((len(place), len(place)))
-    for entry in entries:
-        products[place[entry.term], place[entry.other]] = entry.product
-    # Scaled to a unit diagonal, a rare level is not mistaken for a redundant one.
-    scale = np.array([entry.product**-0.5 if entry.product else 0.0 for entry in diagonal])
-    moments = np.array([entry.moment for entry in diagonal])
-    scaled, *_ = np.linalg.lstsq(products * np.outer(scale, scale), moments * scale, rcond=1e-11)
-    names = pa.schema({"predictor": pa.string(), "level": pa.string()})
-    terms = pa.Table.from_pylist([term.asDict() for term in place], names)
-    solution = terms.append_column("coefficient", [scaled * scale])
-    return equations.sparkSession.createDataFrame(solution)
 
+def _solve(equations: DataFrame, max_steps: int) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal, with one table row per term.
 
-def _solve_by_conjugate_gradients(equations: DataFrame, max_steps: int) -> DataFrame:
-    """Conjugate gradients, preconditioned by the diagonal, with one table row per term."""
-    size = F.sum(F.col("residual") * F.col("residual") / F.col("diagonal"))
-    state = measure(
-        equations.where("term = other AND product > 0").selectExpr(
-            "term", "product AS diagonal", "moment AS residual", "0D AS coefficient", "0D AS heading"
-        ),
-        size=size,
+    In the arrangement of Chronopoulos and Gear (1989), a step stores one table and takes its sums on the way.
+    """
+    terms = equations.where("term = other AND product > 0").selectExpr(
+        "term", "product AS diagonal", "moment AS residual", "0D AS coefficient", "0D AS heading", "0D AS effect"
     )
-    goal, memory = state.metrics["size"] * _RELATIVE_RESIDUAL**2, 0.0
+    state, goal, before, bend = measure(terms, scratch_table), None, float("inf"), 0.0
     for _ in range(max_steps):
-        before = state.metrics["size"]
-        if before <= goal:
-            return state.frame.select("term.*", "coefficient")
-        heading = F.col("residual") / F.col("diagonal") + memory * F.col("heading")
-        aimed = state.frame.withColumn("heading", heading)
-        effects = (
-            join_lookup(equations, state.derive(aimed.selectExpr("term AS other", "heading")), ["other"])
+        pulled = state.frame.selectExpr("*", "residual / diagonal AS pull")
+        pushes = (
+            join_lookup(equations, state.derive(pulled.selectExpr("term AS other", "pull")), ["other"])
             .groupBy("term")
-            .agg(F.sum(F.col("product") * F.col("heading")).alias("effect"))
+            .agg(F.expr("sum(product * pull) AS push"))
+        )
+        sums = {"size": F.expr("sum(residual * pull)"), "bend": F.expr("sum(push * pull)")}
+        state = measure(pulled.join(pushes, "term"), scratch_table, **sums)
+        size = state.metrics["size"] or 0.0
+        goal = goal or size * _RELATIVE_RESIDUAL**2
+        if size <= goal:
+            return state.frame.select("term.*", "coefficient")
+        memory, before = size / before, size
+        bend = state.metrics["bend"] - memory**2 * bend
+        aimed = state.frame.withColumns(
+            {"heading": F.col("pull") + memory * F.col("heading"), "effect": F.col("push") + memory * F.col("effect")}
         )
-        trial = measure(aimed.join(effects, "term"), bend=F.sum(F.col("heading") * F.col("effect")))
-        stride = before / trial.metrics["bend"]
         moved = {
-            "coefficient": F.col("coefficient") + stride * F.col("heading"),
-            "residual": F.col("residual") - stride * F.col("effect"),
+            "coefficient": F.col("coefficient") + size / bend * F.col("heading"),
+            "residual": F.col("residual") - size / bend * F.col("effect"),
         }
-        state = measure(trial.frame.withColumns(moved).drop("effect"), scratch_table, size=size)
-        memory = state.metrics["size"] / before
-    raise RuntimeError(f"The normal equations did not converge in {max_steps} steps.")
+        state = state.derive(aimed.withColumns(moved).drop("pull", "push"))
+    raise NotConverged(f"The normal equations were not solved in {max_steps} steps.")
 
 
 def predict(

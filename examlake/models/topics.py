@@ -1,120 +1,190 @@
 """Topics of short texts: a mixture of unigrams (Nigam et al., 2000) started from anchor words.
 
 A short text is about one thing, and gives LDA too little to go on. Here each topic starts from a
-frequent word that keeps company of its own, and a naive Bayes model is then refitted on its own
-assignments. There is no random start, so the same texts give the same topics.
+word that keeps company of its own, and a naive Bayes model is then refitted on its own assignments
+until they settle. The model is a table with a row for every recurring word, however many there are.
+Nothing is drawn at random, so the same texts give the same topics.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from examlake.sources.lake import write_zone
-from examlake.workspace import checkpoint
+from examlake.models import NotConverged
+from examlake.operators.joins import join_lookup
+from examlake.sources.lake import store
+from examlake.workspace import Measured, measure, scratch_table
 
-MAX_VOCABULARY = 100_000
-_ANCHOR_CANDIDATES = 100
-_REFITS = 3
+_POWER_STEPS = 6
 _WORDS_PER_TOPIC = 8
 _WORD = r"\p{L}[\p{L}\p{M}]{2,}"
 _LINK_OR_ACCOUNT = r"https?://\S+|@\w+"
+# Every text is given this word. Its row of the model then holds the topics' sizes.
+_EVERY_TEXT = ""
 
 
 def discover_topics(
-    frame: DataFrame, column: str, n_topics: int, path: str, ignore: Sequence[str] = ()
+    frame: DataFrame,
+    column: str,
+    n_topics: int,
+    path: str,
+    ignore: Sequence[str] = (),
+    tolerance: float = 1e-4,
+    max_refits: int = 200,
 ) -> DataFrame:
     """Replace the text ``column`` by ``topic_id``, ``topic_probability`` and ``topic_words``.
 
     The topics' words are also stored at ``path``. Words of ``ignore`` play no part, which suits the
-    terms by which the texts were selected. Texts without any recurring word get nulls.
+    terms by which the texts were selected. A text without any recurring word gets the largest topic,
+    with that topic's share as its probability. Refitting ends when the log-likelihood gains less than
+    ``tolerance`` per word, and fails if it has not after ``max_refits``.
     """
     ignored = [word for term in ignore for word in re.findall(r"[^\W\d_]+", term.lower())]
-    prose = F.regexp_replace(F.lower(column), _LINK_OR_ACCOUNT, " ")
-    words = F.array_except(F.regexp_extract_all(prose, F.lit(_WORD), 0), F.lit([*ignored, ""]))
-    texts = checkpoint(frame.withColumn("_words", F.coalesce(words, F.array())).drop(column))
-    kept = [name for name in frame.columns if name != column]
-    vocabulary = _frequent_words(texts)
-    if len(vocabulary) < 2:
-        return texts.selectExpr(
-            *kept,
-            "CAST(NULL AS int) AS topic_id",
-            "CAST(NULL AS double) AS topic_probability",
-            "CAST(NULL AS string) AS topic_words",
-        )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "_vector")
+    prose = F.regexp_replace(F.lower(F.coalesce(column, F.lit(""))), _LINK_OR_ACCOUNT, " ")
+    words = F.array_prepend(F.regexp_extract_all(prose, F.lit(_WORD), 0), _EVERY_TEXT)
+    distinct_words = F.sort_array(F.array_except(words, F.lit([*ignored, None]).cast("array<string>")))
+    rows = scratch_table(frame.withColumn("_words", distinct_words).drop(column))
     # A text that was copied a million times says no more about the topics than one copy does.
-    training = checkpoint(vectorizer.transform(texts.select("_words").distinct()))
-    model = _fit(training, [vocabulary[i] for i in _anchors(training, len(vocabulary), n_topics)])
-
-    descriptions = _describe(model, vocabulary)
-    write_zone(
-        frame.sparkSession.range(1).select(
-            F.posexplode(F.lit(descriptions)).alias("topic_id", "topic_words")
-        ),
-        path,
-    )
-    has_evidence = vector_to_array("_evidence")[0] < float(model.pi[0])
-    topic = F.when(has_evidence, F.col("_assigned").cast("int"))
-    return model.transform(vectorizer.transform(texts)).select(
-        *kept,
-        topic.alias("topic_id"),
-        F.when(has_evidence, F.array_max(vector_to_array("_chances"))).alias("topic_probability"),
-        F.get(F.lit(descriptions), topic).alias("topic_words"),
+    texts = scratch_table(rows.select("_words").distinct().withColumn("text", F.monotonically_increasing_id()))
+    uses = texts.select("text", F.explode("_words").alias("word"), (F.size("_words") ** -0.5).alias("x"))
+    recurring = uses.groupBy("word").count().where((F.col("count") > 1) | ~_is_word()).select("word")
+    uses = measure(join_lookup(uses, recurring, ["word"], "left_semi"), scratch_table, n=F.count_if(~_is_word()))
+
+    weights, before = _anchor_weights(uses.frame.where(_is_word()), uses.metrics["n"] or 1, n_topics), -np.inf
+    for _ in range(max_refits):
+        counts = _count_words(_assign(uses.frame, weights, n_topics), n_topics)
+        weights, likelihood = _log_chances(counts), _likelihood(counts)
+        if abs(likelihood - before) <= tolerance * uses.n_rows:
+            break
+        before = likelihood
+    else:
+        raise NotConverged(f"The topics had not settled after {max_refits} refits.")
+
+    chance = F.expr("1 / aggregate(v, 0D, (total, score) -> total + exp(score - array_max(v)))")
+    assigned = _assign(uses.frame, weights, n_topics).select("text", "topic_id", chance.alias("topic_probability"))
+    described = assigned.join(F.broadcast(store(_describe(counts), path)), "topic_id").join(texts, "text")
+    return join_lookup(rows, described.drop("text"), ["_words"]).drop("_words")
+
+
+def _is_word() -> Column:
+    return F.col("word") != _EVERY_TEXT
+
+
+def _vector(entries: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(entries)})")
+
+
+def _anchor_weights(uses: DataFrame, n_texts: int, n_topics: int) -> Measured:
+    """For each word, how far its company goes along that of each topic's anchor word.
+
+    Anchors are the words that go most with others, and with other ones than each other.
+    """
+    places = _company(uses, n_texts, n_topics)
+    length = "(1e-300 + sqrt(aggregate(v, 0D, (total, x) -> total + x * x)))"
+    along = []
+    for _ in range(n_topics if places.n_rows else 0):
+        novelty = F.array_min(_vector([length, *(f"{length} - {extent}" for extent in along)]))
+        anchor = np.array(places.frame.orderBy(novelty.desc(), "word").first().v)
+        along.append(_along(anchor / (np.linalg.norm(anchor) or 1)))
+    return places.derive(places.frame.withColumn("v", _vector(along or ["0D"] * n_topics)))
+
+
+def _company(uses: DataFrame, n_texts: int, n_topics: int) -> Measured:
+    """Each word's covariances with all other words, reduced to their ``n_topics`` main directions.
+
+    This is subspace iteration (Halko et al., 2011). A step passes vectors from the words to their
+    texts and back, so pairs of words are never listed.
+    """
+    width = range(2 * n_topics + 4)
+    lower = np.tril_indices(len(width))
+    means = _vector(f"coalesce(sum(mass * v[{i}]), 0) / {n_texts}" for i in width)
+    own_variance = F.expr(f"sum(x * x) - power(sum(x), 2) / {n_texts} AS own")
+    words = uses.groupBy("word").agg(F.sum("x").alias("mass"), own_variance)
+    vectors = measure(words.withColumn("v", _vector(f"hash(word, {i}) / 2e9" for i in width)), means=means)
+    change = np.eye(len(width))
+    for steps_left in reversed(range(_POWER_STEPS)):
+        by_text = join_lookup(uses, vectors.derive(vectors.frame.select("word", "v")), ["word"]).groupBy("text")
+        sums = by_text.agg(
+            _vector(f"sum(x * v[{i}])" for i in width).alias("total"),
+            F.collect_list(F.struct("word", "x")).alias("uses"),
+        )
+        by_word = sums.select("total", F.inline("uses")).groupBy("word")
+        back = by_word.agg(_vector(f"sum(x * total[{i}])" for i in width).alias("total"))
+        centre = (vectors.metrics["means"] @ change).tolist()
+        moved = _vector(f"total[{i}] - mass * {centre[i]!r}D - own * v[{i}]" for i in width)
+        # These products make the next vectors orthonormal. After the last step, they rank the directions.
+        other = "v" if steps_left else "before"
+        products = _vector(f"coalesce(sum({other}[{i}] * v[{j}]), 0)" for i, j in zip(*lower))
+        stepped = back.join(vectors.frame, "word").withColumns({"v": moved, "before": F.col("v")})
+        vectors = measure(stepped.drop("total"), scratch_table, means=means, products=products)
+        matrix = np.zeros_like(change)
+        matrix[lower] = vectors.metrics["products"]
+        values, axes = np.linalg.eigh(matrix)
+        if steps_left:
+            change = axes / np.sqrt(np.where(values > 1e-12 * values[-1], values, np.inf))
+        else:
+            change = (axes * (values > 0))[:, -n_topics:]
+        turned = _vector(map(_along, change.T)).alias("v")
+        vectors = vectors.derive(vectors.frame.select("word", "mass", "own", turned))
+    return vectors
+
+
+def _along(direction: np.ndarray) -> str:
+    """SQL for the product of ``v`` with ``direction``."""
+    return f"({' + '.join(f'v[{i}] * {share!r}D' for i, share in enumerate(direction.tolist()))})"
+
+
+def _assign(uses: DataFrame, weights: Measured, n_topics: int) -> DataFrame:
+    """Each text's words, the sums ``v`` of their weights, and the topic with the highest sum."""
+    scores = _vector(f"coalesce(sum(v[{topic}]), 0)" for topic in range(n_topics))
+    return (
+        join_lookup(uses, weights, ["word"])
+        .groupBy("text")
+        .agg(scores.alias("v"), F.collect_list("word").alias("words"))
+        .withColumn("topic_id", F.expr("int(array_position(v, array_max(v))) - 1"))
     )
 
 
-def _frequent_words(texts: DataFrame) -> list[str]:
-    """The model's vocabulary: words of two or more different texts, the most frequent first."""
-    counts = texts.select("_words").distinct().select(F.explode("_words")).groupBy("col").count()
-    ranked = counts.where("count > 1").orderBy(F.desc("count"), "col")
-    return [word for word, _ in ranked.take(MAX_VOCABULARY)]
-
-
-def _anchors(training: DataFrame, n_words: int, n_topics: int) -> list[int]:
-    """Frequent words that correlate most with others, and with other ones than each other."""
-    candidates = list(range(min(n_words, max(_ANCHOR_CANDIDATES, 10 * n_topics))))
-    slicer = VectorSlicer(inputCol="_vector", outputCol="_frequent", indices=candidates)
-    correlations = Correlation.corr(slicer.transform(training), "_frequent").first()[0].toArray()
-    company = np.nan_to_num(correlations)
-    np.fill_diagonal(company, 0)
-    strengths, directions = np.linalg.eigh(company)
-    places = directions[:, -n_topics:] * np.maximum(strengths[-n_topics:], 0)
-    lengths = np.linalg.norm(places, axis=1) + 1e-12
-    anchors, novelty = [], np.ones(len(candidates))
-    for _ in range(min(n_topics, len(candidates))):
-        anchor = int(np.argmax(lengths * novelty))
-        anchors.append(anchor)
-        likeness = places @ places[anchor] / (lengths * lengths[anchor])
-        novelty = np.minimum(novelty, 1 - likeness)
-        novelty[anchor] = -1
-    return anchors
-
-
-def _fit(training: DataFrame, anchors: Sequence[str]) -> NaiveBayesModel:
-    bayes = NaiveBayes(
-        featuresCol="_vector",
-        labelCol="_topic",
-        predictionCol="_assigned",
-        probabilityCol="_chances",
-        rawPredictionCol="_evidence",
+def _count_words(assigned: DataFrame, n_topics: int) -> Measured:
+    topics, is_word = range(n_topics), f"word <> '{_EVERY_TEXT}'"
+    counts = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("word")
+    return measure(
+        counts.agg(_vector(f"count_if(topic_id = {topic})" for topic in topics).alias("n")),
+        scratch_table,
+        words=_vector(f"coalesce(sum(if({is_word}, n[{topic}], 0)), 0)" for topic in topics),
+        spread=F.expr("coalesce(sum(aggregate(n, 0D, (total, k) -> total + k * ln(k + 1))), 0)"),
     )
-    seeded = training.select("*", F.posexplode(F.lit(list(anchors))).alias("_topic", "_anchor"))
-    model = bayes.fit(seeded.where(F.array_contains("_words", F.col("_anchor"))))
-    for _ in range(_REFITS):
-        model = bayes.fit(model.transform(training).selectExpr("_vector", "_assigned AS _topic"))
-    return model
 
 
-def _describe(model: NaiveBayesModel, vocabulary: Sequence[str]) -> list[str]:
+def _log_totals(counts: Measured) -> np.ndarray:
+    """The logarithm of each topic's words, with one more use of every word to smooth the rare ones."""
+    return np.log1p(np.array(counts.metrics["words"]) + counts.n_rows)
+
+
+def _likelihood(counts: Measured) -> float:
+    """The log-likelihood of the texts with their present topics, but for a constant."""
+    return counts.metrics["spread"] - np.dot(counts.metrics["words"], _log_totals(counts))
+
+
+def _log_chances(counts: Measured) -> Measured:
+    totals = F.lit(_log_totals(counts).tolist())
+    chances = F.zip_with("n", totals, lambda n, total: F.log1p(n) - F.when(_is_word(), total).otherwise(0))
+    return counts.derive(counts.frame.select("word", chances.alias("v")))
+
+
+def _describe(counts: Measured) -> DataFrame:
     """Each topic's words that are both common in it and more common than in the others."""
-    chances = np.exp(model.theta.toArray())
-    distinctive = chances * np.log(chances / chances.mean(axis=0))
-    best = np.argsort(-distinctive, axis=1, kind="stable")[:, :_WORDS_PER_TOPIC]
-    return [" ".join(vocabulary[i] for i in words) for words in best]
+    usual = F.expr("ln(aggregate(v, 0D, (total, chance) -> total + exp(chance)) / size(v))")
+    chances = _log_chances(counts).frame.select("word", usual.alias("usual"), F.posexplode("v"))
+    distinctive = F.when(_is_word(), F.exp("col") * (F.col("col") - F.col("usual")))
+    rank = F.row_number().over(Window.partitionBy("pos").orderBy(distinctive.desc(), "word"))
+    words = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        chances.withColumn("rank", rank)
+        .where(F.col("rank") <= _WORDS_PER_TOPIC)
+        .groupBy(F.col("pos").alias("topic_id"))
+        .agg(F.trim(F.array_join(words, " ")).alias("topic_words"))
+    )

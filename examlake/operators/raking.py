@@ -1,65 +1,35 @@
 """Raking (iterative proportional fitting): weights that make respondents resemble everyone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
-from examlake.workspace import measure, scratch_table
+from examlake.workspace import Measured, measure, scratch_table
 
-MAX_CELLS_PER_TASK = 200_000
 
-
-def rake(
-    frame: DataFrame,
-    within: str,
-    margins: Sequence[str],
-    responded: Column,
-    sweeps: int,
-    max_cells_per_task: int = MAX_CELLS_PER_TASK,
-) -> DataFrame:
+def rake(frame: DataFrame, within: str, margins: Sequence[str], responded: Column, sweeps: int) -> DataFrame:
     """``n_respondents`` and their ``weight`` for each combination of ``margins`` that has any.
 
     A sweep rescales the weights to match the row totals of each margin in turn, separately for each
-    value of ``within``. Respondents with equal margins share a weight, so the rows are read once and
-    only their cross-table is iterated: inside a task if it is small enough, else by joins.
+    value of ``within``. A weight is the product of one factor for each margin's value. So the rows are
+    read once, their cross-table is stored once, and each step writes only one margin's factors.
     """
-    cells = measure(
-        frame.groupBy(within, *margins).agg(
-            F.count("*").alias("_n_rows"),
-            F.count_if(responded).alias("n_respondents"),
-            F.lit(1.0).alias("weight"),
-        )
-    )
-    fit = _fit_in_tasks if cells.n_rows <= max_cells_per_task else _fit_by_joins
-    return fit(cells.frame, within, margins, sweeps).where("n_respondents > 0").drop("_n_rows")
-
-
-def _fit_in_tasks(cells: DataFrame, within: str, margins: Sequence[str], sweeps: int) -> DataFrame:
-    def fit(table: pa.Table) -> pa.Table:
-        n_rows, n_respondents = table["_n_rows"].to_numpy(), table["n_respondents"].to_numpy()
-        codes = [
-            table[margin].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-            for margin in margins
-        ]
-        weights = np.ones(len(table))
-        for code in codes * sweeps:
-            wanted = np.bincount(code, n_rows)[code]
-            reached = np.bincount(code, weights * n_respondents)[code]
-            weights *= np.divide(wanted, reached, out=np.ones(len(table)), where=n_respondents > 0)
-        return table.drop_columns("weight").append_column("weight", pa.array(weights))
-
-    return cells.groupBy(within).applyInArrow(fit, cells.schema.simpleString())
-
-
-def _fit_by_joins(cells: DataFrame, within: str, margins: Sequence[str], sweeps: int) -> DataFrame:
+    counts = [F.count("*").alias("_n_rows"), F.count_if(responded).alias("n_respondents")]
+    cells = scratch_table(frame.groupBy(within, *margins).agg(*counts))
     factor = F.try_divide(F.sum("_n_rows"), F.sum(F.col("weight") * F.col("n_respondents")))
-    rescaled = F.when(F.col("n_respondents") > 0, F.col("weight") * F.col("_factor"))
+    factors = {}
     for margin in list(margins) * sweeps:
-        factors = cells.groupBy(within, margin).agg(factor.alias("_factor"))
-        joined = join_lookup(cells, factors, [within, margin])
-        cells = scratch_table(joined.withColumn("weight", rescaled).drop("_factor"))
+        factors.pop(margin, None)
+        by_value = _weighted(cells, within, factors).groupBy(within, margin)
+        factors[margin] = measure(by_value.agg(factor.alias("_factor")), scratch_table)
+    return _weighted(cells.where("n_respondents > 0"), within, factors).drop("_n_rows")
+
+
+def _weighted(cells: DataFrame, within: str, factors: Mapping[str, Measured]) -> DataFrame:
+    cells = cells.withColumn("weight", F.lit(1.0))
+    for margin, table in factors.items():
+        joined = join_lookup(cells, table, [within, margin])
+        cells = joined.selectExpr("* EXCEPT (weight, _factor)", "weight * _factor AS weight")
     return cells

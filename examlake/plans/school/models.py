@@ -16,9 +16,11 @@ from examlake.plans.school.data import (
     REGISTRATION,
     SCORES,
     STATE,
+    TESTED_AREAS,
     YEAR,
     has_all_scores,
     load_candidates,
+    valid_score,
 )
 from examlake.plans.school.sheets import BOOKLET, sheets_of
 from examlake.sources.lake import store, write_zone
@@ -38,7 +40,7 @@ ABSENCE_PREDICTORS = (
     f"struct(tp_st_conclusao, {INCOME})",
 )
 
-# Abilities are published with this mean and standard deviation.
+# The published score of ability 0, and the points for each unit of ability.
 SCALE_MEAN, SCALE_DEVIATION = 500, 100
 
 
@@ -87,7 +89,11 @@ def score_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_items(candidates: DataFrame) -> Calibration:
-    return calibrate(response_patterns(sheets_of(candidates)), BOOKLET, "pattern")
+    """Fit every booklet, and put all on the scale of the published scores, which spans the editions."""
+    published = F.coalesce(*(F.when(F.col("area") == area, valid_score(f"nu_nota_{area}")) for area in TESTED_AREAS))
+    sheets = sheets_of(candidates, [REGISTRATION, YEAR, *SCORES])
+    sheets = sheets.withColumn("published", (published - SCALE_MEAN) / SCALE_DEVIATION).drop(*SCORES)
+    return calibrate(response_patterns(sheets), BOOKLET, "pattern").linked_to("published")
 
 
 def item_parameters(calibration: Calibration) -> DataFrame:

@@ -96,6 +96,8 @@ def _field_bytes(field: T.StructField) -> str:
     name, kind = identifier(field.name), field.dataType
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16 + coalesce(octet_length({name}), 0)"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, (T.IntegralType, T.DoubleType)):
+        return f"24 + coalesce(9 * array_size({name}), 0)"
     as_text = f"octet_length(CAST({name} AS STRING))"
     if isinstance(kind, (T.ArrayType, T.MapType)):
         return f"24 + coalesce(8 * size({name}) + {as_text}, 0)"

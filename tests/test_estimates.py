@@ -121,11 +121,11 @@ def test_raking_weights(spark, data_dir):
     assert_rows(weights.attendance_raking_weights(spark, data_dir), expected)
 
 
-def test_raking_a_cross_table_too_large_for_one_task(spark):
+def test_raking_with_factors_too_large_to_broadcast(spark, as_if_large):
     rows = spark.range(500).selectExpr(
         "id % 2 AS year", "nullif(id % 7, 0) AS a", "id % 9 AS b", "id % 9 > 0 AND id % 5 > 1 AS came"
     )
-    by_joins = rake(rows, "year", ["a", "b"], F.col("came"), sweeps=2, max_cells_per_task=0)
+    by_joins = rake(rows, "year", ["a", "b"], F.col("came"), sweeps=2)
     assert_rows(by_joins, raked(rows.collect(), sweeps=2))
 
 

@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from examlake.models import NotConverged
+from examlake.models.classifier import train_classifier
 from examlake.models.clusters import fit_centres
 from examlake.models.item_response import calibrate
 from examlake.models.least_squares import fit_least_squares, predict
@@ -35,10 +37,10 @@ def test_score_regression(spark, data_dir):
     assert_rows(cohort_score_regression(spark, data_dir), expected)
 
 
-def test_regression_with_too_many_terms_to_solve_directly(spark):
-    rows = spark.range(200).selectExpr("id", "sin(id) AS y", "id % 11 AS x", "nullif(id % 3, 0) AS c")
+def test_regression_with_hundreds_of_dirty_levels(spark):
+    rows = spark.range(3000).selectExpr("id", "sin(id) AS y", "id % 11 AS x", "nullif(least(id, 600), 0) AS c")
     ids, y, x, c = zip(*rows.collect())
-    coefficients = fit_least_squares(rows, "y", ["x"], ["c"], max_direct_terms=0)
+    coefficients = fit_least_squares(rows, "y", ["x"], ["c"])
     fitted = predict(rows, coefficients, ["x"], ["c"], "fitted").select("id", "fitted")
     assert_rows(fitted, zip(ids, least_squares(y, [x], [c])))
 
@@ -134,6 +136,39 @@ def test_calibration_recovers_known_items_and_abilities(spark):
     assert np.corrcoef(scores.ability, ability[:, 0])[0, 1] > by_count
 
 
+def test_linking_keeps_the_gap_between_unequally_able_groups(spark):
+    draw, group = np.random.default_rng(4), np.arange(3000) % 2
+    ability = draw.normal(2.0 * group - 1)
+    right = draw.random((3000, 40)) < 0.2 + 0.8 / (1 + np.exp(-1.7 * (ability[:, None] - np.linspace(-2, 2, 40))))
+    rows = [
+        (int(group[i]), float(ability[i]) if i % 5 else None, "".join("01"[int(r)] for r in sheet))
+        for i, sheet in enumerate(right)
+    ]
+    sheets = spark.createDataFrame(rows, "booklet int, known double, pattern string")
+    linked = calibrate(sheets, ["booklet"], "pattern").linked_to("known")
+    assert_rows(linked.abilities().groupBy("booklet").avg("ability"), [(0, -1.0), (1, 1.0)], tolerance=0.1)
+    middle_items = linked.items().where("item_no BETWEEN 12 AND 27")
+    assert_rows(middle_items.groupBy("booklet").avg("difficulty"), [(0, 0.0), (1, 0.0)], tolerance=0.2)
+
+
+def test_scaled_scores_follow_the_published_ones(spark, sample_dir):
+    scaled = models.item_response_calibration(spark, sample_dir).where("area = 'mt'")
+    published = load_candidates(spark, sample_dir).where("nu_nota_mt BETWEEN 0 AND 1000")
+    both = scaled.join(published, ["nu_inscricao", "nu_ano"])
+    correlation, bias = both.selectExpr("corr(scaled_score, nu_nota_mt)", "avg(scaled_score - nu_nota_mt)").first()
+    assert correlation > 0.8 and abs(bias) < 2
+
+
+def test_fits_that_run_out_of_steps_fail(spark, tmp_path):
+    rows = spark.range(300).selectExpr("sin(id) AS x", "int(id % 3 = 0) AS y", "lpad(bin(id), 9, '0') AS pattern")
+    with pytest.raises(NotConverged):
+        train_classifier(rows, "y", ["round(x, 1)"], f"{tmp_path}/model", max_steps=1)
+    with pytest.raises(NotConverged):
+        fit_centres(rows, ["x"], 5, max_steps=1)
+    with pytest.raises(NotConverged):
+        calibrate(rows, ["y"], "pattern", max_steps=1)
+
+
 def test_every_odd_sheet_and_item_is_calibrated(spark, odd_dir, tmp_path):
     scores = models.rescore(load_candidates(spark, odd_dir), str(tmp_path)).collect()
     query = "SELECT nu_inscricao, nu_ano, area, answer_key FROM {{graded_sheets}}"
@@ -163,12 +198,30 @@ def test_planted_topics_are_found(spark, tmp_path):
     ]
     frame = spark.createDataFrame([*texts, (9, "Pixar @baa once"), (9, None)], "theme int, t string")
     rows = discover_topics(frame, "t", 3, str(tmp_path), ignore=["Pixar"]).collect()
-    assert [row.topic_id for row in rows if row.theme == 9] == [None, None]
-    assert purity((row.topic_id, row.theme) for row in rows) == 1
+    assert [row.topic_probability for row in rows if row.theme == 9] == pytest.approx([1 / 3] * 2, abs=0.02)
+    assert {row.topic_id for row in rows} == {0, 1, 2}
+    assert purity((row.topic_id, row.theme) for row in rows if row.theme < 9) == 1
     assert all(set(r.topic_words.split()[:5]) == set(themes[r.theme]) for r in rows if r.theme < 9)
     assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
+def test_a_theme_of_rare_words_is_found_in_a_huge_vocabulary(spark, tmp_path):
+    def word(number: int) -> str:
+        return "w" + f"{number:06d}".translate(str.maketrans("0123456789", "abcdefghij"))
+
+    # Made-up posts. The last theme's words are each rarer than the 150 fillers, and 120,000 words recur once.
+    draw, themes = random.Random(6), [range(20), range(100, 120), range(200, 500)]
+    rare = draw.sample([*range(10_000, 130_000)] * 2, 240_000)
+    words = (
+        [*draw.sample(themes[i % 3], 6), *draw.sample(range(1000, 1150), 3), *rare[8 * i : 8 * i + 8]]
+        for i in range(30_000)
+    )
+    texts = [(i % 3, " ".join(map(word, some))) for i, some in enumerate(words)]
+    frame = spark.createDataFrame(texts, "theme int, t string")
+    rows = discover_topics(frame, "t", 3, str(tmp_path)).select("topic_id", "theme").collect()
+    assert len(rows) == 30_000 and {row.topic_id for row in rows} == {0, 1, 2} and purity(rows) > 0.98
+
+
 def test_post_topics_follow_the_terms_that_they_were_not_shown(spark, sample_dir):
     terms = dict(rows_of(sample_dir, "SELECT post_id, min(term) FROM {{term_mentions}} GROUP BY 1"))
     rows = post_topics(spark, sample_dir).collect()

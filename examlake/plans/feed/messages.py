@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examlake.functions.clock import from_epoch_millis
-from examlake.operators.layout import use_all_cores
 from examlake.operators.rows import computed_once
 from examlake.operators.strict_json import WHITE_SPACE, ParsedJson, is_blank
 from examlake.sources.tables import load_table
@@ -77,7 +76,7 @@ def tags() -> Column:
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(load_table(spark, data_dir, "feed_messages"))
+    return load_table(spark, data_dir, "feed_messages")
 
 
 def replay_feed(

@@ -1,4 +1,4 @@
-"""Conforming text columns to the types that a catalogue declares."""
+"""Conforming columns, of text or already typed, to the types that a catalogue declares."""
 
 from collections.abc import Collection, Mapping
 
@@ -15,10 +15,19 @@ DECLARED_NUMBERS = {"Long": "bigint", "Double": "double"}
 
 
 def cast_declared(column: str, declared: str) -> Column:
-    """A text column in its declared type; unfit numbers become null."""
-    if declared in DECLARED_NUMBERS:
-        return parse_number(column, DECLARED_NUMBERS[declared])
-    return F.col(identifier(column))
+    """A column in its declared type. Text that is no fit number becomes null.
+
+    Numbers never pass through text, so how they would be printed plays no part. As a ``Long`` they
+    are cut toward zero, and are null if they are NaN, infinite or beyond 64 bits.
+    """
+    value, sql_type = F.col(identifier(column)), DECLARED_NUMBERS.get(declared)
+    if not sql_type:
+        return value.cast("string")
+    number = value.try_cast(sql_type)
+    if sql_type == "bigint":
+        # Spark takes the floating 2^63 for the largest bigint, which is one less.
+        number = F.when(~F.typeof(value).isin("float", "double") | (value.try_cast("double") < 2.0**63), number)
+    return F.when(F.typeof(value) == "string", parse_number(column, sql_type)).otherwise(number)
 
 
 def conform(

@@ -104,6 +104,12 @@ def align_columns(base: DataFrame, *features: DataFrame, key: str) -> DataFrame:
     columns = [name for table in tables for name in table.columns if name != key]
     if len(set(columns)) < len(columns):
         raise ValueError(f"Tables may share only {key!r}, but hold {columns}")
-    require_unique(tables, key)
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-    return stacked.groupBy(key).agg(*(F.any_value(name, True).alias(name) for name in columns))
+    marked = (table.withColumn("_table", F.lit(number)) for number, table in enumerate(tables))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), marked)
+    most = F.array_max(F.array(*(F.count_if(F.col("_table") == number) for number in range(len(tables)))))
+    values = (F.any_value(name, True).alias(name) for name in columns)
+    faults = F.count_if((F.col("_most") > 1) | F.isnull(key))
+    aligned = measure(stacked.groupBy(key).agg(*values, most.alias("_most")), faults=faults)
+    if aligned.metrics["faults"]:
+        require_unique(tables, key)
+    return aligned.frame.drop("_most")

@@ -3,7 +3,8 @@
 Tokens are dealt into buckets. If two sets share ``t`` tokens and there are ``(t - 1) // (k - 1)``
 buckets, some bucket holds ``k`` of the shared ones. So every choice of ``k`` tokens from one bucket
 is a signature, and only sets with a common signature can qualify. Joining on signatures also
-spreads a large group over thousands of keys.
+spreads a large group over thousands of keys. Where the division leaves a remainder, that many tokens
+can be spared from every set. The more evenly the buckets are filled, the fewer signatures there are.
 """
 
 from collections.abc import Sequence
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
 from examlake.session import shuffle_width
-from examlake.workspace import checkpoint, measure
+from examlake.workspace import Measured, checkpoint, measure
 
-# Longer signatures are more numerous but collide far less, which pays off only in large groups.
-# Very large sets would have too many of them, and use single tokens.
-LARGE_GROUP = 5000
-_LARGE_SET = 64
-_USUAL_LENGTH, _LONGEST = 3, 4
+# Longer signatures are more numerous but collide far less, so they grow by a token with each tenfold
+# of a large group. An oversized set would have too many of them, and is matched token by token.
+LARGE_GROUP = 1000
+_OVERSIZED = 64
+_SHORTEST, _LONGEST = 3, 5
 # A signature held by more sets than this is split over several tasks.
 HOT_SIGNATURE = 2000
 _MASK_WORDS = 4
@@ -33,11 +34,13 @@ def overlapping_pairs(
     min_overlap: int,
     large_group: int = LARGE_GROUP,
     hot_signature: int = HOT_SIGNATURE,
+    n_alternatives: int = 1,
 ) -> DataFrame:
     """Pairs of different owners with equal ``keys`` whose ``tokens`` overlap by ``min_overlap``.
 
     ``tokens`` is an array of distinct non-negative integers. Returns the keys, ``owner_a`` below
-    ``owner_b``, and their ``overlap``: the highest, if an owner has several rows.
+    ``owner_b``, and their ``overlap``: the highest, if an owner has several rows. If a set holds only one
+    of every ``n_alternatives`` consecutive tokens, saying so speeds up the search and changes no result.
     """
     if min_overlap < 1:
         raise ValueError("min_overlap must be at least 1.")
@@ -49,7 +52,11 @@ def overlapping_pairs(
     )
     described = _describe(sets, keys, min_overlap, large_group)
     with_itself = sets.where("count > 1").select("_set", "_set")
-    candidates = measure(_candidate_pairs(described, min_overlap, hot_signature).union(with_itself))
+    usual = described.frame.where(F.size("_tokens") <= _OVERSIZED)
+    pairs = _candidate_pairs(usual, min_overlap, n_alternatives, hot_signature).union(with_itself)
+    if described.metrics["n_oversized"]:
+        pairs = pairs.union(_pairs_with_oversized(described.frame, min_overlap))
+    candidates = measure(pairs)
 
     involved = candidates.frame.select(F.explode(F.array("_set_a", "_set_b")).alias("_set"))
     suspects = join_lookup(sets, candidates.derive(involved.distinct()), ["_set"], "left_semi")
@@ -75,36 +82,42 @@ def overlapping_pairs(
     )
 
 
-def _describe(sets: DataFrame, keys: Sequence[str], min_overlap: int, large_group: int) -> DataFrame:
+def _describe(sets: DataFrame, keys: Sequence[str], min_overlap: int, large_group: int) -> Measured:
     """Each set that has company, with its ``_group``, its signatures' ``_length`` and its masks."""
-    length = (
-        F.when(F.max(F.size("_tokens")) > _LARGE_SET, 1)
-        .when(F.count("*") > large_group, min(_LONGEST, min_overlap))
-        .otherwise(min(_USUAL_LENGTH, min_overlap))
-    )
+    tenfolds = F.greatest(F.ceil(F.log10(F.count("*") / large_group)), F.lit(0))
+    length = F.least(_SHORTEST + tenfolds, F.lit(min(_LONGEST, min_overlap))).cast("int")
     groups = sets.groupBy(*keys).agg(
         F.min("_set").alias("_group"), F.count("*").alias("_n_sets"), length.alias("_length")
     )
     masks = {f"_mask{word}": _mask(word) for word in range(_MASK_WORDS)}
-    return checkpoint(
+    return measure(
         join_lookup(sets, groups.where("_n_sets > 1"), keys, "inner")
         .drop(*keys, "count")
         .repartition(shuffle_width(sets.sparkSession), "_set")
         .withColumns(masks)
-        .withColumn("_folded", F.size("_tokens") - sum(map(F.bit_count, masks)))
+        .withColumn("_folded", F.size("_tokens") - sum(map(F.bit_count, masks))),
+        n_oversized=F.count_if(F.size("_tokens") > _OVERSIZED),
     )
 
 
-def _candidate_pairs(sets: DataFrame, min_overlap: int, hot_signature: int) -> DataFrame:
+def _pairs_with_oversized(sets: DataFrame, min_overlap: int) -> DataFrame:
+    """The pairs that an oversized set is part of. The other sets of its group keep their signatures."""
+    tokens = sets.selectExpr("_group", "_set", "size(_tokens) AS _size", "explode(_tokens) AS _token")
+    oversized = tokens.where(F.col("_size") > _OVERSIZED).selectExpr("_group", "_token", "_set AS _other")
+    shared = join_lookup(tokens, oversized, ["_group", "_token"], "inner").where("_set <> _other")
+    return shared.groupBy("_set", "_other").count().where(F.col("count") >= min_overlap).drop("count")
+
+
+def _candidate_pairs(sets: DataFrame, min_overlap: int, n_alternatives: int, hot_signature: int) -> DataFrame:
     """Pairs of sets that share a signature and whose bit masks allow the overlap."""
     masks = [f"_mask{word}" for word in range(_MASK_WORDS)]
-    signed = _signatures(sets, ["_group", "_set", "_folded", *masks], min_overlap)
+    signed = _signatures(sets, ["_group", "_set", "_folded", *masks], min_overlap, n_alternatives)
     # The sets of a hot signature are cut into tiles, and every two tiles meet under a key of their
     # own. Any other signature has one tile.
     n_tiles = "coalesce(_n_tiles, 1)"
     tile = f"pmod(xxhash64(_set), {n_tiles})"
     keyed = (
-        join_lookup(signed, _hot_signatures(sets, min_overlap, hot_signature), ["_signature"])
+        join_lookup(signed, _hot_signatures(sets, min_overlap, n_alternatives, hot_signature), ["_signature"])
         .selectExpr("*", f"{tile} AS _tile", f"explode(sequence(0L, {n_tiles} - 1)) AS _other")
         .selectExpr(
             "xxhash64(_signature, least(_tile, _other), greatest(_tile, _other)) AS _key",
@@ -123,12 +136,13 @@ def _candidate_pairs(sets: DataFrame, min_overlap: int, hot_signature: int) -> D
     return pairs.selectExpr("a._set AS _set_a", "b._set AS _set_b").distinct()
 
 
-def _hot_signatures(sets: DataFrame, min_overlap: int, hot_signature: int) -> DataFrame:
+def _hot_signatures(sets: DataFrame, min_overlap: int, n_alternatives: int, hot_signature: int) -> DataFrame:
     """How many tiles a frequent signature needs. An estimate will do: it affects only balance."""
     one_in = max(hot_signature // 20, 1)
     some = sets.where(f"_n_sets > {hot_signature} AND pmod(hash(_set, 1), {one_in}) = 0")
     n_tiles = F.ceil(F.count("*") * one_in / hot_signature).alias("_n_tiles")
-    return _signatures(some, [], min_overlap).groupBy("_signature").agg(n_tiles).where("_n_tiles > 1")
+    signed = _signatures(some, [], min_overlap, n_alternatives)
+    return signed.groupBy("_signature").agg(n_tiles).where("_n_tiles > 1")
 
 
 def _mask(word: int) -> Column:
@@ -139,14 +153,16 @@ def _mask(word: int) -> Column:
     )
 
 
-def _signatures(sets: DataFrame, carried: Sequence[str], min_overlap: int) -> DataFrame:
+def _signatures(sets: DataFrame, carried: Sequence[str], min_overlap: int, n_alternatives: int) -> DataFrame:
     """A hash of the group and of every choice of ``_length`` tokens from one bucket."""
     n_buckets = f"coalesce({min_overlap - 1} div nullif(_length - 1, 0), 1)"
+    spare = f"{min_overlap - 1} - {n_buckets} * (_length - 1)"
+    needed = sets.withColumn("_tokens", F.expr(f"slice(_tokens, 1, int(size(_tokens) - ({spare})))"))
     buckets = (
         f"transform(sequence(0, {n_buckets} - 1), "
-        f"bucket -> filter(_tokens, token -> token % {n_buckets} = bucket))"
+        f"bucket -> filter(_tokens, token -> token div {n_alternatives} % {n_buckets} = bucket))"
     )
-    chosen = sets.selectExpr(*carried, "_length", "_group AS _signature", f"explode({buckets}) AS _rest")
+    chosen = needed.selectExpr(*carried, "_length", "_group AS _signature", f"explode({buckets}) AS _rest")
     for step in range(_LONGEST):
         chosen = chosen.selectExpr(
             "*", f"posexplode(if({step} < _length, _rest, array(-1))) AS (_place, _token)"

@@ -147,8 +147,9 @@ def find_similar_sheets(candidates: DataFrame, min_shared: int = SUSPICIOUS_ERRO
         {"tx_gabarito_mt": "answer_key", "tx_respostas_mt": "answers"}
     )
     schoolmates = [YEAR, SCHOOL, "answer_key"]
+    errors = wrong_options(sheets)
     return (
-        overlapping_pairs(wrong_options(sheets), schoolmates, REGISTRATION, "errors", min_shared)
+        overlapping_pairs(errors, schoolmates, REGISTRATION, "errors", min_shared, n_alternatives=len(OPTIONS))
         .groupBy(
             YEAR,
             SCHOOL,

@@ -5,14 +5,17 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.operators import aggregates, rows
+from examlake.operators import aggregates, overlap, rows
+from examlake.operators.conform import conform
 from examlake.operators.graph import tree_roots
 from examlake.operators.joins import align_columns, join_lookup, salted_join
 from examlake.operators.layout import deal_into_files, rebalance
 from examlake.operators.ordering import running_totals
 from examlake.operators.overlap import overlapping_pairs
+from examlake.plans.recipes.writing import evenly_filed_messages
+from examlake.plans.school.sheets import find_similar_sheets
 from examlake.sources.lake import store
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, settings, tables_at
 
 NAN = float("nan")
 
@@ -112,7 +115,7 @@ def test_rebalance_to_a_fixed_number_of_tasks(spark):
 
 @pytest.mark.parametrize(
     "universe, size, min_overlap, large",
-    [(40, 22, 14, 5000), (40, 22, 14, 3), (600, 70, 12, 3), (600, 9, 1, 3), (30, 5, 2, 3)],
+    [(40, 22, 14, 5000), (40, 22, 14, 3), (600, 70, 12, 3), (300, 66, 20, 30), (600, 9, 1, 3), (30, 5, 2, 3)],
 )
 def test_overlap_search_misses_no_pair(spark, universe, size, min_overlap, large):
     draw = random.Random(1)
@@ -130,6 +133,44 @@ def test_overlap_search_misses_no_pair(spark, universe, size, min_overlap, large
     assert_rows(overlapping_pairs(frame, ["k"], "id", "t", min_overlap, large, large), expected)
 
 
+def test_one_large_school_is_searched_exactly_with_few_comparisons(spark, monkeypatch):
+    signed, signatures = [], overlap._signatures
+    monkeypatch.setattr(overlap, "_signatures", lambda *given: signed.append(signatures(*given)) or signed[-1])
+    candidates = spark.read.parquet(f"{tables_at('sf0.1')}/candidates.parquet")
+    key = candidates.agg(F.mode("tx_gabarito_mt")).first()[0]
+    school = candidates.where(F.col("tx_gabarito_mt") == key).withColumns({"co_escola": F.lit(1), "nu_ano": F.lit(1)})
+    errors = [
+        (owner, {(i, a) for i, (a, k) in enumerate(zip(answers or "", key)) if a != k and {a, k} <= set("ABCDE")})
+        for owner, answers in sorted(school.select("nu_inscricao", "tx_respostas_mt").collect())
+    ]
+    close = sorted((n, a, b) for (a, x), (b, y) in combinations(errors, 2) if a != b and (n := len(x & y)) >= 18)
+    expected = {(1, 1, a, b): n for n, a, b in close}
+    assert_rows(find_similar_sheets(school), [(*pair, n) for pair, n in expected.items()])
+    meetings = signed[0].groupBy("_signature").count().selectExpr("sum(count * (count - 1))").first()[0]
+    assert len(errors) > 4000 and meetings < 0.06 * len(errors) ** 2
+
+
+def test_typed_numbers_conform_without_passing_through_text(spark):
+    values = [17.0, -17.5, 12345678.5, 0.0005, 2.0**63, -(2.0**63), NAN, float("inf"), None]
+    longs = [17, -17, 12345678, 0, None, -(2**63), None, None, -3]
+    typed = [(x, x, 2**63 - 1, "1e3", 7) for x in values]
+    frame = spark.createDataFrame(typed, "a double, b double, c long, d string, e int")
+    conformed = conform(frame, {"a": "Long", "b": "Double", "c": "Long", "d": "Double", "e": "String"})
+    assert_rows(conformed, [(n, x, 2**63 - 1, None, "7") for n, x in zip(longs, values)], tolerance=0)
+
+
+def test_unequal_files_are_rewritten_as_even_ones(spark, tmp_path):
+    for n_rows in (60_000, 10, 300):
+        spark.range(0, n_rows, 1, 1).selectExpr("md5(string(id))").write.parquet(
+            f"{tmp_path}/feed_messages.parquet", mode="append"
+        )
+    limits = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings(spark, {f"spark.sql.adaptive.{name}": "200k" for name in limits}):
+        files = evenly_filed_messages(spark, str(tmp_path)).select("_metadata.file_path", "_metadata.file_size")
+    sizes = [file.file_size for file in files.distinct().collect()]
+    assert len(sizes) > 1 and max(sizes) < 1.5 * min(sizes)
+
+
 def test_long_chains_are_followed_and_cycles_end(spark):
     chain = [(node, node - 1) for node in range(1500)]
     cycle = [(5000, 5001), (5001, 5000), (5002, 5000), (5003, 5003)]

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 # What Spark leaves in a folder that it has written, or has begun to write.
-_SIGNS_OF_OUTPUT = "{_SUCCESS,_temporary,.spark-staging-*,part-*,*=*}"
+_PART_FILE = "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9]*"
+_SIGNS_OF_OUTPUT = ("{_SUCCESS,_temporary,.spark-staging-*}", *("*=*/" * depth + _PART_FILE for depth in range(3)))
 
 
 def _locate(spark: SparkSession, path):
@@ -49,7 +50,7 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless ``path`` is absent, empty or earlier output, so that a typing error costs no data."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location) or has_match(spark, f"{path}/{_SIGNS_OF_OUTPUT}"):
+    if not file_system.exists(location) or any(has_match(spark, f"{path}/{sign}") for sign in _SIGNS_OF_OUTPUT):
         return
     if file_system.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{path} is not the output of an earlier run, and will not be replaced.")

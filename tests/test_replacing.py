@@ -3,7 +3,7 @@
 import pytest
 
 from examlake.sources.exports import write_csv, write_json_lines
-from examlake.sources.lake import write_zone
+from examlake.sources.lake import replace_partitions, write_zone
 
 pytestmark = pytest.mark.parametrize("write", [write_zone, write_csv, write_json_lines])
 
@@ -23,3 +23,17 @@ def test_empty_unfinished_and_finished_outputs_are_replaced(spark, tmp_path, wri
     for name in ("empty", "stopped", "stopped"):
         write(spark.range(1, numPartitions=1), str(tmp_path / name))
         assert len(list(tmp_path.glob(f"{name}/part-*"))) == 1
+
+
+@pytest.mark.parametrize("name", ["list.csv?v=2", "part-1.txt", "year=2019/thesis.txt"])
+def test_names_that_only_resemble_output_are_refused(spark, tmp_path, write, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path))
+
+
+def test_a_zone_written_folder_by_folder_is_output_too(spark, tmp_path, write):
+    replace_partitions(spark.sql("SELECT 2019 AS year, 1 AS x"), str(tmp_path), ["year"])
+    write(spark.range(1), str(tmp_path))
+    assert not (tmp_path / "year=2019").exists()

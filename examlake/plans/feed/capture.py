@@ -15,6 +15,7 @@ from examlake.operators.strict_json import is_blank
 from examlake.plans.feed.messages import TRACKED_TERMS, decode, replay_feed
 from examlake.sources.lake import read_zone
 from examlake.streaming.sinks import Route, route_to_zones, stream_to_files
+from examlake.streaming.sources import file_lines, number_lines
 
 MESSAGE_SCHEMA = "message_seq bigint, received_at timestamp_ntz, payload string"
 
@@ -41,12 +42,15 @@ def _with_reason(feed: DataFrame) -> DataFrame:
     return decode(_without_keep_alives(feed)).withColumnRenamed("fault", "reason")
 
 
+def _kept(feed: DataFrame, terms: Sequence[str]) -> DataFrame:
+    return _with_reason(feed).where(F.isnotnull("reason") | mentions_any(F.col("post_text"), terms))
+
+
 def start_capture(
     feed: DataFrame, root: str, terms: Sequence[str] = TRACKED_TERMS, every: str | None = None
 ) -> StreamingQuery:
     """Append posts that mention one of ``terms`` to a folder, and malformed messages to another."""
-    kept = _with_reason(feed).where(F.isnotnull("reason") | mentions_any(F.col("post_text"), terms))
-    return route_to_zones(kept, [captured(root), quarantine(root)], f"{root}/progress", every)
+    return route_to_zones(_kept(feed, terms), [captured(root), quarantine(root)], f"{root}/progress", every)
 
 
 def keyword_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +58,35 @@ def keyword_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return captured(replay_feed(spark, data_dir, start_capture)).read(spark)
 
 
+def captured_lines(root: str) -> Route:
+    schema = "file_name string, line_no bigint, post_id bigint, post_text string, payload string"
+    return captured(root)._replace(schema=schema)
+
+
+def quarantined_lines(root: str) -> Route:
+    return quarantine(root)._replace(schema="file_name string, line_no bigint, reason string, payload string")
+
+
+def start_file_capture(
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    terms: Sequence[str] = TRACKED_TERMS,
+    every: str | None = None,
+    max_bytes: int | None = None,
+) -> StreamingQuery:
+    """Like :func:`start_capture`, for a folder of line files. A message's key is its file name and line."""
+    lines, routes = file_lines(spark, folder, max_bytes), [captured_lines(root), quarantined_lines(root)]
+    return route_to_zones(lines, routes, f"{root}/progress", every, lambda batch: _kept(number_lines(batch), terms))
+
+
+def read_first_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Each post of a file capture once: its first line by key, and how many lines delivered it."""
+    first = F.min(F.struct("file_name", "line_no", "post_text")).alias("first")
+    posts = captured_lines(root).read(spark).groupBy("post_id").agg(first, F.count("*").alias("n_deliveries"))
+    return posts.select("post_id", "first.*", "n_deliveries")
+
+
 def start_quarantine(feed: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Append JSON objects to one table, and all other messages, with the reason, to a second."""
     routes = [accepted(root), quarantine(root)]

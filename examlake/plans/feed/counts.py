@@ -1,8 +1,8 @@
 """Running counts of terms and hashtags.
 
 Counts are of distinct posts, and by default a post counts however late it comes, so the ids seen are
-kept for good: on disk, and spread over all tasks by post id whichever term is hot. Give ``lateness``,
-such as ``"7 days"``, to bound that state at the price of ignoring later posts.
+kept for good, in Parquet folders by day and not in the executors' state. Give ``lateness``, such as
+``"7 days"``, to ignore later posts; the folders of older days are then never opened again.
 """
 
 from collections.abc import Sequence
@@ -14,18 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from examlake.functions.clock import HOUR_MS, from_epoch_millis
 from examlake.functions.text import mentioned_terms
 from examlake.plans.feed.messages import TRACKED_TERMS, posts_of, replay_feed, tags
-from examlake.sources.merge_table import MergeTable
-from examlake.streaming.sinks import stream_to_table
+from examlake.streaming.sinks import for_each_batch
+from examlake.streaming.windows import WindowCounts
 
 
-def _highest_counts(rows: DataFrame) -> DataFrame:
-    """Counts only grow, so the highest is the newest."""
-    return rows.groupBy("start", "label").agg(F.max("n_posts").alias("n_posts"))
-
-
-def _counts_table(spark: SparkSession, root: str) -> MergeTable:
-    schema = "start timestamp_ntz, label string, n_posts bigint"
-    return MergeTable(spark, f"{root}/counts", schema, _highest_counts, sort_by="start")
+def _read_counts(spark: SparkSession, root: str) -> DataFrame:
+    return WindowCounts(spark, root).read().withColumn("start_ms", from_epoch_millis(F.col("start_ms")))
 
 
 def _start_counting(
@@ -37,25 +31,19 @@ def _start_counting(
     every: str | None,
 ) -> StreamingQuery:
     """Count distinct posts per label in windows that start on every clock hour."""
-    hour = F.floor(F.col("posted_ms") / HOUR_MS)
+    hour_ms = F.floor(F.col("posted_ms") / HOUR_MS) * HOUR_MS
     uses = (
         posts_of(feed)
-        .select("post_id", hour.alias("hour"), labels.alias("labels"))
-        .select("post_id", "hour", F.explode("labels").alias("label"))
-        .withColumn("end", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + window_hours)))
-        .select("post_id", "label", F.timestamp_millis(F.col("end") * HOUR_MS).alias("end"))
+        .where("posted_ms IS NOT NULL")
+        .select(F.col("post_id").alias("event_id"), labels.alias("labels"), hour_ms.alias("hour_ms"))
+        .select("event_id", F.explode("labels").alias("label"), "hour_ms")
     )
     if lateness:
-        # The newest window ends that many hours after the newest post.
-        uses = uses.withWatermark("end", f"{lateness} {window_hours} hours")
-    start = from_epoch_millis(F.unix_millis("end") - window_hours * HOUR_MS)
-    counts = (
-        uses.dropDuplicates()
-        .groupBy("end", "label")
-        .agg(F.count("*").alias("n_posts"))
-        .select(start.alias("start"), "label", "n_posts")
-    )
-    return stream_to_table(counts, _counts_table(feed.sparkSession, root), f"{root}/progress", every)
+        # The newest hour ends up to an hour after the newest post.
+        ended = uses.withColumn("end", F.timestamp_millis(F.col("hour_ms") + HOUR_MS))
+        uses = ended.withWatermark("end", f"{lateness} 1 hour").dropDuplicates().drop("end")
+    counts = WindowCounts(feed.sparkSession, root, window_hours)
+    return for_each_batch(uses, lambda batch, _: counts.add(batch), f"{root}/progress", every)
 
 
 def start_term_counts(
@@ -71,7 +59,7 @@ def start_term_counts(
 
 
 def read_term_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _counts_table(spark, root).read().toDF("hour_start", "term", "n_posts")
+    return _read_counts(spark, root).toDF("hour_start", "term", "n_posts")
 
 
 def term_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +81,7 @@ def start_hashtag_counts(
 def read_trending(spark: SparkSession, root: str, n_tags: int = 5) -> DataFrame:
     most_used_first = Window.partitionBy("window_start").orderBy(F.desc("n_posts"), "tag")
     return (
-        _counts_table(spark, root)
-        .read()
+        _read_counts(spark, root)
         .toDF("window_start", "tag", "n_posts")
         .withColumn("tag_rank", F.row_number().over(most_used_first))
         .where(F.col("tag_rank") <= n_tags)

@@ -4,11 +4,13 @@ from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from examlake.sources import folders
 from examlake.sources.lake import write_zone
 
+MAX_FOLDED = 64
+
 
 @dataclass(frozen=True)
 class MergeTable:
@@ -19,24 +21,20 @@ class MergeTable:
     merge safe to repeat after a stop, and lets changes be combined now or when they are read.
 
     Each merge writes a new folder and then a marker, so readers see the old table or the new one.
-    Folders that cover equally many merges are folded together: after n merges a reader opens at
-    most log2(n) + 1 folders, and no row has been written more often than that.
+    Folders that cover equally many merges are folded together, up to ``MAX_FOLDED`` merges. So a merge
+    rewrites only recent changes and never the whole history, and no row is written over seven times.
     """
 
     spark: SparkSession
     path: str
     schema: str
     combine: Callable[[DataFrame], DataFrame]
-    sort_by: str | None = None
 
     def merge(self, changes: DataFrame) -> None:
         n_merges = self._count_merges()
         covered = _folder_of(n_merges + 1)
         folded = [merges for merges in _folders_after(n_merges) if merges.start in covered]
-        rows = self.combine(self._scan(folded).unionByName(changes))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        write_zone(rows, self._path_of(covered))
+        write_zone(self.combine(self._scan(folded).unionByName(changes)), self._path_of(covered))
         folders.touch(self.spark, self._marker(n_merges + 1))
 
     def read(self) -> DataFrame:
@@ -44,10 +42,6 @@ class MergeTable:
         rows = self._scan(current)
         return self.combine(rows) if len(current) > 1 else rows
 
-    def read_uncombined(self, condition: Column) -> DataFrame:
-        """Stored rows that meet ``condition``, without a shuffle, for uses that tolerate repeats."""
-        return self._scan(_folders_after(self._count_merges())).where(condition)
-
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may clear once no reader is still using them."""
         n_merges = self._count_merges()
@@ -78,12 +72,13 @@ class MergeTable:
 def _folder_of(number: int) -> range:
     """The merges that merge ``number`` folds into its folder: 6 covers 5 and 6, and 8 covers 1 to 8."""
     largest_power_of_two_in_it = number & -number
-    return range(number - largest_power_of_two_in_it + 1, number + 1)
+    return range(number - min(largest_power_of_two_in_it, MAX_FOLDED) + 1, number + 1)
 
 
 def _folders_after(n_merges: int) -> list[range]:
     """The folders that together cover each of the first ``n_merges`` merges once."""
-    if not n_merges:
-        return []
-    newest = _folder_of(n_merges)
-    return [*_folders_after(newest.start - 1), newest]
+    newest_first = []
+    while n_merges:
+        newest_first.append(_folder_of(n_merges))
+        n_merges = newest_first[-1].start - 1
+    return newest_first[::-1]

@@ -1,8 +1,8 @@
 """Pairing events with the earlier events they answer, in whatever order they arrive.
 
 Without a watermark, Spark's stream-stream join would keep both sides in executor state for ever,
-with all answers to one event in one task. Here waiting events are a stored table in time order, of
-which a batch reads only the days that it can match.
+with all answers to one event in one task. Here waiting events are stored by day, and a batch
+reads only the days that it can match.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import salted_join
-from examlake.sources.merge_table import MergeTable
-from examlake.streaming.periods import day_of, near_days
+from examlake.streaming.day_log import DayLog
+from examlake.streaming.periods import day_of
 from examlake.workspace import measure
 
 
@@ -25,37 +25,35 @@ class ReplyTable:
     within_ms: int
 
     @property
-    def _events(self) -> MergeTable:
+    def _events(self) -> DayLog:
         schema = "event_id bigint, answers_id bigint, at_ms bigint"
-        return MergeTable(self.spark, f"{self.path}/events", schema, DataFrame.distinct, "at_ms")
+        return DayLog(self.spark, f"{self.path}/events", schema)
 
     @property
-    def _pairs(self) -> MergeTable:
-        schema = "reply_id bigint, parent_id bigint, delay_ms bigint"
-        return MergeTable(self.spark, f"{self.path}/pairs", schema, DataFrame.distinct)
+    def _pairs(self) -> DayLog:
+        schema = "reply_id bigint, parent_id bigint, delay_ms bigint, at_ms bigint"
+        return DayLog(self.spark, f"{self.path}/pairs", schema)
 
     def read(self) -> DataFrame:
         """Each distinct ``reply_id``, ``parent_id`` and ``delay_ms``."""
-        return self._pairs.read()
+        return self._pairs.read().drop("at_ms").distinct()
 
     def add(self, events: DataFrame) -> None:
         """Take in a batch. Adding the same events again changes nothing."""
         arrived = measure(events.distinct(), days=F.collect_set(day_of("at_ms")))
         if not arrived.n_rows:
             return
-        self._events.merge(arrived.frame)
-        nearby = self._events.read_uncombined(
-            near_days(arrived.metrics["days"], "at_ms", "at_ms", self.within_ms)
-        )
+        self._events.append(arrived.frame)
+        nearby = self._events.read_near(arrived.metrics["days"], self.within_ms)
         keys = ["parent_id", "slot"]
         if arrived.derive(self._replies(arrived.frame), growth=3).fits_broadcast:
             new_replies = self._parents(nearby).join(F.broadcast(self._replies(arrived.frame)), keys)
             new_parents = self._replies(nearby).join(F.broadcast(self._parents(arrived.frame)), keys)
             joined = new_replies.unionByName(new_parents)
         else:
-            joined = salted_join(self._replies(nearby), self._parents(nearby), keys, "inner")
-        pairs = joined.selectExpr("reply_id", "parent_id", "reply_ms - parent_ms AS delay_ms")
-        self._pairs.merge(pairs.where(F.col("delay_ms").between(0, self.within_ms)))
+            joined = salted_join(self._replies(nearby), self._parents(nearby).distinct(), keys, "inner")
+        pairs = joined.selectExpr("reply_id", "parent_id", "reply_ms - parent_ms AS delay_ms", "reply_ms AS at_ms")
+        self._pairs.append(pairs.where(F.col("delay_ms").between(0, self.within_ms)))
 
     def _replies(self, events: DataFrame) -> DataFrame:
         """A reply looks for its parent in its own time slot and in the one before."""

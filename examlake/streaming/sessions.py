@@ -1,7 +1,7 @@
 """Sessions that stay exact however late an event arrives.
 
 Spark's ``session_window`` either drops events behind a watermark or emits all sessions in every
-batch, and it keeps each key in one task. Here events and sessions are stored tables, and a batch
+batch, and it keeps each key in one task. Here events and sessions are stored by day, and a batch
 reworks only the sessions that it touches.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
-from examlake.sources.merge_table import MergeTable
-from examlake.streaming.periods import day_of, near_days
+from examlake.streaming.day_log import DayLog
+from examlake.streaming.periods import day_of
 from examlake.workspace import Measured, measure
 
 
@@ -29,25 +29,25 @@ class SessionTable:
     gap_ms: int
 
     @property
-    def _events(self) -> MergeTable:
+    def _events(self) -> DayLog:
         schema = "key bigint, event_id bigint, at_ms bigint"
-        return MergeTable(self.spark, f"{self.path}/events", schema, DataFrame.distinct, "at_ms")
+        return DayLog(self.spark, f"{self.path}/events", schema)
 
     @property
-    def _sessions(self) -> MergeTable:
+    def _sessions(self) -> DayLog:
         schema = "key bigint, start_ms bigint, end_ms bigint, n_events bigint"
-        return MergeTable(self.spark, f"{self.path}/sessions", schema, _outermost, "end_ms")
+        return DayLog(self.spark, f"{self.path}/sessions", schema, "start_ms", "end_ms")
 
     def read(self) -> DataFrame:
         """``key``, ``start_ms``, ``end_ms`` and ``n_events``, the number of distinct event ids."""
-        return self._sessions.read()
+        return _outermost(self._sessions.read())
 
     def add(self, events: DataFrame) -> None:
         """Take in a batch. Adding the same events again changes nothing."""
         arrived = measure(events, days=F.collect_set(day_of("at_ms")))
         if arrived.n_rows:
-            self._events.merge(arrived.frame)
-            self._sessions.merge(self._count_events(self._changed_sessions(arrived)))
+            self._events.append(arrived.frame)
+            self._sessions.append(self._count_events(self._changed_sessions(arrived)))
 
     def _changed_sessions(self, arrived: Measured) -> DataFrame:
         """The new extents of all sessions that the arrived events open, extend or join."""
@@ -56,9 +56,9 @@ class SessionTable:
             F.max("at_ms").alias("end_ms"),
             F.lit(True).alias("is_new"),
         )
-        near = near_days(arrived.metrics["days"], "start_ms", "end_ms", self.gap_ms)
+        near = self._sessions.read_near(arrived.metrics["days"], self.gap_ms)
         active = arrived.derive(arrived.frame.select("key").distinct())
-        in_reach = join_lookup(self._sessions.read_uncombined(near), active, ["key"], "left_semi")
+        in_reach = join_lookup(near, active, ["key"], "left_semi")
         return self._fuse(spans.unionByName(in_reach, allowMissingColumns=True))
 
     def _count_events(self, sessions: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ class SessionTable:
             sessions.withColumn("slot", slots).withColumn("slot_ms", F.col("slot") * self.gap_ms),
             days=F.collect_set(day_of("slot_ms")),
         )
-        near = near_days(by_slot.metrics["days"], "at_ms", "at_ms", self.gap_ms)
-        events = self._events.read_uncombined(near).withColumn("slot", self._slot("at_ms"))
+        near = self._events.read_near(by_slot.metrics["days"], self.gap_ms)
+        events = near.withColumn("slot", self._slot("at_ms"))
         return (
             join_lookup(events, by_slot, ["key", "slot"], "inner")
             .groupBy("key", "start_ms", "end_ms")

@@ -72,23 +72,27 @@ class Route(NamedTuple):
 
 
 def route_to_zones(
-    rows: DataFrame, routes: Sequence[Route], progress: str, every: str | None = None
+    rows: DataFrame,
+    routes: Sequence[Route],
+    progress: str,
+    every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Append each batch to several zones, computing it once."""
+    """Append each batch to several zones, computing it once. ``prepare`` does what only a batch can."""
     columns = {route: StructType.fromDDL(route.schema).names for route in routes}
+    needed = list(dict.fromkeys(name for names in columns.values() for name in names))
     for route in routes:
         folders.make(rows.sparkSession, route.path)
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
+        batch = (prepare(batch).select(needed) if prepare else batch).persist()
         try:
             for route, names in columns.items():
                 append_batch(batch.where(route.condition).select(names), route.path, batch_no)
         finally:
             batch.unpersist()
 
-    needed = dict.fromkeys(name for names in columns.values() for name in names)
-    return for_each_batch(rows.select(*needed), deliver, progress, every)
+    return for_each_batch(rows if prepare else rows.select(needed), deliver, progress, every)
 
 
 def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:

@@ -1,10 +1,11 @@
 """Streams of JSON messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from examlake.functions.clock import from_epoch_millis
+from examlake.operators.joins import join_lookup
 from examlake.operators.strict_json import parse_json
 
 
@@ -17,16 +18,42 @@ def message_lines(spark: SparkSession, folder: str, max_bytes: int | None = None
     """Follow a folder of text files with one message per line, as a feed.
 
     ``received_at`` is the time at which the file landed. Plain lines carry no delivery number, so
-    ``message_seq`` is null.
+    ``message_seq`` is that second and a hash of file name and line: the same on every reading, and
+    lower for earlier files. It may tie; :func:`number_lines` gives an exact key.
     """
-    lines = bounded_reader(spark, max_bytes).text(folder)
-    return lines.select(
-        F.lit(None).cast("bigint").alias("message_seq"),
-        from_epoch_millis(F.unix_millis("_metadata.file_modification_time")).alias("received_at"),
-        F.col("value").alias("payload"),
+    landed = F.col("landed_at")
+    within_second = F.pmod(F.xxhash64("file_name", "payload"), F.lit(2**31))
+    return file_lines(spark, folder, max_bytes).select(
+        (F.shiftleft(F.unix_seconds(landed), 31) + within_second).alias("message_seq"),
+        from_epoch_millis(F.unix_millis(landed)).alias("received_at"),
+        "payload",
     )
 
 
+def file_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """Follow a folder of text files: each line as ``payload``, with the file and the split it is from."""
+    return bounded_reader(spark, max_bytes).text(folder, lineSep="\n").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_modification_time AS landed_at",
+        "value AS payload",
+    )
+
+
+def number_lines(batch: DataFrame) -> DataFrame:
+    """Append ``line_no``, counted from 1 in each file, to an unchanged batch of :func:`file_lines`.
+
+    A task reads its splits in order, also when it is run again, so a counter numbers their lines. A
+    first pass counts each split's lines. Large files are thus still split, and no line is shuffled.
+    """
+    counted = batch.withColumn("_counter", F.monotonically_increasing_id())
+    splits = counted.groupBy("file_name", "split").agg(F.count("*").alias("n"), F.max("_counter").alias("last"))
+    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = splits.select("file_name", "split", (last_line_no - F.col("last")).alias("_shift"))
+    shifted = join_lookup(counted, shifts, ["file_name", "split"])
+    return shifted.select(*batch.columns, (F.col("_counter") + F.col("_shift")).alias("line_no"))
+
+
 def stream_json(messages: DataFrame, schema: str, column: str = "payload") -> DataFrame:
     """Replace a stream's JSON ``column`` by the fields of ``schema``; other messages are left out."""
     decoded = parse_json(messages, column, "_message", schema).where("_message IS NOT NULL")

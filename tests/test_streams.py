@@ -1,20 +1,26 @@
 """Streams give the same tables whatever the arrival order, batch borders and stops."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from examlake.crosscheck import expand, sql_for, statement
+from examlake.functions.clock import DAY_MS, HOUR_MS
 from examlake.plans.feed import capture, counts, live_tables
 from examlake.plans.passengers import ages
 from examlake.plans.school import arrivals
 from examlake.plans.school.zones import row_counts
 from examlake.sources.tables import load_table
+from examlake.streaming.day_log import DayLog
+from examlake.streaming.matching import ReplyTable
 from examlake.streaming.periods import periods_of
+from examlake.streaming.sessions import SessionTable
 from examlake.streaming.sources import message_lines
+from examlake.streaming.windows import WindowCounts
 from tests.odd_tables import post
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
 
 
 def forget_last_commit(root: Path) -> None:
@@ -151,3 +157,62 @@ def test_a_lateness_limit_ignores_only_later_posts(spark, tmp_path):
     land_and_run(spark, tmp_path, start, post(2, minute=480), post(3, minute=60))
     hours = counts.read_term_counts(spark, str(tmp_path)).select(F.hour("hour_start"))
     assert_rows(hours, [(8,), (10,)])
+
+
+@pytest.mark.parametrize(
+    "kind, size, columns",
+    [
+        (SessionTable, HOUR_MS // 2, ["1L AS key", "id AS event_id", "at AS at_ms"]),
+        (ReplyTable, HOUR_MS, ["id AS event_id", "id - 1 AS answers_id", "at AS at_ms"]),
+        (WindowCounts, 6, ["id AS event_id", "'tag' AS label", "at AS hour_ms"]),
+    ],
+)
+def test_a_late_event_opens_only_nearby_days_and_rewrites_nothing(spark, tmp_path, monkeypatch, kind, size, columns):
+    def add(first_hour: int, n_hours: int) -> None:
+        hours = spark.range(first_hour, first_hour + n_hours).withColumn("at", F.col("id") * HOUR_MS)
+        kind(spark, str(tmp_path), size).add(hours.selectExpr(*columns))
+
+    def recording(*given):
+        rows = read_near(*given)
+        opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    add(0, 96)
+    add(96, 96)
+    opened, read_near, before = set(), DayLog.read_near, set(tmp_path.rglob("part-*"))
+    monkeypatch.setattr(DayLog, "read_near", recording)
+    add(60, 1)
+    assert {"day=2"} <= opened <= {"day=1", "day=2", "day=3"}
+    assert {file.parent.name for file in set(tmp_path.rglob("part-*")) ^ before} == {"day=2"}
+
+
+def test_a_use_is_stored_once_for_all_its_windows(spark, tmp_path):
+    counts = WindowCounts(spark, str(tmp_path), hours=6)
+    counts.add(spark.createDataFrame([(1, "a", 0), (1, "a", HOUR_MS)] * 2, "event_id long, label string, hour_ms long"))
+    assert spark.read.parquet(f"{tmp_path}/uses").count() == 2
+    assert_rows(counts.read(), [(hour * HOUR_MS, "a", 1) for hour in range(-5, 2)])
+
+
+def test_lines_are_keyed_across_splits_batches_and_stops(spark, tmp_path):
+    # Made-up messages: a post on every fourth line, among blank, broken and untracked ones.
+    lines = [(post(n // 4), "", "{bad\r", post(n, "other"))[n % 4] for n in range(400)]
+    (tmp_path / "inbox").mkdir()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}):
+        for name in ("b.txt", "a +1%.txt"):
+            (tmp_path / "inbox" / name).write_text("\n".join(lines))
+            capture.start_file_capture(spark, f"{tmp_path}/inbox", str(tmp_path)).awaitTermination()
+            forget_last_commit(tmp_path)
+    firsts = capture.read_first_deliveries(spark, str(tmp_path)).drop("post_text")
+    assert_rows(firsts, [(n, "a +1%.txt", 4 * n + 1, 2) for n in range(100)])
+    broken = capture.quarantined_lines(str(tmp_path)).read(spark).select("line_no")
+    assert_rows(broken, [(4 * n + 3,) for n in range(100)] * 2)
+
+
+def test_the_first_file_to_land_gives_a_live_post_its_text(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for age, text in enumerate(["newest", "newer", "first"]):
+        (tmp_path / f"inbox/{age}.json").write_text(post(1, text))
+        os.utime(tmp_path / f"inbox/{age}.json", (10**9 - age, 10**9 - age))
+    live_tables.start_live_posts(message_lines(spark, f"{tmp_path}/inbox"), str(tmp_path)).awaitTermination()
+    (only,) = live_tables.read_live_posts(spark, str(tmp_path)).collect()
+    assert (only.post_text, only.message_seq >> 31) == ("first", 10**9 - 2)

@@ -1,5 +1,7 @@
 """Reading delivered files and stored zones."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,14 @@ from examlake.sources.lake import read_partitions, write_zone
 from examlake.sources.tables import load_table
 from examlake.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def listed_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the comma-separated passenger lists, with every spelling of "missing" null."""
-    return lists.land_lists(spark, data_dir).read(lists.FIELDS)
+    files = lists.land_lists(spark, data_dir)
+    log.info("Lines skipped, by fault: %s", files.count_skipped())
+    return files.read(lists.FIELDS)
 
 
 def inferred_list_schema(spark: SparkSession, data_dir: str) -> DataFrame:

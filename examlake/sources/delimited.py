@@ -2,11 +2,13 @@
 
 Spark's CSV reader binds fields by position, so a delivery with reordered or missing columns would
 fill the wrong columns without any error. Here each file's header is resolved once to the places of
-the wanted columns, and lines are split and typed by built-in expressions. A record is one line.
+the wanted columns, and lines are split and typed by built-in expressions. A record is one line;
+:mod:`examlake.sources.standard_csv` reads files whose quoted fields hold line breaks.
 """
 
 import re
 from abc import ABC, abstractmethod
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,8 +31,6 @@ from examlake.workspace import Measured, measure
 
 MAX_COLUMNS = 10_000
 _BLOCKS_PER_BATCH = 100
-_BYTE_ORDER_MARK = chr(0xFEFF)
-_NON_CHARACTER = chr(0xFFFF)
 
 
 class Field(NamedTuple):
@@ -117,7 +117,7 @@ class DelimitedFiles(ABC):
 
     def _with_layout(self, files: DataFrame, headings: Sequence[str] = ()) -> DataFrame:
         """Resolve ``header`` to its ``names`` and the ``places`` of ``headings``, -1 if absent."""
-        split = self.dialect.split_sql(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM header)")
+        split = self.dialect.split_sql("header")
         written = f"transform({split}, name -> {self.dialect.unquote_sql('name')})"
         files = computed_once(files, "_written", F.expr(f"if(header = '', array(), {written})"))
         first_only = "(name, i) -> if(array_position(_written, name) = i + 1, name, NULL)"
@@ -158,6 +158,10 @@ class DelimitedFiles(ABC):
         typed = records.select(*keep, *map(self.dialect.typed, numbered))
         return typed.toDF(*keep, *(field.name for field in fields))
 
+    def count_skipped(self) -> dict[str, int]:
+        """How many non-empty lines :meth:`read` leaves out, by their fault."""
+        return dict(self.lines().where("fault IS NOT NULL").groupBy("fault").count().collect())
+
     def describe_columns(self) -> DataFrame:
         """For each header name, the narrowest type that fits all its values, with counts."""
         cells = (
@@ -211,7 +215,9 @@ class FileTable(DelimitedFiles):
 
     def _with_header(self) -> DataFrame:
         first = rf"substring_index(CAST({identifier(self.content)} AS STRING), '\n', 1)"
-        header = _without_cr_sql(self.dialect.decode_sql(f"CAST({first} AS BINARY)"))
+        data = f"CAST({first} AS BINARY)"
+        unmarked = f"substring({data}, if(startswith({data}, X'{BOM_UTF8.hex()}'), {len(BOM_UTF8) + 1}, 1))"
+        header = _without_cr_sql(self.dialect.decode_sql(unmarked))
         return self.files.withColumn("header", F.expr(header))
 
     def headers(self) -> DataFrame:
@@ -298,18 +304,18 @@ class FileSet(DelimitedFiles):
         return self._with_layout(self._first_lines.frame)
 
     def _plain_lines(self) -> DataFrame:
-        encoding = self.dialect.encoding
         if self.dialect.skip_repeated_headers:
             # The first line needs no care of its own: it is skipped as a copy of the header.
-            lines = self._scan("text", lineSep="\n").selectExpr(
-                "_metadata", f"{self.dialect.decode_sql('CAST(value AS BINARY)')} AS line"
-            )
+            lines, data = self._scan("text", lineSep="\n"), "CAST(value AS BINARY)"
         else:
-            # Only the CSV reader can drop just the first line of each file. With no quote, and a
-            # separator that no text holds, it returns the other lines whole.
-            options = {"header": True, "lineSep": "\n", "sep": _NON_CHARACTER, "quote": ""}
-            lines = self._scan("csv", schema="line string", encoding=encoding, **options)
-        return lines.selectExpr("_metadata.file_path", f"{_without_cr_sql('line')} AS line")
+            # Only the CSV reader can drop just the first line of each file. Read byte for byte as
+            # Latin-1, with a quote and a separator outside that alphabet, the others come whole.
+            options = {"header": True, "lineSep": "\n", "sep": "\uffff", "quote": "\ufffe"}
+            lines = self._scan("csv", schema="value string", encoding="ISO-8859-1", **options)
+            data = "encode(value, 'ISO-8859-1')"
+        text = F.expr(self.dialect.decode_sql(data))
+        decoded = computed_once(lines.select("_metadata.file_path", "value"), "text", text)
+        return decoded.selectExpr("file_path", f"{_without_cr_sql('text')} AS line")
 
     def _body(self, headings: Sequence[str]) -> DataFrame:
         lines = self._plain_lines()

@@ -1,5 +1,6 @@
 """Delimited files, downloads, exports and zones."""
 
+import csv
 import gzip
 import hashlib
 import io
@@ -12,13 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from examlake import workspace
-from examlake.sources import exports, folders, lake
+from examlake.plans.feed.handover import with_exponent
+from examlake.sources import exports, folders, lake, merge_table
 from examlake.sources.catalog import read_type_catalog
 from examlake.sources.delimited import Dialect, Field, FileSet, FileTable
 from examlake.sources.landing import download, fetch
 from examlake.sources.merge_table import MergeTable
+from examlake.sources.standard_csv import scan_csv
 from examlake.sources.task_files import safe_name
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, plan_of, settings
 
 FIELDS = [Field("n", "int", "N"), Field("text", "string", "Text")]
 
@@ -68,6 +71,54 @@ def test_damaged_utf8_does_not_stop_a_read(spark, tmp_path):
     assert_rows(files.read(FIELDS), [(1, "a\N{REPLACEMENT CHARACTER}b")])
 
 
+def test_every_character_survives_and_skipped_lines_are_counted(spark, tmp_path):
+    texts = ["a\uffffb", "\uffff", "\x00é😀", " \x85 "]
+    lines = [f"{text},{n}" for n, text in enumerate(texts)]
+    (tmp_path / "a.csv").write_text("\n".join(["Text,N", *lines, "short", "", "too,many,fields"]))
+    files = FileSet(spark, str(tmp_path), Dialect())
+    assert_rows(files.read(FIELDS), enumerate(texts))
+    assert files.count_skipped() == {"field_count": 2}
+
+
+def test_both_readers_drop_a_byte_order_mark_and_decode_once(spark, tmp_path):
+    data, dialect = b"\xef\xbb\xbfN;Text\n1;S\xe3o\n", Dialect(";", "ISO-8859-1", skip_repeated_headers=True)
+    (tmp_path / "a.csv").write_bytes(data)
+    from_folder = FileSet(spark, str(tmp_path), dialect).read(FIELDS)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert plan_of(from_folder).count("ISO-8859-1") == 1
+    assert_rows(from_folder, [(1, "São")])
+    assert_rows(FileTable(spark.createDataFrame([(data,)], "data binary"), "data", dialect).read(FIELDS), [(1, "São")])
+
+
+def test_exported_csv_reads_back_with_inferred_types(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "a\rb", "\r", "\n\n", ' "x", \\"', "\\", "NA", " "]
+    texts += ["\uffff\x00😀", "\x00", "#", '"', '""', None]
+    rows = [(text, 2**63 - 1 - n, 0.0004 * n, None) for n, text in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "text string, id bigint, `a.share` double, unused string")
+    for name, ordered in {"first": frame, "last": frame.select("id", "text")}.items():
+        exports.write_csv(ordered, f"{tmp_path}/{name}")
+        loaded = scan_csv(spark, f"{tmp_path}/{name}")
+        assert (loaded.rows().dtypes, loaded.n_records, loaded.n_skipped) == (ordered.dtypes, len(rows), 0)
+        assert_rows(loaded.rows(), ordered.collect(), tolerance=0)
+    parts = (io.StringIO(path.read_bytes().decode(), newline="") for path in tmp_path.glob("last/part-*"))
+    assert {record["text"] or None for part in parts for record in csv.DictReader(part)} == set(texts)
+
+
+def test_foreign_csv_is_typed_by_all_its_sound_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'a,b,c\r\n1,1,"x\ny"\r\nshort,1\r\n2,1e3,7\r\n')
+    (tmp_path / "b.csv").write_bytes(b"a,b,c\nfar,too,many,fields\n,99999999999999999999,\n")
+    loaded = scan_csv(spark, str(tmp_path))
+    assert (loaded.n_records, loaded.n_skipped, loaded.rows().count()) == (3, 2, 3)
+    assert_rows(loaded.rows(), [(1, 1.0, "x\ny"), (2, 1000.0, "7"), (None, 1e20, None)])
+    assert_rows(loaded.rows().select("b"), [(1.0,), (1000.0,), (1e20,)])
+
+
+def test_shares_are_written_with_an_exponent(spark):
+    shares = spark.createDataFrame([(0.0004,), (1.0,), (1 / 3,), (1e-10,), (None,)], "x double")
+    expected = ["4.0E-4", "1.0E0", "3.333333333333333E-1", "1.0E-10", None]
+    assert_rows(shares.select(with_exponent(F.col("x"))), zip(expected))
+
+
 def test_type_catalog_is_latin_1_and_must_not_contradict_itself(spark, tmp_path):
     path = tmp_path / "types.csv"
     path.write_bytes("Coluna,Tipo\r\nNÚMERO,Long\r\n".encode("latin-1"))
@@ -166,6 +217,15 @@ def test_merge_table_folds_its_folders(spark, tmp_path):
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_merge_never_rewrites_old_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_FOLDED", 2)
+    table = highest_per_key(spark, tmp_path)
+    for value in range(4):
+        table.merge(spark.sql(f"SELECT {value % 3} AS k, {value} AS v"))
+    assert_rows(table.read(), [(0, 3), (1, 1), (2, 2)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/*-00000004"), [(0, 3), (2, 2)])
+
+
 def test_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
     table = highest_per_key(spark, tmp_path)
     table.merge(spark.sql("SELECT 1 AS k, 1 AS v"))

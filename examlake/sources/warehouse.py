@@ -6,8 +6,10 @@ is counted there, and reaches the real table in one transaction.
 """
 
 import logging
+import math
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -30,6 +32,8 @@ _SLICE = "load_slice"
 _ATTEMPTS_PER_SLICE = 10
 _NON_FINITE = "_non_finite"
 _STORES_NAN = ("postgresql", "h2")
+# The SQL states by which databases say that a table, or its schema, does not exist.
+_NO_SUCH_TABLE = ("3F000", "42P01", "42S02", "42S03", "42S04", "42X05", "42Y07", "S0002")
 _RENAME = {"derby": "RENAME TABLE {} TO {}", "sqlserver": "EXEC sp_rename '{}', '{}'"}
 
 
@@ -77,14 +81,21 @@ def configured_database(spark: SparkSession) -> Database | None:
 
 
 def empty_database(spark: SparkSession, folder: str) -> Database:
-    """A place for one run's tables: fresh names in the configured database.
+    """Like :func:`job_database`, for a job that must start from empty: its tables get fresh names."""
+    configured = configured_database(spark)
+    if configured:
+        return replace(configured, prefix=f"{configured.prefix}run_{uuid.uuid4().hex[:8]}_")
+    return job_database(spark, folder)
+
+
+def job_database(spark: SparkSession, folder: str) -> Database:
+    """The configured database.
 
     A local session without one gets an embedded Derby database in ``folder``, which only this
     process can see.
     """
-    configured = configured_database(spark)
-    if configured:
-        return replace(configured, prefix=f"{configured.prefix}run_{uuid.uuid4().hex[:8]}_")
+    if configured := configured_database(spark):
+        return configured
     if not is_single_process(spark):
         raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
     scheme, _, local = folders.qualified(spark, folder).partition(":")
@@ -95,50 +106,47 @@ def empty_database(spark: SparkSession, folder: str) -> Database:
     return Database(f"jdbc:derby:{local}/database;create=true", connections=4)
 
 
+def storable(frame: DataFrame, kind: str, non_finite: Sequence[str]) -> DataFrame:
+    """``frame`` as it is stored in a database of this ``kind``.
+
+    Most databases reject NaN and infinities. There, each column named in ``non_finite`` holds null
+    for them and gets a companion column that spells them out; :func:`read_table` puts them back.
+    """
+    stored = {}
+    for column in () if kind in _STORES_NAN else non_finite:
+        stored[column] = finite(F.col(column))
+        stored[column + _NON_FINITE] = F.when(stored[column].isNull(), F.col(column).cast("string"))
+    return frame.withColumns(stored)
+
+
 def replace_table(
-    frame: DataFrame, database: Database, table: str, non_finite: Sequence[str] = ()
+    frame: DataFrame, database: Database, table: str, non_finite: Sequence[str] = (), is_stored: bool = False
 ) -> None:
     """Replace ``table``. Readers see the old rows until all new ones are there.
 
-    Most databases reject NaN and infinities. There, each column named in ``non_finite`` holds null
-    for them and gets a companion column that spells them out; :func:`read_table` puts them back.
+    Rows that are read straight from files (``is_stored``) reach the connections without a shuffle.
     """
-    if database.kind not in _STORES_NAN:
-        stored = {}
-        for column in non_finite:
-            number = finite(F.col(column))
-            stored[column] = number
-            stored[column + _NON_FINITE] = F.when(number.isNull(), F.col(column).cast("string"))
-        frame = frame.withColumns(stored)
     target = database.name_of(table)
-    with _staged(frame, database, target) as (connection, staging):
-        drop = [f"DROP TABLE {target}"] if connection.has_table(target) else []
-        connection.transaction(*drop, connection.rename_sql(staging, target))
+    with _staged(storable(frame, database.kind, non_finite), database, target, is_stored) as (connection, staging):
+        connection.replace(staging, target)
 
 
-def append_once(frame: DataFrame, database: Database, table: str, load_id: str) -> None:
+def append_once(
+    frame: DataFrame, database: Database, table: str, load_id: str, non_finite: Sequence[str] = ()
+) -> None:
     """Append to ``table`` in batches, unless a load with this ``load_id`` has already done so.
 
     The id is recorded in ``<table>_loads`` by the same transaction that adds the rows.
     """
     if not re.fullmatch(r"[\w.-]{1,200}", load_id, re.ASCII):
         raise ValueError(f"A load id holds letters, digits, '.', '_' and '-': {load_id!r}")
-    target = database.name_of(table)
-    ledger = f"{target}_loads"
-    with _staged(frame, database, target) as (connection, staging):
-        if not connection.has_table(ledger):
-            connection.transaction(
-                f"CREATE TABLE {ledger} (load_id VARCHAR(200) NOT NULL PRIMARY KEY)"
-            )
-        if connection.value(f"SELECT COUNT(*) FROM {ledger} WHERE load_id = '{load_id}'"):
+    target, rows = database.name_of(table), storable(frame, database.kind, non_finite)
+    with _connect(frame.sparkSession, database) as connection:
+        if connection.has_load(target, load_id):
             log.info("Load %s is already in %s", load_id, target)
             return
-        if connection.has_table(target):
-            columns = ", ".join(map(connection.quote, frame.columns))
-            publish = f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {staging}"
-        else:
-            publish = connection.rename_sql(staging, target)
-        connection.transaction(f"INSERT INTO {ledger} VALUES ('{load_id}')", publish)
+    with _staged(rows, database, target) as (connection, staging):
+        connection.append(staging, target, rows.columns, load_id)
 
 
 def upsert(
@@ -173,43 +181,89 @@ def upsert(
         connection.transaction(*statements)
 
 
-def read_table(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
-    """Read ``table`` over several connections, each taking a range of the number ``split_by``."""
-    target = database.name_of(table)
+def read_table(
+    spark: SparkSession, database: Database, table: str, split_by: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Read ``table`` over several connections, each taking an equally filled range of the number ``split_by``.
+
+    The cuts are quantiles of ``like``, such as the rows that were loaded. Without it they are taken
+    from the table itself, of which that one column is read first.
+    """
+    target, n_ranges = database.name_of(table), database.connections
     properties = {"fetchsize": str(database.batch_size), **database.properties}
-    frame = spark.read.jdbc(database.url, target, properties=properties)
+    shares = [part / n_ranges for part in range(1, n_ranges)]
     with _connect(spark, database) as connection:
         column = connection.quote(split_by)
-        low, high = connection.row(f"SELECT MIN({column}), MAX({column}) FROM {target}")
-    if low != high and database.connections > 1:
-        step = (high - low) / database.connections
-        cuts = sorted({type(low)(low + step * i) for i in range(1, database.connections)})
+        ends = connection.row(f"SELECT MIN({column}), MAX({column}) FROM {target}") if like is None else ()
+
+    def in_ranges(cuts: Sequence[float]) -> DataFrame:
+        bounds = sorted({int(cut) if cut.is_integer() else cut for cut in cuts if math.isfinite(cut)})
         ranges = [
-            f"{column} IS NULL OR {column} < {cuts[0]}",
-            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
-            f"{column} >= {cuts[-1]}",
+            *(f"{column} IS NULL OR {column} < {first}" for first in bounds[:1]),
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(bounds)),
+            *(f"{column} >= {last}" for last in bounds[-1:]),
         ]
-        frame = spark.read.jdbc(database.url, target, predicates=ranges, properties=properties)
+        return spark.read.jdbc(database.url, target, predicates=ranges or None, properties=properties)
+
+    if like is None:
+        low, high = (float(end or 0) for end in ends)
+        like = in_ranges([low + share * (high - low) for share in shares])
+    frame = in_ranges(like.approxQuantile(split_by, shares, 0.01 / n_ranges) if shares else [])
     spelled = {n.removesuffix(_NON_FINITE): n for n in frame.columns if n.endswith(_NON_FINITE)}
     restored = {name: F.coalesce(name, F.col(text).cast("double")) for name, text in spelled.items()}
     return frame.withColumns(restored).drop(*spelled.values())
 
 
-class _Connection:
-    """Runs the few statements that Spark's JDBC writer has no call for. No table rows pass here."""
+class Publisher(ABC):
+    """The few statements that Spark's JDBC writer has no call for. No table rows pass here."""
 
-    def __init__(self, jdbc, kind: str):
-        self._jdbc = jdbc
+    def __init__(self, kind: str, quote: str):
         self._kind = kind
-        self._quote = jdbc.getMetaData().getIdentifierQuoteString()
+        self._quote = quote
+
+    @abstractmethod
+    def has_table(self, table: str) -> bool: ...
+
+    @abstractmethod
+    def value(self, query: str): ...
+
+    @abstractmethod
+    def transaction(self, *statements: str) -> None: ...
 
     def quote(self, column: str) -> str:
         return self._quote + column.replace(self._quote, self._quote * 2) + self._quote
 
-    def rename_sql(self, old: str, new: str) -> str:
+    def count(self, table: str, condition: str = "1 = 1") -> int:
+        # Derby and SQL Server count in 32 bits.
+        return int(self.value(f"SELECT SUM(CAST(1 AS DECIMAL(19))) FROM {table} WHERE {condition}") or 0)
+
+    def replace(self, staging: str, target: str) -> None:
+        drop = [f"DROP TABLE {target}"] if self.has_table(target) else []
+        self.transaction(*drop, self._rename_sql(staging, target))
+
+    def has_load(self, target: str, load_id: str) -> bool:
+        """Whether the ledger of ``target``, which is created if need be, lists the load."""
+        if not self.has_table(f"{target}_loads"):
+            self.transaction(f"CREATE TABLE {target}_loads (load_id VARCHAR(200) NOT NULL PRIMARY KEY)")
+        return bool(self.count(f"{target}_loads", f"load_id = '{load_id}'"))
+
+    def append(self, staging: str, target: str, columns: Sequence[str], load_id: str) -> None:
+        """Of two runs that race with one ``load_id``, the ledger's key lets only one through."""
+        names = ", ".join(map(self.quote, columns))
+        copy = f"INSERT INTO {target} ({names}) SELECT {names} FROM {staging}"
+        publish = copy if self.has_table(target) else self._rename_sql(staging, target)
+        self.transaction(f"INSERT INTO {target}_loads VALUES ('{load_id}')", publish)
+
+    def _rename_sql(self, old: str, new: str) -> str:
         template = _RENAME.get(self._kind, "ALTER TABLE {} RENAME TO {}")
         return template.format(old, new.rpartition(".")[2])
 
+
+class _Connection(Publisher):
+    def __init__(self, jdbc, kind: str):
+        super().__init__(kind, jdbc.getMetaData().getIdentifierQuoteString())
+        self._jdbc = jdbc
+
     @contextmanager
     def _statement(self):
         statement = self._jdbc.createStatement()
@@ -227,10 +281,6 @@ class _Connection:
     def value(self, query: str):
         return self.row(query)[0]
 
-    def count(self, table: str, condition: str = "1 = 1") -> int:
-        # Derby and SQL Server count in 32 bits.
-        return int(self.value(f"SELECT SUM(CAST(1 AS DECIMAL(19))) FROM {table} WHERE {condition}") or 0)
-
     def column_types(self, table: str) -> list[str]:
         with self._statement() as statement:
             columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
@@ -240,7 +290,9 @@ class _Connection:
     def has_table(self, table: str) -> bool:
         try:
             self.row(f"SELECT 1 FROM {table} WHERE 1 = 0")
-        except Py4JJavaError:
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in _NO_SUCH_TABLE:
+                raise
             return False
         return True
 
@@ -275,13 +327,19 @@ def _insert(frame: DataFrame, database: Database, table: str) -> None:
     writer.jdbc(database.url, table, mode="append", properties=dict(database.properties))
 
 
+def staging_name(target: str) -> str:
+    return f"{target}_staging_{uuid.uuid4().hex[:8]}"
+
+
 @contextmanager
-def _staged(frame: DataFrame, database: Database, target: str) -> Iterator[tuple[_Connection, str]]:
+def _staged(
+    frame: DataFrame, database: Database, target: str, is_stored: bool = False
+) -> Iterator[tuple[_Connection, str]]:
     """Yield a connection and a new table that holds each row of ``frame`` exactly once."""
     spark, expected = frame.sparkSession, frame.count()
-    staging = f"{target}_staging_{uuid.uuid4().hex[:8]}"
-    # A shuffle, where the writer's own limit would squeeze all upstream work into these few tasks.
-    spread = frame.repartition(database.connections)
+    staging = staging_name(target)
+    # Without a shuffle, all upstream work would be squeezed into these few tasks.
+    spread = (frame.coalesce if is_stored else frame.repartition)(database.connections)
     try:
         _insert(spread, database, staging)
         with _connect(spark, database) as connection:

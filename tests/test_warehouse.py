@@ -1,9 +1,16 @@
+from contextlib import contextmanager
+from unittest.mock import MagicMock
+
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from examlake.crosscheck import statement
+from examlake.plans.school import publish
 from examlake.sources import warehouse
+from examlake.sources.rehearsal import column_fit, load_statements
 from examlake.sources.warehouse import append_once, read_table, replace_table, upsert
-from tests.support import assert_rows, settings
+from tests.support import assert_matches_sql, assert_rows, settings
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +88,81 @@ def test_settings_come_from_the_session_and_stay_out_of_logs(spark):
     assert (database.kind, database.connections) == ("postgresql", 3)
     assert database.properties == {"password": "made-up"}
     assert "made-up" not in repr(database) and "db.example" not in repr(database)
+
+
+def test_two_configured_runs_leave_one_table(spark, odd_dir, database):
+    with settings(spark, {f"{warehouse.SETTINGS_PREFIX}url": database.url}):
+        counts = {publish.school_exam_curate_zone(spark, odd_dir).count() for _ in range(2)}
+    tables = spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLENAME LIKE '%EXAM%'")
+    assert len(counts) == 1 and [row.TABLENAME for row in tables.collect()] == ["TB_EXAM"]
+
+
+def test_ranges_are_even_although_the_ids_are_bunched(spark, database):
+    rows = spark.range(2000).selectExpr("if(id < 20, id, 190000000000 + id) AS id")
+    replace_table(rows, database, "bunched")
+    for like in (rows, None):
+        sizes = read_table(spark, database, "bunched", "id", like).groupBy(F.spark_partition_id()).count()
+        assert [row["count"] for row in sizes.collect()] == pytest.approx([500] * 4, abs=20)
+
+
+def test_a_finished_load_is_not_uploaded_again(spark, database, monkeypatch):
+    append_once(spark.range(1), database, "finished", "once")
+    monkeypatch.setattr(warehouse, "_insert", None)
+    append_once(spark.range(1), database, "finished", "once")
+
+
+def test_only_a_missing_table_counts_as_missing(spark, database):
+    with warehouse._connect(spark, database) as connection:
+        assert not connection.has_table("absent") and not connection.has_table("nowhere.absent")
+    with pytest.raises(Py4JJavaError):
+        connection.has_table("absent")
+
+
+@pytest.mark.parametrize(
+    "kind, types, rename",
+    [
+        ("postgresql", '"x" FLOAT8, "t" TEXT', "ALTER TABLE dw.scores_new RENAME TO scores"),
+        (
+            "sqlserver",
+            '"x" DOUBLE PRECISION, "t" NVARCHAR(MAX), "x_non_finite" NVARCHAR(MAX)',
+            "EXEC sp_rename 'dw.scores_new', 'scores'",
+        ),
+    ],
+)
+def test_a_rehearsal_lists_what_real_loads_send(spark, monkeypatch, kind, types, rename):
+    # A stand-in connection on which every table exists and is empty.
+    jdbc = MagicMock()
+    jdbc.getMetaData().getIdentifierQuoteString.return_value = '"'
+    result = jdbc.createStatement().executeQuery()
+    result.getMetaData().getColumnCount.return_value, result.getObject.return_value = 1, 0
+    monkeypatch.setattr(warehouse, "_connect", contextmanager(lambda *_: (yield warehouse._Connection(jdbc, kind))))
+    monkeypatch.setattr(warehouse, "_insert", lambda *_: None)
+    for module in ("warehouse", "rehearsal"):
+        monkeypatch.setattr(f"examlake.sources.{module}.staging_name", lambda table: f"{table}_new")
+    rows, database = spark.createDataFrame([], "x double, t string"), warehouse.Database(f"jdbc:{kind}:", prefix="dw.")
+    replace_table(rows, database, "scores", ["x"])
+    append_once(rows, database, "scores", "rehearsal", ["x"])
+    upsert(rows, database, "scores", "x", ["t"])
+    *sent, merge, _ = (call.args[0] for call in jdbc.createStatement().executeUpdate.call_args_list)
+    assert sent[:2] == ["DROP TABLE dw.scores", rename]
+    assert merge.startswith("MERGE INTO dw.scores t") and merge.endswith(";") == (kind == "sqlserver")
+
+    listed = [row.statement for row in load_statements(rows, "dw.scores", ["x"]).collect() if row.target == kind]
+    assert listed[0] == f"CREATE TABLE dw.scores_new ({types})" and set(sent) < set(listed)
+
+
+def test_each_database_has_its_own_limits(spark):
+    rows = spark.createDataFrame([(float("nan"), "😀 "), (1.0, "\0"), (None, None)], "x double, t string")
+    expected = [
+        ("postgresql", "x", 2, None, 0),
+        ("postgresql", "t", 2, 2, 1),
+        ("sqlserver", "x", 2, None, 1),
+        ("sqlserver", "t", 2, 3, 0),
+    ]
+    assert_rows(column_fit(rows).drop("sql_type"), expected)
+    assert_rows(column_fit(rows.limit(0)).drop("sql_type"), [(*row[:2], 0, None, 0) for row in expected])
+
+
+def test_dry_run_of_the_curated_load(spark, data_dir):
+    report = publish.warehouse_load_dry_run(spark, data_dir)
+    assert_matches_sql(report.drop("sql_type"), data_dir, statement("unstorable_values"))

@@ -5,21 +5,21 @@ import importlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examlake.plans.feed.capture import start_capture
+from examlake.plans.feed.capture import start_file_capture
 from examlake.plans.feed.messages import TRACKED_TERMS
 from examlake.plans.passengers import lists
 from examlake.plans.school.publish import publish_school_exam
 from examlake.plans.university import publish as university
+from examlake.plans.university.addresses import publish_addresses
 from examlake.plans.university.cohort import narrow_features, wide_features
 from examlake.session import build_session
 from examlake.sources.delimited import FileSet
 from examlake.sources.lake import write_zone
 from examlake.sources.landing import download
 from examlake.sources.warehouse import SETTINGS_PREFIX, Database, configured_database
-from examlake.streaming.sources import message_lines
 
 
 def _database(spark: SparkSession) -> Database:
@@ -43,9 +43,17 @@ def _cohort(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
+def _addresses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.text(args.addresses).select(F.trim("value").alias("source_url")).where("source_url <> ''")
+
+
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
-    addresses = spark.read.text(args.addresses).select(F.trim("value").alias("source_url"))
-    write_zone(download(addresses.where("source_url <> ''"), args.landing), args.report)
+    write_zone(download(_addresses(spark, args), args.landing), args.report)
+
+
+def _cohort_from_addresses(spark: SparkSession, args: argparse.Namespace) -> None:
+    outcomes = publish_addresses(_addresses(spark, args), args.output, _database(spark), args.run_id, args.table)
+    write_zone(outcomes, f"{args.output}/outcomes")
 
 
 def _passengers(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -59,8 +67,8 @@ def _passengers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _capture(spark: SparkSession, args: argparse.Namespace) -> None:
-    feed = message_lines(spark, args.source, args.max_bytes)
-    start_capture(feed, args.output, args.term or TRACKED_TERMS, args.every).awaitTermination()
+    terms = args.term or TRACKED_TERMS
+    start_file_capture(spark, args.source, args.output, terms, args.every, args.max_bytes).awaitTermination()
 
 
 def _table_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,6 +115,16 @@ def _parser() -> argparse.ArgumentParser:
     cohort.add_argument("--table", default=university.TABLE, help="the table to append to")
     cohort.add_argument("--run-id", help=resume)
 
+    fetched = command(
+        "cohort-from-addresses",
+        _cohort_from_addresses,
+        "download the archives and publish their features, each row with its address",
+        addresses="text files with one address per line",
+        output="folder of the CSV, of each address's outcome and of the runs' working files",
+    )
+    fetched.add_argument("--table", default=university.TABLE, help="the table to append to")
+    fetched.add_argument("--run-id", help=resume)
+
     command(
         "download",
         _download,

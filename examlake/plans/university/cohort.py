@@ -1,5 +1,7 @@
 """The cohort that is studied, and its features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +72,10 @@ def with_features(cohort: DataFrame) -> DataFrame:
     return extend(with_age_features(cohort), background_labels())
 
 
-def wide_features(cohort: DataFrame) -> DataFrame:
-    """The eleven inputs and four features. An undeclared colour is null here."""
+def wide_features(cohort: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The eleven inputs and four features, after ``keep``. An undeclared colour is null here."""
     features = with_features(cohort).withColumn("cor", F.nullif("cor", F.lit("")))
-    return project(features, WIDE_COLUMNS)
+    return project(features, [*keep, *WIDE_COLUMNS])
 
 
 def narrow_features(cohort: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The commands on small files. All their content is made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from examlake.cli import main
+from examlake.sources import folders
 from examlake.sources.warehouse import SETTINGS_PREFIX, empty_database
 from tests.odd_tables import post, zipped
 from tests.support import assert_rows, settings
@@ -35,6 +37,34 @@ def test_download_then_cohort(spark, tmp_path, warehouse_url):
     assert_rows(table, [("Branca", -9.0, 81.0), ("", 9.0, 81.0)])
 
 
+def test_cohort_from_addresses_resumes_after_any_stage(spark, tmp_path, warehouse_url, monkeypatch):
+    def exam(age: int) -> bytes:
+        return zipped({"2019/3.DADOS/exam.txt": f"NU_IDADE;NT_GER\n{age};51,9\n50;1\n".encode()})
+
+    served = {"a": exam(22), "b,copy": exam(22), "c": exam(28), "cut": exam(30)[:40], "manual": zipped({"x": b""})}
+    for name, data in served.items():
+        (tmp_path / name).write_bytes(data)
+    (tmp_path / "addresses.txt").write_text("\n".join(f"{tmp_path}/{name}" for name in [*served, "a", "gone"]))
+    command = ["cohort-from-addresses", f"{tmp_path}/addresses.txt", f"{tmp_path}/out", "--run-id", "night"]
+    touch, stopped_at = folders.touch, set()
+
+    def stop_once_before_each_marker(session, path):
+        if path not in stopped_at:
+            stopped_at.add(path)
+            raise InterruptedError
+        touch(session, path)
+
+    monkeypatch.setattr(folders, "touch", stop_once_before_each_marker)
+    for _ in range(5):
+        with pytest.raises(InterruptedError):
+            main(command, spark)
+    main(command, spark)
+    name = F.substring_index("source_url", "/", -1)
+    assert_rows(spark.read.jdbc(warehouse_url, "tratado").select(name, "idadecent"), zip(served, [-2.0, -2.0, 4.0]))
+    outcomes = zip([*served, "gone"], ["loaded", "loaded", "loaded", "unreadable", "without_data", "failed"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/outcomes").select(name, "outcome"), outcomes)
+
+
 def test_passengers(spark, tmp_path, caplog):
     (tmp_path / "list.csv").write_text("Sex,Age\nmale,20\nmale,40\nfemale,36\nfemale,NA\n")
     main(["passengers", f"{tmp_path}/*.csv", "--sex", "male", "--json", f"{tmp_path}/json"], spark)

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 from examlake.shipping import ship_with_tasks
@@ -66,13 +67,15 @@ class _Element:
     is_header: bool = False
     has_headline: bool = False
     n_chars: int = 0
+    first_block: int = 0
 
 
 def read_page(html: str) -> tuple[str, list[Line]]:
     """The title, and one line for each block of text, however broken the markup is.
 
-    If the page marks an article, or else a main part, only that is read. Left out are hidden elements,
-    declared menus, adverts, comments and the like, and, outside prose, lines that are mostly links.
+    If the page marks an article, or else a main part, only that is read. On other pages it is the
+    smallest element that holds a headline, further blocks and most of the text. Left out are hidden
+    elements, declared menus, adverts, comments and the like, and, outside prose, lines that are mostly links.
     """
     page, title, read_to = _Page(), "", 0
     for markup in _MARKUP.finditer(html):
@@ -95,10 +98,13 @@ class _Page:
         self._root = self._top = _Element()
         self._n_open = Counter()
         self._blocks: list[list[tuple[_Element, str]]] = [[]]
+        # The blocks of each element around a headline, inner elements first.
+        self._headed: list[range] = []
 
     def add_text(self, text: str) -> None:
         self._top.n_chars += len(text.strip())
-        self._blocks[-1].append((self._top, text))
+        if self._blocks[-1] or text.strip():
+            self._blocks[-1].append((self._top, text))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -109,6 +115,7 @@ class _Page:
                 self._pop()
         if tag not in _EMPTY and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
             self._top = _child(self._top, tag, attributes)
+            self._top.first_block = len(self._blocks) - 1
             self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -119,18 +126,27 @@ class _Page:
                 pass
 
     def lines(self) -> list[Line]:
+        self._end_block()
         while self._top is not self._root:
             self._pop()
-        by_region = [], [], []
-        for block in self._blocks:
+        body, main, article = by_region = {}, {}, {}
+        for number, block in enumerate(self._blocks):
             parts = [(element, text) for element, text in block if self._is_content(element)]
             text = " ".join("".join(_decode(text) for _, text in parts).split())
             if text:
                 first = parts[0][0]
                 n_linked = sum(len(text.strip()) for element, text in parts if element.in_link)
                 if first.is_prose or 2 * n_linked <= len(text):
-                    by_region[first.region].append(Line(text, first.is_prose))
-        return by_region[_ARTICLE] or by_region[_MAIN] or by_region[_BODY]
+                    by_region[first.region][number] = Line(text, first.is_prose)
+        return list((article or main or self._under_headline(body)).values())
+
+    def _under_headline(self, lines: dict[int, Line]) -> dict[int, Line]:
+        lengths = (len(lines[number].text) if number in lines else 0 for number in range(len(self._blocks)))
+        before = list(accumulate(lengths, initial=0))
+        for blocks in self._headed:
+            if len(blocks) > 2 and 2 * (before[blocks.stop] - before[blocks.start]) > before[-1]:
+                return {number: line for number, line in lines.items() if number in blocks}
+        return lines
 
     def _is_content(self, element: _Element) -> bool:
         """Whatever it is called, an element with the headline and most of the text is the page itself."""
@@ -146,6 +162,8 @@ class _Page:
         self._top.n_chars += closed.n_chars
         self._top.has_headline |= closed.has_headline
         self._n_open[closed.tag] -= 1
+        if closed.has_headline and closed.tag in _BLOCKS:
+            self._headed.append(range(closed.first_block, len(self._blocks) - 1))
         return closed.tag
 
 

@@ -85,6 +85,8 @@ def test_copies_lone_pages_and_odd_rows(spark):
         ('<form><div class="sidebar-left"><h1>a</h1><p>long enough</p><nav>n</nav></div>', ["a", "long enough"]),
         ('<div><a href="/">Home</a> | <a href="/x">Shop</a></div><p>see <a href="/">it</a> now', ["see it now"]),
         ('<ul><li class="ad">x<li>a</ul><p class="ad">x<p>b<svg/>c</i></div>', ["a", "bc"]),
+        ("<div>x</div><div><div><h1>a</h1></div> <p>long enough<p>b</div><div>y</div>", ["a", "long enough", "b"]),
+        ("<div> <h1>a long headline</h1> <p>b</p> </div><div><p>c</div>", ["a long headline", "b", "c"]),
         pytest.param("<div>" * 50_000 + "&#" + "9" * 5000 + ";<a href='", ["�"], id="deep"),
     ],
 )

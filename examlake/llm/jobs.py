@@ -50,19 +50,18 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_into_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs`` into sequences of 4096 tokens, and list each piece with a checksum of its packed ids."""
+    """Pack ``docs`` into sequences of 4096 tokens, and list each piece with its ``ids`` and their checksum."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = pack_documents(docs, path).select("sequence_id", "input_ids", F.inline("pieces"))
     ids = F.col("input_ids").substr((4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    checksum = F.crc32(ids).alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", "place"
+    return pieces.withColumns({"ids": ids, "ids_crc32": F.crc32(ids)}).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", "place", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies when each sequence mirrors the corpus's mix of sources."""
-    return pack_into_pieces(load_table(spark, data_dir, "documents"))
+    return pack_into_pieces(load_table(spark, data_dir, "documents")).drop("ids")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:

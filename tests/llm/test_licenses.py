@@ -5,6 +5,7 @@ import pytest
 
 from examlake.llm import jobs
 from examlake.llm import license_terms as terms
+from examlake.llm.__main__ import main
 from examlake.llm.licenses import scan_licenses
 from tests.llm.support import UNKEYED_ROWS, assert_matches_sql_on, documents, table_of
 from tests.support import assert_rows
@@ -77,3 +78,8 @@ def test_own_phrases_may_overlap_and_odd_rows_stay(spark):
     assert len(scanned) == len(UNKEYED_ROWS)
     assert [[notice.word for notice in row.notices] for row in scanned if row.labels] == [list(range(49_999))]
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_command_line(spark, odd_corpus, tmp_path):
+    main(["licenses", odd_corpus, str(tmp_path)], spark)
+    assert_rows(spark.read.parquet(str(tmp_path)), jobs.license_report(spark, odd_corpus).collect())

@@ -37,8 +37,8 @@ def test_marks_match_brute_force(spark, k, window):
 def test_every_passage_of_the_guaranteed_length_is_located(spark):
     length = winnowing.GRAM_WORDS + winnowing.WINDOW - 1
     rows = [
-        (n, f"{prose(1000 + n, n)} {prose(n, length)} {prose(2000 + n, 9)}", f"{prose(3000 + n, 30)} {prose(n, length)}")
-        for n in range(200)
+        (n, f"{prose(1000 + n, n)} {passage} {prose(2000 + n, 9)}", f"{prose(3000 + n, 30)} {passage}")
+        for n, passage in enumerate(prose(seed, length) for seed in range(200))
     ]
     pairs = spark.createDataFrame(rows, "start long, a string, b string")
     found = pairs.select("start", shared_positions(fingerprint(F.col("a")), fingerprint(F.upper("b"))))
@@ -47,9 +47,9 @@ def test_every_passage_of_the_guaranteed_length_is_located(spark):
 
 
 def test_likeness_follows_the_shared_text(spark):
-    whole = prose(1, 4000)
-    rows = [(whole, whole, 1.0), (whole, prose(1, 2000), 0.5), (whole, prose(2, 99), 0.0), (None, "", 1.0), ("a", "", 0.0)]
-    marked = spark.createDataFrame(rows).select(*(fingerprint(F.col(name)).alias(name) for name in ("_1", "_2")), "_3")
+    whole, half, other = prose(1, 4000), prose(1, 2000), prose(2, 99)
+    rows = [(whole, whole, 1.0), (whole, half, 0.5), (whole, other, 0.0), (None, "", 1.0), ("a", "", 0.0)]
+    marked = spark.createDataFrame(rows).withColumns({name: fingerprint(F.col(name)) for name in ("_1", "_2")})
     a, b = F.col("_1"), F.col("_2")
     for wanted, found, same_text in marked.select("_3", likeness(a, b), as_text(a) == as_text(b)).collect():
         assert found == pytest.approx(wanted, abs=0.03) and same_text == (wanted == 1)

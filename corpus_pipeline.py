@@ -37,7 +37,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, copies included, and return one row for each piece of a sequence."""
+    """Pack every row, copies included, and return each piece of each sequence with its token ids."""
     return jobs.pack_into_pieces(docs)
 
 

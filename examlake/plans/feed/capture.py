@@ -14,7 +14,7 @@ from examlake.functions.text import mentions_any
 from examlake.operators.strict_json import is_blank
 from examlake.plans.feed.messages import TRACKED_TERMS, decode, replay_feed
 from examlake.sources.lake import read_zone
-from examlake.streaming.sinks import Route, route_to_zones, stream_to_files
+from examlake.streaming.sinks import Route, route_to_folders, stream_to_files
 from examlake.streaming.sources import file_lines, number_lines
 
 MESSAGE_SCHEMA = "message_seq bigint, received_at timestamp_ntz, payload string"
@@ -22,16 +22,16 @@ MESSAGE_SCHEMA = "message_seq bigint, received_at timestamp_ntz, payload string"
 
 def captured(root: str) -> Route:
     schema = "message_seq bigint, post_id bigint, post_text string, payload string"
-    return Route(f"{root}/captured", schema, "reason IS NULL")
+    return Route(f"{root}/messages", "captured", schema, "reason IS NULL")
 
 
 def accepted(root: str) -> Route:
-    return Route(f"{root}/accepted", MESSAGE_SCHEMA, "reason IS NULL")
+    return Route(f"{root}/messages", "accepted", MESSAGE_SCHEMA, "reason IS NULL")
 
 
 def quarantine(root: str) -> Route:
     schema = "message_seq bigint, received_at timestamp_ntz, reason string, payload string"
-    return Route(f"{root}/quarantine", schema, "reason IS NOT NULL")
+    return Route(f"{root}/messages", "quarantine", schema, "reason IS NOT NULL")
 
 
 def _without_keep_alives(feed: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def start_capture(
     feed: DataFrame, root: str, terms: Sequence[str] = TRACKED_TERMS, every: str | None = None
 ) -> StreamingQuery:
     """Append posts that mention one of ``terms`` to a folder, and malformed messages to another."""
-    return route_to_zones(_kept(feed, terms), [captured(root), quarantine(root)], f"{root}/progress", every)
+    return route_to_folders(_kept(feed, terms), [captured(root), quarantine(root)], f"{root}/progress", every)
 
 
 def keyword_capture_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def start_file_capture(
 ) -> StreamingQuery:
     """Like :func:`start_capture`, for a folder of line files. A message's key is its file name and line."""
     lines, routes = file_lines(spark, folder, max_bytes), [captured_lines(root), quarantined_lines(root)]
-    return route_to_zones(lines, routes, f"{root}/progress", every, lambda batch: _kept(number_lines(batch), terms))
+    return route_to_folders(lines, routes, f"{root}/progress", every, lambda batch: _kept(number_lines(batch), terms))
 
 
 def read_first_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,7 @@ def read_first_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def start_quarantine(feed: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Append JSON objects to one table, and all other messages, with the reason, to a second."""
     routes = [accepted(root), quarantine(root)]
-    return route_to_zones(_with_reason(feed), routes, f"{root}/progress", every)
+    return route_to_folders(_with_reason(feed), routes, f"{root}/progress", every)
 
 
 def feed_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:

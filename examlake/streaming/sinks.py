@@ -61,38 +61,42 @@ def append_batch(
 
 
 class Route(NamedTuple):
-    """A zone that receives the ``schema`` columns of the rows meeting the SQL ``condition``."""
+    """The folder of a ``zone`` for the rows that meet the SQL ``condition``, to be read as ``schema``."""
 
-    path: str
+    zone: str
+    name: str
     schema: str
     condition: str
 
+    @property
+    def path(self) -> str:
+        return f"{self.zone}/route={self.name}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         return read_zone(spark, self.path, self.schema)
 
 
-def route_to_zones(
+def route_to_folders(
     rows: DataFrame,
     routes: Sequence[Route],
     progress: str,
     every: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Append each batch to several zones, computing it once. ``prepare`` does what only a batch can."""
-    columns = {route: StructType.fromDDL(route.schema).names for route in routes}
-    needed = list(dict.fromkeys(name for names in columns.values() for name in names))
+    """Append each row to the first of one zone's ``routes`` that it meets, in a single write per batch.
+
+    ``prepare`` does to each batch what cannot be done to a stream.
+    """
+    (zone,) = {route.zone for route in routes}
+    columns = dict.fromkeys(name for route in routes for name in StructType.fromDDL(route.schema).names)
+    chosen = F.coalesce(*(F.when(F.expr(route.condition), route.name) for route in routes)).alias("route")
     for route in routes:
         folders.make(rows.sparkSession, route.path)
 
     def deliver(batch: DataFrame, batch_no: int) -> None:
-        batch = (prepare(batch).select(needed) if prepare else batch).persist()
-        try:
-            for route, names in columns.items():
-                append_batch(batch.where(route.condition).select(names), route.path, batch_no)
-        finally:
-            batch.unpersist()
-
-    return for_each_batch(rows if prepare else rows.select(needed), deliver, progress, every)
+        append_batch(prepare(batch).select(*columns, chosen) if prepare else batch, zone, batch_no, ["route"])
+
+    return for_each_batch(rows if prepare else rows.select(*columns, chosen), deliver, progress, every)
 
 
 def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:

@@ -79,9 +79,9 @@ def test_capture(spark, tmp_path):
     (tmp_path / "in/2.json").write_text(post(3, "C++!"))
     for _ in range(2):
         main(["capture", f"{tmp_path}/in", f"{tmp_path}/out", "--term", "c++", "--max-bytes", "9"], spark)
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/captured").select("post_id"), [(1,), (3,)])
-    assert len(list(tmp_path.glob("out/captured/batch=*"))) == 2
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("payload"), [("{bad",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/messages/route=captured").select("post_id"), [(1,), (3,)])
+    assert len(list(tmp_path.glob("out/messages/route=captured/batch=*"))) == 2
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/messages/route=quarantine").select("payload"), [("{bad",)])
 
 
 def test_any_table_job(spark, sample_dir, tmp_path):

@@ -1,21 +1,33 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
+from examlake.shipping import ship_with_tasks
 from examlake.workspace import Measured, measure, scratch_table
 
+ship_with_tasks(__name__)
+
+_BATCHES_AT_ONCE = 100
+
 
-def connected_components(links: DataFrame) -> Measured:
+def connected_components(links: DataFrame, links_per_task: int = 100_000) -> Measured:
     """For each ``node`` of the links (``a``, ``b``) but the least of its component, that ``least`` one.
 
-    The links never grow in number, a chain of n nodes takes about log(n) steps, and no node's
-    neighbours are gathered in one place. Every step is stored, so a lost executor costs one at most.
+    Each task first flattens the links that it holds, which spares most of the steps. The links never
+    grow in number, a chain of n nodes takes about log(n) steps, and no node's neighbours are gathered
+    in one place. Every step is stored, so a lost executor costs one at most.
     """
-    downward = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("least"))
+    given = measure(links, scratch_table)
+    downward = given.frame.coalesce(given.n_rows // links_per_task + 1).mapInArrow(_flatten, "node long, least long")
     while True:
-        stored = measure(downward.where("node <> least").distinct(), scratch_table)
+        stored = measure(downward, scratch_table)
         edges = stored.frame
         around = measure(
             edges.union(edges.select("least", "node"))
@@ -30,4 +42,18 @@ def connected_components(links: DataFrame) -> Measured:
         edges = edges.select(F.col("larger").alias("node"), F.col("lowest").alias("least"))
         lowest = edges.groupBy("node").agg(F.min("least").alias("lowest"))
         handed = F.when(F.col("least") == F.col("lowest"), F.col("node")).otherwise(F.col("least"))
-        downward = join_lookup(edges, lowest, ["node"]).select(handed, "lowest").toDF("node", "least")
+        downward = join_lookup(edges, lowest, ["node"]).select(handed, "lowest").toDF("node", "least").distinct()
+
+
+def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node straight to the least one that a bounded number of links connect it with."""
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        ends = [column.to_numpy() for column in pa.Table.from_batches(some).columns]
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        least = np.arange(len(nodes))
+        while np.ptp(roots := least[places].reshape(2, -1), axis=0).any():
+            np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+            while (least != least[least]).any():
+                least = least[least]
+        moved = nodes != nodes[least]
+        yield pa.record_batch({"node": nodes[moved], "least": nodes[least][moved]})

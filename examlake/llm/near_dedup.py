@@ -112,14 +112,14 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, nearness: Nearness) -> Measu
     centres = crowded.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "node")).alias("group"))
     stars = join_lookup(crowded, centres, ["bucket"]).select("group", "node").distinct()
     stars = stars.withColumns({"label": F.col("node"), "probe": F.col("node") == F.col("group")})
-    components = connected_components(link(scratch_table(stars)))
+    components = connected_components(link(stars))
 
     disputed = measure(_disputed_seats(crowded, components), scratch_table)
     if not disputed.n_rows:
         return components
     cleared = loners(candidates.join(disputed.frame, "node", "left_semi"), **similarity)
-    links = measure(link(scratch_table(disputed.frame.join(cleared, "node", "left_anti"))), scratch_table)
-    return connected_components(links.frame.union(components.frame)) if links.n_rows else components
+    seats = scratch_table(disputed.frame.join(cleared, "node", "left_anti"))
+    return connected_components(link(seats).union(components.frame))
 
 
 def _disputed_seats(crowded: DataFrame, components: Measured) -> DataFrame:

@@ -93,11 +93,13 @@ def test_a_shared_passage_alone_calls_for_no_comparison(spark):
     assert_rows(loners(nodes, 0.8, 5), [(n,) for n in range(98)])
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("links_per_task", [50, 1000])
+def test_components_of_a_long_chain_and_a_hub(spark, links_per_task):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(100, 400)), (5000, 5000)]
     wanted = [*((n, 0) for n in range(1, 60)), *((n, 100) for n in [*range(101, 400), 999])]
-    assert_rows(connected_components(spark.createDataFrame(links, "a long, b long")).frame, wanted)
+    scattered = spark.createDataFrame(links, "a long, b long").repartition(8)
+    assert_rows(connected_components(scattered, links_per_task).frame, wanted)
 
 
 def test_empty_table(spark):

@@ -12,7 +12,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -59,12 +59,7 @@ def pack_documents(
     """
     context = docs.sparkSession.sparkContext
     encoder = Encoder(tokenizer_path, end_id)
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        F.col("source").cast("string"),
-        whole_text().alias("text"),
-        F.spark_partition_id().alias("task"),
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), whole_text().alias("text"))
     tokenise = partial(_tokenise, encoder=context.broadcast(encoder))
     tokenised = scratch_table(texts.mapInArrow(tokenise, from_arrow_schema(_TOKENISED)))
 
@@ -88,7 +83,7 @@ def pack_documents(
 
 def _tokenise(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator[pa.RecordBatch]:
     """The ids of each document, and its place among this task's tokens of its source."""
-    queued = Counter()
+    queued, task = Counter(), TaskContext.get().partitionId()
     for batch in batches:
         for portion in portions(batch["text"], _TEXT_BYTES_AT_ONCE):
             docs = batch[portion]
@@ -98,7 +93,7 @@ def _tokenise(batches: Iterator[pa.RecordBatch], encoder: Broadcast) -> Iterator
             for source, length in zip(docs["source"].to_pylist(), lengths):
                 places.append(queued[source])
                 queued[source] += length
-            columns = [docs["doc_id"], docs["source"], places, lengths, docs["task"], ids]
+            columns = [docs["doc_id"], docs["source"], places, lengths, [task] * len(docs), ids]
             yield pa.record_batch(columns, schema=_TOKENISED)
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from examlake.llm import jobs, tokens
 from examlake.llm.packing import pack_documents
 from examlake.llm.round_robin import RoundRobin
-from tests.llm.support import ODD_TEXTS, UNKEYED_ROWS, documents, prose, read_rows
+from tests.llm.support import ODD_TEXTS, UNKEYED_ROWS, documents, prose, read_rows, table_of
 from tests.support import tables_at
 
 
@@ -99,5 +99,7 @@ def test_pieces_carry_the_checksum_of_their_ids(spark):
 
 def test_no_documents_and_a_length_that_needs_no_padding(spark):
     assert pack_documents(documents(spark, []), vocabulary()).isEmpty()
-    (only,) = pack_documents(documents(spark, [(1, None), (2, "")]), vocabulary()).collect()
+    unshuffled = spark.createDataFrame(table_of([(1, None), (2, "")]))
+    (only,) = pack_documents(unshuffled, vocabulary()).collect()
     assert np.frombuffer(only.input_ids, "<u4").tolist() == [2, 2]
+    assert [piece.place for piece in only.pieces] == [0, 1]

@@ -149,9 +149,11 @@ class _Page:
         return lines
 
     def _is_content(self, element: _Element) -> bool:
-        """Whatever it is called, an element with the headline and most of the text is the page itself."""
+        """Whatever it is called, an article with the headline is content, as is a wrapper of most of the page."""
         furniture = element.furniture
-        return not furniture or (furniture.has_headline and 2 * furniture.n_chars > self._root.n_chars)
+        if furniture and furniture.has_headline:
+            return furniture.tag == "article" or 2 * furniture.n_chars > self._root.n_chars
+        return not furniture
 
     def _end_block(self) -> None:
         if self._blocks[-1]:

@@ -87,6 +87,7 @@ def test_copies_lone_pages_and_odd_rows(spark):
         ('<ul><li class="ad">x<li>a</ul><p class="ad">x<p>b<svg/>c</i></div>', ["a", "bc"]),
         ("<div>x</div><div><div><h1>a</h1></div> <p>long enough<p>b</div><div>y</div>", ["a", "long enough", "b"]),
         ("<div> <h1>a long headline</h1> <p>b</p> </div><div><p>c</div>", ["a long headline", "b", "c"]),
+        ('<nav>a long menu</nav><article class="comments-open"><h1>a</h1></article>', ["a"]),
         pytest.param("<div>" * 50_000 + "&#" + "9" * 5000 + ";<a href='", ["�"], id="deep"),
     ],
 )

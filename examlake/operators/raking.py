@@ -20,7 +20,7 @@ def rake(frame: DataFrame, within: str, margins: Sequence[str], responded: Colum
     cells = scratch_table(frame.groupBy(within, *margins).agg(*counts))
     factor = F.try_divide(F.sum("_n_rows"), F.sum(F.col("weight") * F.col("n_respondents")))
     factors = {}
-    for margin in list(margins) * sweeps:
+    for margin in [] if cells.isEmpty() else list(margins) * sweeps:
         factors.pop(margin, None)
         by_value = _weighted(cells, within, factors).groupBy(within, margin)
         factors[margin] = measure(by_value.agg(factor.alias("_factor")), scratch_table)

@@ -54,8 +54,3 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         return
     if file_system.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{path} is not the output of an earlier run, and will not be replaced.")
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    file_system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return file_system.getFileStatus(location).getLen()

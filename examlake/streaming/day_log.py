@@ -1,6 +1,6 @@
 """The history that a stream must remember, kept so that a batch's cost follows the batch."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from examlake.functions.clock import DAY_MS
 from examlake.sources import folders
-from examlake.sources.lake import read_zone
 from examlake.streaming.periods import day_of, near_days
 
 
@@ -31,13 +30,14 @@ class DayLog:
         dated.hint("rebalance", "day").write.partitionBy("day").parquet(self.path, mode="append")
 
     def read(self) -> DataFrame:
-        folders.make(self.spark, self.path)
-        return read_zone(self.spark, self.path, self.schema)
+        return self._scan([self.path])
 
-    def read_near(self, days: Iterable[int], margin_ms: int) -> DataFrame:
+    def read_near(self, days: Collection[int], margin_ms: int) -> DataFrame:
         """The rows that come within the margin of one of ``days``. No other folder is even listed."""
         reach = -(-margin_ms // DAY_MS)
         wanted = {f"{self.path}/day={day + step}" for day in days for step in range(-reach, reach + 1)}
-        present = [path for path in sorted(wanted) if folders.exists(self.spark, path)]
-        rows = self.spark.read.schema(self.schema).parquet(*present)
-        return rows.where(near_days(days, self.start, self.end, margin_ms))
+        return self._scan(sorted(wanted)).where(near_days(days, self.start, self.end, margin_ms))
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        present = [path for path in paths if folders.exists(self.spark, path)]
+        return self.spark.read.schema(self.schema).parquet(*present).drop("day")

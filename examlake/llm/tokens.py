@@ -1,9 +1,11 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ ship_with_tasks(__name__)
 
 _REMEMBERED_WORDS = 1_500_000
 _WHITE_SPACE_PROBE = " It's  12 o'clock,\tisn't\nit?\r\n\v\fÉté . "
+_STEM_PROBES = [(stem, mark * n) for stem in ("A", "xqZZy", "Étéß") for mark in punctuation for n in (0, 1, 3)]
+_LATIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 class Encoder:
@@ -24,7 +28,8 @@ class Encoder:
 
     The file is read where the encoder is made, so executors need no copy of it. A tokenizer that
     drops white space gives a word the same ids wherever it stands. Each distinct word is then
-    encoded once and remembered, which is several times faster and changes no id.
+    encoded once and remembered, which is several times faster and changes no id. If it also ignores
+    case and cuts before punctuation, all such spellings of a word share its stem's entry.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -32,6 +37,7 @@ class Encoder:
         tokenizer = self._load()
         whole, *words = _encode(tokenizer, [_WHITE_SPACE_PROBE, *_WHITE_SPACE_PROBE.split()])
         self._by_word = whole == list(chain(*words))
+        self._by_stem = self._by_word and _encodes_stems_alone(tokenizer)
         self._end_id = end_id
         self.dtype = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
@@ -40,7 +46,8 @@ class Encoder:
         if self._by_word:
             words, counts = split_words(texts.cast(pa.string()))
             coded = words.dictionary_encode()
-            data, offsets = bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
+            ids_of = self._ids_by_stem if self._by_stem else self._ids_of
+            data, offsets = bytes_of(ids_of(coded.dictionary).take(coded.indices))
             ids, ends = data.view(self.dtype), offsets[np.cumsum(counts)] // self.dtype.itemsize
         else:
             each = [np.array(ids, self.dtype) for ids in _encode(self._tokenizer, texts.to_pylist())]
@@ -48,6 +55,19 @@ class Encoder:
         ended = self._cut(np.insert(ids, ends, self._end_id), ends + np.arange(1, len(ends) + 1))
         return ended.cast(pa.binary())
 
+    def _ids_by_stem(self, words: pa.Array) -> pa.Array:
+        """Like :meth:`_ids_of`, looking up a word's letters and the punctuation after them apart."""
+        data, offsets = bytes_of(words)
+        stems = pc.ascii_rtrim(words, punctuation)
+        is_plain = pc.match_substring_regex(stems, _LATIN_LETTERS).to_numpy(zero_copy_only=False)
+        cuts = np.repeat(offsets, 2)[1:]
+        cuts[1::2] = np.where(is_plain, offsets[:-1] + pc.binary_length(stems).to_numpy(), offsets[1:])
+        buffers = [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
+        halves = pa.Array.from_buffers(pa.string(), 2 * len(words), buffers)
+        coded = pc.if_else(np.repeat(is_plain, 2), pc.ascii_lower(halves), halves).dictionary_encode()
+        ids, ends = bytes_of(self._ids_of(coded.dictionary).take(coded.indices))
+        return self._cut(ids, ends[2::2] // self.dtype.itemsize)
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each of these distinct words."""
         # The memory is looked up in the batch and not the reverse, as the batch is the smaller table.
@@ -62,7 +82,18 @@ class Encoder:
         return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        lines = ("\n".join(some) + "\n" for some in batched(words.to_pylist(), 100))
+        """Bare stems need neither normalising nor cutting, and go straight to the tokenizer's model."""
+        is_bare = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False) & self._by_stem
+        ids, ends = [], []
+        for tokens in map(self._tokenizer.model.tokenize, words.filter(is_bare).to_numpy(zero_copy_only=False)):
+            ids += [token.id for token in tokens]
+            ends.append(len(ids))
+        bare = self._cut(np.array(ids, self.dtype), np.array(ends, np.int64))
+        places = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
+        return pa.concat_arrays([bare, self._encode_as_lines(words.filter(~is_bare))]).take(places)
+
+    def _encode_as_lines(self, words: pa.Array) -> pa.Array:
+        lines = ("\n".join(some) + "\n" for some in batched(words.to_numpy(zero_copy_only=False), 100))
         ids = np.fromiter(chain.from_iterable(_encode(self._tokenizer, lines)), np.int64)
         is_break = ids == self._tokenizer.token_to_id("\n")
         return self._cut(ids[~is_break].astype(self.dtype), np.flatnonzero(is_break) - np.arange(len(words)))
@@ -87,6 +118,15 @@ class Encoder:
         return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, texts):
+def _encodes_stems_alone(tokenizer: Tokenizer) -> bool:
+    for stem, marks in _STEM_PROBES:
+        whole, first, second = _encode(tokenizer, [stem + marks, stem.lower(), marks])
+        by_model = [token.id for token in tokenizer.model.tokenize(stem.lower())] if stem.isascii() else first
+        if not whole == first + second == by_model + second:
+            return False
+    return True
+
+
+def _encode(tokenizer: Tokenizer, texts: Iterable[str | None]) -> Iterator[list[int]]:
     for text in texts:
         yield tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids

@@ -42,6 +42,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
         "passengers": passengers,
         "passenger_files": passenger_files,
         "feed_messages": feed_messages,
+        "booklet_questions": booklet_questions,
     }
     return {table: build(random.Random(seed)) for table, build in builders.items()}
 
@@ -94,6 +95,23 @@ def candidates(draw: random.Random) -> list[dict]:
     ]
 
 
+def booklet_questions(draw: random.Random) -> list[dict]:
+    """Positions outside the key, gaps, overruled entries, a question asked twice and an unused booklet."""
+    booklets = [(area, "ABCDE" * 9, 2018) for area in TESTED_AREAS]
+    booklets += [(area, key, 2019) for area in ("cn", "mt") for key in ("EDXBA" * 9, "ABCDE" * 24)]
+    booklets += [("ch", "Aé😀Bc", 2019), ("ch", "C", 2017), ("lc", "AB" * 20, 2019), ("lc", "XX", 2018)]
+    rows = []
+    for area, key, year in booklets:
+        questions = [-2, -1, *draw.sample(range(44), 44), 7, 99]
+        for position, question_id in enumerate(questions, -1):
+            entry = {"area": area, "answer_key": key, "item_position": position}
+            if draw.random() < 0.95:
+                rows.append({**entry, "nu_ano": year, "question_id": question_id})
+            if draw.random() < 0.1:
+                rows.insert(0, {**entry, "nu_ano": 1999, "question_id": draw.randrange(44)})
+    return [{"entry_id": entry_id, **row} for entry_id, row in enumerate(rows)][::-1]
+
+
 def candidate_files(draw: random.Random) -> list[dict]:
     numbers = ["17", " 18 ", "-0", "007", "", "", "17.5", "+5", "1e3", "NaN", "5.", ".5", "1,5", " "]
     numbers += ["2147483648", "9223372036854775808", "\t7", "-", "²"]

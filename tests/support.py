@@ -3,8 +3,10 @@
 import math
 import os
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ TABLES = (
     "passengers",
     "passenger_files",
     "feed_messages",
+    "booklet_questions",
 )
 _SPARK_TYPES = {
     "INTEGER": "int",
@@ -100,3 +103,30 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, pause: float = 0.5) -> Iterator[None]:
+    """Report the machine as lost whenever a new shuffle has output, so that finished tasks run again."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, host = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId().host()
+    done = Event()
+
+    def disturb(newest: int) -> int:
+        n_losses = 0
+        while not done.wait(0.01):
+            shuffles = map(int, tracker.shuffleStatuses().keys().mkString(" ").split())
+            written = [number for number in shuffles if number > newest and tracker.getNumAvailableOutputs(number)]
+            if written:
+                context.dagScheduler().workerRemoved("worker", host, "Lost on purpose.")
+                newest, n_losses = max(written), n_losses + 1
+                done.wait(pause)
+        return n_losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(disturb, context.newShuffleId())
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result(), "No shuffle output was lost."

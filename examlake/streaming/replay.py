@@ -21,12 +21,18 @@ def replay(
 
     ``start`` is called anew for each delivery and must stop by itself when it has caught up, so the
     job resumes from its saved progress just as a scheduled one does. Equal arrivals stay together.
-    ``max_bytes`` cuts a delivery into batches of that size, which may come in any order.
+    ``max_bytes`` cuts a delivery into batches of that size, which may come in any order. All
+    deliveries are written to the new folder ``inbox`` in one pass, however many there are.
     """
     shares = [part / n_deliveries for part in range(1, n_deliveries)]
     cuts = history.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    if cuts:
+        history.withColumn("_delivery", delivery).write.partitionBy("_delivery").parquet(inbox)
+    else:
+        # Even without rows this leaves a file, so the job runs once and creates its outputs.
+        history.write.parquet(f"{inbox}/_delivery=0")
     for number in range(len(cuts) + 1):
-        history.where(delivery == number).write.mode("append").parquet(inbox)
-        reader = bounded_reader(history.sparkSession, max_bytes)
-        start(reader.schema(history.schema).parquet(inbox)).awaitTermination()
+        so_far = ",".join(map(str, range(number + 1)))
+        reader = bounded_reader(history.sparkSession, max_bytes).schema(history.schema)
+        start(reader.parquet(f"{inbox}/_delivery={{{so_far}}}")).awaitTermination()

@@ -16,6 +16,7 @@ from examlake.sources.tables import load_table
 from examlake.streaming.day_log import DayLog
 from examlake.streaming.matching import ReplyTable
 from examlake.streaming.periods import periods_of
+from examlake.streaming.replay import replay
 from examlake.streaming.sessions import SessionTable
 from examlake.streaming.sources import message_lines
 from examlake.streaming.windows import WindowCounts
@@ -216,3 +217,16 @@ def test_the_first_file_to_land_gives_a_live_post_its_text(spark, tmp_path):
     live_tables.start_live_posts(message_lines(spark, f"{tmp_path}/inbox"), str(tmp_path)).awaitTermination()
     (only,) = live_tables.read_live_posts(spark, str(tmp_path)).collect()
     assert (only.post_text, only.message_seq >> 31) == ("first", 10**9 - 2)
+
+
+def test_a_backfill_delivers_every_row_once_and_in_order(spark, tmp_path):
+    history, batches = spark.range(300).withColumn("arrival", F.nullif(F.col("id") % 100, F.lit(0))), []
+
+    def start(stream):
+        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows.collect()))
+        return writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/progress")
+
+    replay(history, F.col("arrival"), f"{tmp_path}/inbox", start, n_deliveries=3)
+    assert_rows(sum(batches, []), history.collect())
+    first, second, third = ([row.arrival or 0 for row in batch] for batch in batches)
+    assert max(first) < min(second) and max(second) < min(third)

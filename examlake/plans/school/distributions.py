@@ -20,6 +20,7 @@ from examlake.plans.school.data import (
     load_editions,
     scores_by_area,
 )
+from examlake.workspace import scratch_table
 
 QUARTILES = {"min_score": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_score": 1}
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -29,7 +30,7 @@ _SKETCH_ACCURACY = 1000
 
 def rank_nationally(candidates: DataFrame) -> DataFrame:
     """Every registration's exact rank and percentile in each area, by its best score there."""
-    scores = best_scores(candidates, [YEAR, REGISTRATION])
+    scores = scratch_table(best_scores(candidates, [YEAR, REGISTRATION]))
     return with_ranks(scores, [YEAR, "area"], "score").select(
         YEAR, "area", REGISTRATION, "score", F.col("rank").alias("national_rank"), "percentile"
     )

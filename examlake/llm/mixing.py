@@ -53,23 +53,25 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     A source's rate is its target over its size. Each of its documents is taken the whole part of
     that many times, and once more with the probability of the fraction. The draw is a hash of seed
-    and id, so reruns agree, and so do rows with equal or null ids. Null is a source like any other,
-    null text has size 0, and a source without words is not taken at all.
+    and id, so reruns agree, and so do rows with equal ids; a row without an id draws by its text. Null
+    is a source like any other, null text has size 0, and a source without words is not taken at all.
     """
-    return _with_copies(scratch_table(docs.select(*_sized())), mixture)
+    return _with_copies(scratch_table(docs.select(*_sized())), mixture).drop("lot")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of ``docs`` as often as :func:`plan_mix` says, shuffled so that its copies lie apart."""
     planned = _with_copies(boxed(docs, *_sized()), mixture).where("copies > 0")
-    copies = planned.select("row", "doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    placed = copies.select("row", F.xxhash64(F.lit(mixture.seed), "doc_id", "copy").alias("place"))
+    copies = planned.select("row", "lot", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    placed = copies.select("row", F.xxhash64(F.lit(mixture.seed), "lot", "copy").alias("place"))
     return placed.hint("rebalance", "place").sortWithinPartitions("place").select("row.*")
 
 
 def _sized() -> list[Column]:
     size = count_words(whole_text()).alias("size")
-    return [F.col("doc_id").cast("long"), F.col("source").cast("string"), size]
+    doc_id = F.col("doc_id").cast("long")
+    lot = F.coalesce(doc_id, F.xxhash64(whole_text())).alias("lot")
+    return [doc_id, F.col("source").cast("string"), size, lot]
 
 
 def _with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
@@ -79,7 +81,7 @@ def _with_copies(sized: DataFrame, mixture: Mixture) -> DataFrame:
         schema=pa.schema({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()}),
     )
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id"), 11) / 2.0**53
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "lot"), 11) / 2.0**53
     lookup = F.broadcast(sized.sparkSession.createDataFrame(targets))
     copies = F.floor(rate) + (draw < rate % 1).cast("long")
     return join_null_safe(sized, lookup, ["source"], "left").withColumn("copies", copies)

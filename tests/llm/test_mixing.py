@@ -30,6 +30,12 @@ def test_sources_come_near_their_targets_however_the_rows_are_spread(spark):
     assert_rows(plan, plan_mix(documents(spark, rows[::-1], 7), Mixture((1, 2, 1))).collect())
 
 
+def test_rows_without_ids_draw_independently(spark):
+    rows = [(None, f"word {n}", None, "aaab"[n % 4]) for n in range(8000)]
+    mixed = mix_sources(documents(spark, rows), Mixture({"a": 3, "b": 2}))
+    assert_rows(mixed.groupBy("source").agg(F.count("*") / 8000), [("a", 0.6), ("b", 0.4)], tolerance=0.02)
+
+
 def test_rows_are_emitted_as_often_as_planned(spark):
     docs = documents(spark, UNKEYED_ROWS)
     mixed, planned = mix_sources(docs, jobs.MIXTURE), plan_mix(docs, jobs.MIXTURE).collect()

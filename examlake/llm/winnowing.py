@@ -56,8 +56,8 @@ def likeness(a: Column, b: Column) -> Column:
 def shared_positions(a: Column, b: Column) -> Column:
     """The positions of those marks of ``a`` that ``b`` has too: where to look for copied passages."""
     return _let(
-        F.array_intersect(a["hash"], b["hash"]),
-        lambda shared: F.filter(a, lambda mark: F.array_contains(shared, mark["hash"]))["position"],
+        F.sort_array(F.array_intersect(a["hash"], b["hash"])),
+        lambda shared: F.filter(a, lambda mark: _holds(shared, mark["hash"]))["position"],
     )
 
 
@@ -68,6 +68,15 @@ def as_text(marks: Column) -> Column:
     )
 
 
+def _holds(ordered: Column, value: Column) -> Column:
+    """A binary search. With ``array_contains``, two long texts would cost the product of their lengths."""
+    steps = F.lit([1 << power for power in reversed(range(28))])
+    last_not_above = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at)
+    )
+    return F.get(ordered, last_not_above) == value
+
+
 def _roll(left: Column, right: Column, n_right: int) -> Column:
     """Roll a cyclic polynomial hash on by the ``n_right`` words whose hash is ``right``."""
     bits = ROTATION * n_right % 64

@@ -46,6 +46,15 @@ def test_every_passage_of_the_guaranteed_length_is_located(spark):
         assert positions and all(start <= position < start + winnowing.WINDOW for position in positions)
 
 
+def test_shared_positions_match_brute_force(spark):
+    long, passage = prose(1, 60_000), prose(2, 50)
+    rows = [(f"{passage} {long} {passage}", f"{long[100_000:]} {passage}"), (passage, long), (None, None), ("a", "a")]
+    marked = spark.createDataFrame(rows).select(*(fingerprint(F.col(name)).alias(name) for name in ("_1", "_2")))
+    for (a, b), (found,) in zip(rows, marked.select(shared_positions(F.col("_1"), F.col("_2"))).collect()):
+        theirs = dict(brute_force(b, 4, 8))
+        assert found == [position for mark, position in brute_force(a, 4, 8) if mark in theirs]
+
+
 def test_likeness_follows_the_shared_text(spark):
     whole, half, other = prose(1, 4000), prose(1, 2000), prose(2, 99)
     rows = [(whole, whole, 1.0), (whole, half, 0.5), (whole, other, 0.0), (None, "", 1.0), ("a", "", 0.0)]

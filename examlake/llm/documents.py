@@ -11,8 +11,8 @@ ROW_KEY = ("doc_id", "text_key")
 MAX_SOURCES = 1_000_000
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
 def row_key() -> list[Column]:

@@ -5,12 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from examlake.llm.documents import ROW_KEY, kept_rows, row_key, whole_text
+from examlake.llm.documents import ROW_KEY, boxed, row_key, whole_text
 from examlake.operators.joins import join_lookup
 from examlake.workspace import measure, scratch_table
 
-_CHOICES = {"smallest": F.min, "largest": F.max}
-
 
 def content_hash(text: Column) -> Column:
     """The first 128 bits of the text's SHA-256."""
@@ -26,17 +24,7 @@ def exact_duplicates(
     empty one. A null id stays only in a group without any other. Repeated rows all count towards
     ``group_size``, and exactly one row of each group is ``kept``. Other columns are ignored.
     """
-    return _verdicts(docs, keep, hash_of).drop("text_key")
-
-
-def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged."""
-    return kept_rows(docs, _verdicts(docs, keep, content_hash).where("group_size > 1"))
-
-
-def _verdicts(docs: DataFrame, keep: str, hash_of: Callable[[Column], Column]) -> DataFrame:
-    if keep not in _CHOICES:
-        raise ValueError(f"keep is one of {list(_CHOICES)}, not {keep!r}")
+    chosen = F.min_by("doc_id", _rank("doc_id", keep))
     texts = docs.select(*row_key(), whole_text().alias("text")).withColumns(
         {"hash": hash_of(F.col("text")), "text_sha256": F.sha2("text", 256)}
     )
@@ -48,7 +36,7 @@ def _verdicts(docs: DataFrame, keep: str, hash_of: Callable[[Column], Column]) -
     groups = (
         join_lookup(texts.select("doc_id", "hash", "text"), repeated, ["hash"], "left_semi")
         .groupBy("hash", "text")
-        .agg(_CHOICES[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(chosen.alias("keep_id"), F.count("*").alias("group_size"))
     )
     by_hash = measure(groups.drop("text"), scratch_table)
     collided = measure(by_hash.frame.groupBy("hash").count().where("count > 1").select("hash"))
@@ -65,5 +53,28 @@ def _verdicts(docs: DataFrame, keep: str, hash_of: Callable[[Column], Column]) -
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (F.col("doc_id").eqNullSafe(keep_id) & (F.col("copy") == 1)).alias("kept"),
         "text_sha256",
-        "text_key",
     )
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, keep: str = "smallest", hash_of: Callable[[Column], Column] = content_hash
+) -> DataFrame:
+    """The rows that :func:`exact_duplicates` keeps, with all their columns unchanged.
+
+    The row that stays is picked where the bytes are compared, so no verdict has to be joined back to
+    the corpus. Of rows with the same id and text, a hash of their other columns picks one.
+    """
+    rank = _rank("row.doc_id", keep)
+    hashed = boxed(docs, hash_of(whole_text()).alias("hash"))
+    marked = join_lookup(hashed, hashed.groupBy("hash").count().where("count > 1"), ["hash"])
+    first = F.min_by("row", F.struct(F.isnull(rank), rank, F.xxhash64(F.to_json("row"))))
+    chosen = marked.where("count > 1").groupBy("hash", whole_text("row.text")).agg(first.alias("row"))
+    return marked.where(F.isnull("count")).select("row").union(chosen.select("row")).select("row.*")
+
+
+def _rank(name: str, keep: str) -> Column:
+    """A number that is least for the id that stays, and null for a null id."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
+    doc_id = F.col(name).cast("long")
+    return doc_id if keep == "smallest" else F.bitwise_not(doc_id)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from examlake.llm import jobs
 from examlake.llm.exact_dedup import content_hash, drop_exact_duplicates, exact_duplicates
+from examlake.sources.tables import load_table
 from tests.llm.support import UNKEYED_ROWS, assert_matches_sql_on, documents
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def brute_force(rows):
@@ -43,5 +44,19 @@ def test_dropping_keeps_one_whole_row_of_a_huge_group(spark, as_if_large):
     assert_rows([row[:1] for row in found], [row[:1] for row in brute_force(rows) if row[3]])
 
 
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_dropping_agrees_with_the_verdicts_when_hashes_collide(spark, keep):
+    docs = documents(spark, UNKEYED_ROWS + [(n, "extremes") for n in (-(2**63), 0, 2**63 - 1)])
+    verdicts = exact_duplicates(docs, keep).where("kept").select("doc_id").collect()
+    assert_rows(drop_exact_duplicates(docs, keep, colliding_hash).select("doc_id"), verdicts)
+
+
+def test_dropping_shuffles_a_large_corpus_once(spark, as_if_large, sample_dir):
+    kept = drop_exact_duplicates(load_table(spark, sample_dir, "documents"))
+    kept.collect()
+    executed = plan_of(kept).split("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet") == 1
+
+
 def test_empty_table(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()

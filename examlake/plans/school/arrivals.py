@@ -20,7 +20,7 @@ from examlake.sources.lake import read_zone
 from examlake.sources.merge_table import MergeTable
 from examlake.sources.tables import load_table
 from examlake.streaming.replay import replay
-from examlake.streaming.sinks import append_batch, for_each_batch
+from examlake.streaming.sinks import stream_to_zone
 from examlake.workspace import new_folder
 
 _NAMES_SCHEMA = (
@@ -41,14 +41,14 @@ def start_staging(deliveries: DataFrame, root: str, every: str | None = None) ->
     names = MergeTable(spark, f"{root}/file_names", _NAMES_SCHEMA, _first_of_each_name)
     folders.make(spark, zone)
 
-    def load(batch: DataFrame, batch_no: int) -> None:
+    def new_rows(batch: DataFrame, batch_no: int) -> DataFrame:
         arrival = F.struct(F.lit(batch_no).alias("batch_no"), "landed_at", "file_id")
         names.merge(batch.select("file_name", arrival.alias("first")))
         firsts = names.read().where(F.col("first.batch_no") == batch_no).select("first.file_id")
         files = exam_files(join_lookup(batch, firsts, ["file_id"], "left_semi"))
-        append_batch(with_known_year(files.read(FIELDS, keep=["file_id"])), zone, batch_no, [YEAR])
+        return with_known_year(files.read(FIELDS, keep=["file_id"]))
 
-    return for_each_batch(deliveries.where(is_exam_file()), load, f"{root}/progress", every)
+    return stream_to_zone(deliveries.where(is_exam_file()), new_rows, zone, f"{root}/progress", every, [YEAR])
 
 
 def read_staged(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 # What Spark leaves in a folder that it has written, or has begun to write.
 _PART_FILE = "part-[0-9]*-????????-????-????-????-????????????[-.]c[0-9]*"
-_SIGNS_OF_OUTPUT = ("{_SUCCESS,_temporary,.spark-staging-*}", *("*=*/" * depth + _PART_FILE for depth in range(3)))
+_MARKER = "{_SUCCESS,_temporary,.spark-staging-*}"
 
 
 def _locate(spark: SparkSession, path):
@@ -47,10 +47,14 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is absent, empty or earlier output, so that a typing error costs no data."""
+def require_replaceable(spark: SparkSession, path: str, depth: int = 0) -> None:
+    """Fail unless ``path`` is absent, empty or earlier output, so that a typing error costs no data.
+
+    Part files are looked for down to ``depth`` levels of partition folders, and two at least.
+    """
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location) or any(has_match(spark, f"{path}/{sign}") for sign in _SIGNS_OF_OUTPUT):
+    signs = (_MARKER, *("*=*/" * level + _PART_FILE for level in range(max(depth, 2) + 1)))
+    if not file_system.exists(location) or any(has_match(spark, f"{path}/{sign}") for sign in signs):
         return
     if file_system.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{path} is not the output of an earlier run, and will not be replaced.")

@@ -13,15 +13,21 @@ from examlake.sources.folders import require_replaceable
 
 def write_zone(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole zone, with one folder per value of ``partition_by``."""
-    require_replaceable(frame.sparkSession, path)
+    require_replaceable(frame.sparkSession, path, len(partition_by))
     _overwrite(frame, path, partition_by, "static")
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the folders that ``frame`` has rows for, leaving all others untouched."""
+    require_replaceable(frame.sparkSession, path, len(partition_by))
     _overwrite(frame, path, partition_by, "dynamic")
 
 
+def append_batch(frame: DataFrame, path: str, batch_no: int, partition_by: Sequence[str] = ()) -> None:
+    """Add one batch of a stream to a zone, in subfolders that a repeat of the same batch replaces."""
+    _overwrite(frame.withColumn("batch", F.lit(batch_no)), path, [*partition_by, "batch"], "dynamic")
+
+
 def _overwrite(frame: DataFrame, path: str, partition_by: Sequence[str], extent: str) -> None:
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", extent)
     writer.partitionBy(*partition_by).parquet(path)

@@ -1,7 +1,8 @@
 """Sinks that neither lose nor repeat rows when a stream is stopped and started again.
 
 Each takes a ``progress`` folder, from which a restart resumes, and ``every``: a trigger interval such
-as ``"1 minute"``, or None to work off what has arrived and then stop.
+as ``"1 minute"``, or None to work off what has arrived and then stop. The sinks that append files
+refuse to start without progress on a folder that already holds batches.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from examlake.sources import folders
 from examlake.sources.exports import FULL_TIMESTAMPS
-from examlake.sources.lake import read_zone, replace_partitions
+from examlake.sources.lake import append_batch, read_zone
 from examlake.sources.merge_table import MergeTable
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -30,6 +31,7 @@ def stream_to_files(
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append ``rows`` to a folder. Spark's readers see only the files of finished batches."""
+    _require_progress_for(rows.sparkSession, path, "_spark_metadata/[0-9]*", progress)
     writer = rows.writeStream.format(file_format).options(path=path, **FULL_TIMESTAMPS)
     return _start(writer.partitionBy(*partition_by), progress, every)
 
@@ -53,11 +55,21 @@ def stream_to_table(
         return _start(writer, progress, every)
 
 
-def append_batch(
-    rows: DataFrame, path: str, batch_no: int, partition_by: Sequence[str] = ()
-) -> None:
-    """Add one batch to a zone, in subfolders that a repeat of the same batch replaces."""
-    replace_partitions(rows.withColumn("batch", F.lit(batch_no)), path, [*partition_by, "batch"])
+def stream_to_zone(
+    rows: DataFrame,
+    prepare: Callable[[DataFrame, int], DataFrame],
+    path: str,
+    progress: str,
+    every: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Append to a zone what ``prepare`` makes of each batch and its number."""
+    _require_progress_for(rows.sparkSession, path, "*=*/" * len(partition_by) + "batch=*", progress)
+
+    def deliver(batch: DataFrame, batch_no: int) -> None:
+        append_batch(prepare(batch, batch_no), path, batch_no, partition_by)
+
+    return for_each_batch(rows, deliver, progress, every)
 
 
 class Route(NamedTuple):
@@ -93,10 +105,16 @@ def route_to_folders(
     for route in routes:
         folders.make(rows.sparkSession, route.path)
 
-    def deliver(batch: DataFrame, batch_no: int) -> None:
-        append_batch(prepare(batch).select(*columns, chosen) if prepare else batch, zone, batch_no, ["route"])
+    def routed(batch: DataFrame, _: int) -> DataFrame:
+        return prepare(batch).select(*columns, chosen) if prepare else batch
+
+    return stream_to_zone(rows if prepare else rows.select(*columns, chosen), routed, zone, progress, every, ["route"])
+
 
-    return for_each_batch(rows if prepare else rows.select(*columns, chosen), deliver, progress, every)
+def _require_progress_for(spark: SparkSession, path: str, batches: str, progress: str) -> None:
+    """A new stream counts its batches from 0, so it would replace the old ones or take them for its own."""
+    if not folders.has_match(spark, f"{progress}/offsets/[0-9]*") and folders.has_match(spark, f"{path}/{batches}"):
+        raise FileExistsError(f"{path} holds batches unknown to {progress}. Restore that folder or write elsewhere.")
 
 
 def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:

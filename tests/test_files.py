@@ -188,6 +188,22 @@ def test_preview_is_keyed_by_column_then_row(spark):
     assert json.loads(preview) == {"x": {"1": 10, "2": None}}
 
 
+def test_partitions_of_a_folder_that_is_no_zone_are_not_replaced(spark, tmp_path):
+    thesis = tmp_path / "year=2019/thesis.txt"
+    thesis.parent.mkdir()
+    thesis.write_text("keep")
+    with pytest.raises(FileExistsError):
+        lake.replace_partitions(spark.sql("SELECT 2019 AS year, 1 AS x"), str(tmp_path), ["year"])
+    assert thesis.read_text() == "keep"
+
+
+def test_deeply_nested_partitions_can_be_replaced(spark, tmp_path):
+    by = ["year", "month", "day", "hour"]
+    for x in (1, 2):
+        lake.replace_partitions(spark.sql(f"SELECT {x}, 2019, 5, 6, 7").toDF("x", *by), str(tmp_path), by)
+    assert_rows(lake.read_zone(spark, str(tmp_path)), [(2, 2019, 5, 6, 7)])
+
+
 def test_zones_are_replaced_whole_or_by_folder(spark, tmp_path):
     path, schema = str(tmp_path), "year int, x int"
     lake.write_zone(spark.createDataFrame([(1, 1), (2, 2)], schema), path, ["year"])

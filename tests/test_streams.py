@@ -18,6 +18,7 @@ from examlake.streaming.matching import ReplyTable
 from examlake.streaming.periods import periods_of
 from examlake.streaming.replay import replay
 from examlake.streaming.sessions import SessionTable
+from examlake.streaming.sinks import Route, route_to_folders, stream_to_files
 from examlake.streaming.sources import message_lines
 from examlake.streaming.windows import WindowCounts
 from tests.odd_tables import post
@@ -91,6 +92,23 @@ def test_archive_holds_each_message_once(spark, odd_dir, tmp_path):
     assert_matches_sql(capture.read_archive(spark, str(tmp_path)), odd_dir, expand(expected))
 
 
+def to_one_route(rows, zone: str, progress: str):
+    return route_to_folders(rows, [Route(zone, "all", "id bigint", "true")], progress)
+
+
+@pytest.mark.parametrize("sink", [to_one_route, stream_to_files])
+def test_a_new_stream_may_not_take_over_the_output_of_another(spark, tmp_path, sink):
+    def deliver(number: int) -> None:
+        spark.range(number, number + 1).write.parquet(f"{tmp_path}/inbox{number}")
+        rows = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/inbox{number}")
+        sink(rows, f"{tmp_path}/zone", f"{tmp_path}/progress{number}").awaitTermination()
+
+    deliver(1)
+    with pytest.raises(FileExistsError):
+        deliver(2)
+    assert_rows(spark.read.parquet(f"{tmp_path}/zone").select("id"), [(1,)])
+
+
 def test_running_mean_counts_no_passenger_twice(spark, odd_dir, tmp_path):
     passengers = load_table(spark, odd_dir, "passengers")
     deliver_with_stops(scattered(passengers, "passenger_id"), ages.start_mean_ages, tmp_path)

@@ -5,10 +5,11 @@ order, are that template; the rest is the article.
 """
 
 from collections.abc import Iterator
+from itertools import chain, zip_longest
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -16,15 +17,15 @@ from examlake.llm.alignment import common_subsequence
 from examlake.llm.arrays import portions
 from examlake.llm.html_lines import read_page
 from examlake.operators.joins import join_lookup, salted_join
-from examlake.operators.ordering import running_totals
 from examlake.shipping import ship_with_tasks
-from examlake.workspace import scratch_table
+from examlake.workspace import checkpoint, scratch_table
 
 ship_with_tasks(__name__)
 
-_ADDRESS = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)[^/?#]*([^?#]*)"
-_REACH = 2
-_PLACES_PER_BLOCK = 64
+_ADDRESS = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)[^/?#]*([^?#]*)\??([^#]*)"
+# Parameters that tell visits apart, not pages.
+_TRACKING = r"(?i)&(?:utm(?:_\w+)?|gclid|fbclid|phpsessid|j?sessionid)=[^&]*"
+_N_PARTNERS = 2
 _LINES = pa.list_(pa.struct({"text": pa.string(), "is_prose": pa.bool_()}))
 _PARSED = pa.schema({"page_id": pa.int64(), "url": pa.string(), "title": pa.string(), "lines": _LINES})
 _SHARED = pa.schema({"page": pa.int64(), "template": pa.list_(pa.bool_())})
@@ -36,16 +37,19 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Each page is paired with the two nearest paths of its host. Its lines are aligned with theirs by
     longest common subsequence, and those shared with both are deleted; asking two keeps an article
     that one neighbour reprints. Pages with the same lines, or the same path and title, are copies and
-    no partners. Markup decides what differencing cannot see: declared adverts and comments go although
-    they vary, and the paragraphs of a declared article stay although shared.
+    no partners: the search goes on past any number of them. Where no other path or title of a host
+    offers other lines, query strings tell its pages apart and order them. Markup decides what
+    differencing cannot see: declared adverts and comments go although they vary, and the paragraphs of
+    a declared article stay although shared.
 
-    Null or empty html gives empty text. A page without a host, or alone on it, is judged by its markup
-    only. Repeated rows each get their own result. Lines are joined by a line feed.
+    Null or empty html gives empty text. A page without a host, or alone on it with its copies, is judged
+    by its markup only. Repeated rows each get their own result. Lines are joined by a line feed.
     """
     raw = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
     )
     path = F.regexp_extract("url", _ADDRESS, 2)
+    query = F.concat(F.lit("&"), F.nullif(F.regexp_extract("url", _ADDRESS, 3), F.lit("")))
     parsed = scratch_table(
         raw.mapInArrow(_parse, from_arrow_schema(_PARSED)).select(
             F.monotonically_increasing_id().alias("page"),
@@ -53,12 +57,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             "url",
             F.lower(F.regexp_extract("url", _ADDRESS, 1)).alias("host"),
             F.concat(path, F.lit(" "), F.hex(F.crc32("title"))).alias("place"),
+            F.coalesce(F.regexp_replace(query, _TRACKING, ""), F.lit("")).alias("query"),
             F.col("lines.text").alias("lines"),
             F.col("lines.is_prose").alias("is_prose"),
             F.transform("lines.text", lambda line: F.hash(line)).alias("outline"),
         )
     )
     outlines = parsed.where("host <> '' AND size(outline) > 0").drop("page_id", "url", "lines")
+    outlines = _split_by_query(outlines)
     paired = salted_join(outlines, _neighbours(outlines), ["host", "place"], "inner")
     shared = paired.mapInArrow(_difference, from_arrow_schema(_SHARED))
 
@@ -72,29 +78,76 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_query(outlines: DataFrame) -> DataFrame:
+    """Make the query string part of the place on hosts whose places all show the same lines."""
+    places = outlines.groupBy("host", "place").agg(
+        F.min("outline").alias("outline"), (F.min("query") != F.max("query")).alias("has_queries")
+    )
+    by_query = (F.min("outline") == F.max("outline")) & F.bool_or("has_queries")
+    hosts = places.groupBy("host").agg(by_query.alias("by_query")).where("by_query")
+    place = F.concat_ws(" ", "place", F.when(F.col("by_query"), F.col("query")))
+    return join_lookup(outlines, hosts, ["host"]).withColumn("place", place).drop("query", "by_query")
+
+
 def _neighbours(outlines: DataFrame) -> DataFrame:
-    """For each place of a host, the line hashes of the places just before and after it.
+    """For each place of a host, the nearest different outlines ``before`` and ``after`` it, however far.
+
+    Places are cut into ranges of equal size, so a host of any size is spread over all tasks. Each range
+    is searched alone. From outside, only the outlines nearest to its two ends can be seen, so a second
+    search among those finds what lies beyond each range.
 
-    Places are numbered in path order and handled in small blocks, each with the edges of the blocks
-    beside it. A host of any size is thereby spread over all tasks.
+    A page may differ from the outline that stands for its place and yet be a copy of all the other
+    places. ``last_resort`` gives it the partner that those copies have.
     """
     places = outlines.groupBy("host", "place").agg(F.min("outline").alias("outline"))
-    ranked = running_totals(places, ["host"], "place", F.lit(1)).withColumnRenamed("before", "rank")
-    blocks = [F.floor((F.col("rank") + step) / _PLACES_PER_BLOCK) for step in (0, -_REACH, _REACH)]
-    in_block = Window.partitionBy("host", "block").orderBy("rank")
-    nearby = [
-        beside(F.struct("place", "outline"), distance).over(in_block)
-        for distance in range(1, _REACH + 1)
-        for beside in (F.lag, F.lead)
-    ]
+    ranged = checkpoint(places.repartitionByRange("host", "place").withColumn("range", F.spark_partition_id()))
+    within = _nearest_outlines(ranged, ["host", "range"])
+    ends = (
+        within.where("size(before) = 0 OR size(after) = 0")
+        .repartition("host")
+        .select("host", "range", F.inline(F.concat("before", F.array(F.struct("place", "outline")), "after")))
+        .distinct()
+    )
+    beyond = (
+        _nearest_outlines(ends, ["host"])
+        .groupBy("host", "range")
+        .agg(F.min_by("before", "place").alias("earlier"), F.max_by("after", "place").alias("later"))
+        # Only the first and last host of a range can cross a cut: two rows per range at most.
+        .where("size(earlier) > 0 OR size(later) > 0")
+    )
     return (
-        ranked.withColumn("block", F.explode(F.array_distinct(F.array(*blocks))))
-        .withColumn("neighbours", F.array(*nearby))
-        .where(F.col("block") == blocks[0])
-        .select("host", "place", F.array_compact("neighbours").alias("neighbours"))
+        within.join(F.broadcast(beyond), ["host", "range"], "left")
+        .withColumn("before", F.coalesce(F.concat("before", "earlier"), "before"))
+        .withColumn("after", F.coalesce(F.concat("after", "later"), "after"))
+        .withColumns({side: _first_different(F.col(side)) for side in ("before", "after")})
+        .withColumn("last_resort", F.when(F.greatest(F.size("before"), F.size("after")) == 1, F.col("outline")))
+        .select("host", "place", "before", "after", "last_resort")
     )
 
 
+def _nearest_outlines(places: DataFrame, keys: list[str]) -> DataFrame:
+    """Append ``before`` and ``after``: the group's nearest places that differ from each other in outline.
+
+    Each side holds one more than a page needs, as one may be a copy of that page. Walking along, every
+    place goes to the front of the list and pushes back the entries that stood ahead of its own outline.
+    """
+    for side, order in (("before", F.asc("place")), ("after", F.desc("place"))):
+        passed = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        entries = [f"{side}_{n}" for n in range(_N_PARTNERS + 1)]
+        ahead, is_pushed = F.struct("place", "outline"), F.lit(True)
+        for entry in entries:
+            places = places.withColumn(entry, F.last(F.when(is_pushed, ahead), True).over(passed))
+            ahead = F.col(entry)
+            is_pushed &= ahead["outline"] != F.col("outline")
+        places = places.withColumn(side, F.array_compact(F.array(*entries))).drop(*entries)
+    return places
+
+
+def _first_different(places: Column) -> Column:
+    firsts = F.filter(places, lambda place, n: F.array_position(places["outline"], place["outline"]) == n + 1)
+    return F.slice(firsts, 1, _N_PARTNERS + 1)
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in portions(batch["html"]):
@@ -113,8 +166,18 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _template_lines(page: dict) -> list[bool]:
-    others = [other for other in page["neighbours"] if other["outline"] != page["outline"]]
-    others.sort(key=lambda other: -len(commonprefix([page["place"], other["place"]])))
-    aligned = [set(common_subsequence(page["outline"], other["outline"])) for other in others[:2]]
+    aligned = [set(common_subsequence(page["outline"], other)) for other in _partners(page)]
     shared = set.intersection(*aligned) if aligned else ()
     return [line in shared and not is_prose for line, is_prose in enumerate(page["is_prose"])]
+
+
+def _partners(page: dict) -> list[list[int]]:
+    """The outlines at the most similar paths that are copies neither of the page nor of each other."""
+    sides = ([other for other in page[side] if other["outline"] != page["outline"]] for side in ("before", "after"))
+    others = list(filter(None, chain.from_iterable(zip_longest(*sides))))
+    others.sort(key=lambda other: -len(commonprefix([page["place"], other["place"]])))
+    partners = []
+    for outline in [other["outline"] for other in others] or [page["last_resort"]]:
+        if outline not in (None, page["outline"], *partners):
+            partners.append(outline)
+    return partners[:_N_PARTNERS]

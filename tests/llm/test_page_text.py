@@ -1,5 +1,6 @@
 """All pages and addresses in this module are made up for the tests."""
 
+import random
 import re
 from html import unescape
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from examlake.llm import jobs
 from examlake.llm.alignment import common_subsequence
 from examlake.llm.html_lines import read_page
-from examlake.llm.page_text import extract_main_text
+from examlake.llm.page_text import _neighbours, extract_main_text
 from tests.llm.support import read_rows
 from tests.support import assert_rows
 
@@ -73,6 +74,49 @@ def test_copies_lone_pages_and_odd_rows(spark):
     assert texts_of(spark, []).isEmpty()
 
 
+def assert_texts(spark, cases):
+    rows = [(n, url, unmarked("Menu", *body, "End")) for n, (url, body, _) in enumerate(cases)]
+    assert_rows(texts_of(spark, rows), [(n, text) for n, (_, _, text) in enumerate(cases)])
+
+
+def test_partners_are_found_beyond_any_number_of_copies(spark, as_if_large):
+    story, reprint = (["A story"], "A story"), (["A story", "Reprinted"], "A story\nReprinted")
+    cases = [(f"run.example/{n:03}", *story) for n in range(300)]
+    cases += [(f"turns.example/{n:03}", *(story, reprint)[n % 2]) for n in range(300)]
+    cases += [(f"{host}.example/last", ["Another"], "Another") for host in ("run", "turns")]
+    cases += [(f"same.example/{n}", ["A story"], "Menu\nA story\nEnd") for n in range(10)]
+    assert_texts(spark, cases)
+
+
+def test_query_strings_tell_pages_apart_where_paths_and_titles_do_not(spark, as_if_large):
+    cases = [(f"one.example/show?id={n:03}", ["Not found"], "Not found") for n in range(200)]
+    cases += [(f"one.example/show?id={n}", [f"Story {n}"], f"Story {n}") for n in range(200, 220)]
+    for n in range(3):
+        cases += [(f"alias{n}.example/show?id={k}", [f"Story {k}"], f"Story {k}") for k in range(3)]
+        cases += [(f"alias{n}.example/", [f"Story {n}"], f"Story {n}")]
+        visit = ["A story", f"Visit {n}"]
+        cases += [(f"lone.example/show?utm_source={n}&id=1#{n}", visit, f"Menu\nA story\nVisit {n}\nEnd")]
+        cases += [(f"paths.example/1?view={n}", visit, f"A story\nVisit {n}")]
+    assert_texts(spark, [*cases, ("paths.example/2", ["Another"], "Another")])
+
+
+def test_neighbours_equal_a_search_of_the_whole_host(spark, as_if_large):
+    def nearest(host, places):
+        found = {}
+        for _, place, outline in (row for row in places if row[0] == host):
+            found.setdefault(outline[0], place)
+        return " ".join(list(found.values())[:3])
+
+    draw = random.Random(0).choices
+    hosts = sorted(draw("abcde", [1, 60, 3, 30, 6], k=500))
+    rows = [(host, f"/{n:03}", draw(range(6), [200, 30, 3, 1, 1, 1])) for n, host in enumerate(hosts)]
+    found = _neighbours(spark.createDataFrame(rows, "host string, place string, outline array<int>"))
+    assert_rows(
+        found.select("place", F.array_join("before.place", " "), F.array_join("after.place", " ")),
+        [(row[1], nearest(row[0], rows[:n][::-1]), nearest(row[0], rows[n + 1 :])) for n, row in enumerate(rows)],
+    )
+
+
 @pytest.mark.parametrize(
     "html, lines",
     [

@@ -162,11 +162,14 @@ def _curves(items: np.ndarray, abilities: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.clip(c + (1 - c) * knows, 1e-9, 1 - 1e-9), slopes
 
 
-def _posteriors(bits, n_sheets, n_items, items) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each block, its answers and each sheet's probabilities over the ability grid."""
-    for packed, height, width, parameters in zip(
-        *(column.to_pylist() for column in (bits, n_sheets, n_items, items))
-    ):
+def _posteriors(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each block, its answers and each sheet's probabilities over the ability grid.
+
+    A batch of blocks can hold millions of sheets. So only one block is unpacked at a time, and callers
+    hand its result back to Spark before they take the next.
+    """
+    for block in (block for batch in batches for block in zip(*batch)):
+        packed, height, width, parameters = (value.as_py() for value in block)
         right = np.unpackbits(np.frombuffer(packed, np.uint8), count=height * width)
         right = right.reshape(height, width).astype(float)
         chance, _ = _curves(np.reshape(parameters, (width, 3)), _GRID)
@@ -175,26 +178,21 @@ def _posteriors(bits, n_sheets, n_items, items) -> Iterator[tuple[np.ndarray, np
         yield right, weights / weights.sum(axis=1, keepdims=True)
 
 
-def _expected_counts(
-    bits: pa.Array, n_sheets: pa.Array, n_items: pa.Array, items: pa.Array
-) -> pa.Array:
+def _as_row(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays([0, values.size], values.ravel())
+
+
+def _expected_counts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """The expected number of sheets at each ability, then of right answers to each item there."""
-    counts = [
-        np.vstack([posterior.sum(axis=0), right.T @ posterior]).ravel()
-        for right, posterior in _posteriors(bits, n_sheets, n_items, items)
-    ]
-    return pa.array(counts, pa.list_(pa.float64()))
-
-
-def _estimate_abilities(
-    bits: pa.Array, n_sheets: pa.Array, n_items: pa.Array, items: pa.Array
-) -> pa.Array:
-    abilities, errors = [], []
-    for _, posterior in _posteriors(bits, n_sheets, n_items, items):
-        abilities.append(posterior @ _GRID)
-        errors.append(np.sqrt(np.maximum(posterior @ _GRID**2 - abilities[-1] ** 2, 0)))
-    columns = [pa.array(values, pa.list_(pa.float64())) for values in (abilities, errors)]
-    return pa.StructArray.from_arrays(columns, ["ability", "ability_error"])
+    for right, posterior in _posteriors(batches):
+        yield _as_row(np.vstack([posterior.sum(axis=0), right.T @ posterior]))
+
+
+def _estimate_abilities(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    for _, posterior in _posteriors(batches):
+        ability = posterior @ _GRID
+        error = np.sqrt(np.maximum(posterior @ _GRID**2 - ability**2, 0))
+        yield pa.StructArray.from_arrays([_as_row(ability), _as_row(error)], ["ability", "ability_error"])
 
 
 def _refit_items(counts: pa.Array, items: pa.Array) -> pa.Array:

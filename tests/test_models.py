@@ -1,11 +1,12 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from examlake.models import NotConverged
+from examlake.models import NotConverged, item_response
 from examlake.models.classifier import train_classifier
 from examlake.models.clusters import fit_centres
 from examlake.models.item_response import calibrate
@@ -17,7 +18,7 @@ from examlake.plans.school import models
 from examlake.plans.school.data import load_candidates
 from examlake.plans.university.reports import cohort_score_regression
 from examlake.sources.tables import load_table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 
 def least_squares(target, numeric, categorical) -> list[float]:
@@ -151,6 +152,41 @@ def test_linking_keeps_the_gap_between_unequally_able_groups(spark):
     assert_rows(middle_items.groupBy("booklet").avg("difficulty"), [(0, 0.0), (1, 0.0)], tolerance=0.2)
 
 
+@pytest.fixture
+def sheets_of_one_task(spark):
+    """Sheets that are packed into 400 blocks, all of which reach Python in one batch."""
+    pattern = "right(lpad(bin(xxhash64(id)), 64, '0'), 45) AS pattern"
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        yield spark.range(0, 200_000, 1, 1).selectExpr("'x' AS booklet", "sin(id) AS known", pattern)
+
+
+def watch_task_memory(monkeypatch, path):
+    """Returns a function for the most bytes that a task has held since, while going through its blocks."""
+    posteriors = item_response._posteriors
+
+    def watched(*columns):
+        blocks = posteriors(*columns)
+        # The first result makes a new worker import modules, which are not what is measured.
+        yield next(blocks)
+        tracemalloc.start()
+        try:
+            yield from blocks
+            with path.open("a") as peaks:
+                print(tracemalloc.get_traced_memory()[1], file=peaks)
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(item_response, "_posteriors", watched)
+    return lambda: max(map(int, path.read_text().split()))
+
+
+def test_scoring_holds_one_block_of_sheets_at_a_time(sheets_of_one_task, monkeypatch, tmp_path):
+    fitted = calibrate(sheets_of_one_task, ["booklet"], "pattern", tolerance=1)
+    most_bytes = watch_task_memory(monkeypatch, tmp_path / "peaks")
+    assert_rows(fitted.abilities().select(F.count("ability"), F.count("ability_error")), [(200_000, 200_000)])
+    assert most_bytes() < 2_000_000
+
+
 def test_scaled_scores_follow_the_published_ones(spark, sample_dir):
     scaled = models.item_response_calibration(spark, sample_dir).where("area = 'mt'")
     published = load_candidates(spark, sample_dir).where("nu_nota_mt BETWEEN 0 AND 1000")

@@ -54,6 +54,8 @@ def compare_deliveries(published: DataFrame, files: FileTable) -> DataFrame:
     counts = (
         lines.frame.select(REGISTRATION, "line.file_id", has)
         .join(findings, REGISTRATION, "left")
+        # Otherwise every task would send counts for every file. Ranges still split a large file.
+        .repartitionByRange("file_id", REGISTRATION)
         .select("*", F.posexplode(F.lit(COMPARED)).alias("bit", "column_name"))
         .groupBy("file_id", "column_name")
         .agg(*(F.count_if(outcome == name).alias(f"n_{name}") for name in OUTCOMES))

@@ -15,6 +15,7 @@ from examlake.operators.overlap import overlapping_pairs
 from examlake.plans.recipes.writing import evenly_filed_messages
 from examlake.plans.school.sheets import find_similar_sheets
 from examlake.sources.lake import store
+from examlake.workspace import BROADCAST_LIMIT_SETTING
 from tests.support import assert_rows, plan_of, settings, tables_at
 
 NAN = float("nan")
@@ -70,6 +71,16 @@ def test_small_lookup_is_broadcast_without_shuffling_the_rows(spark):
     assert "BroadcastHashJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("limit", ["0", "20000"])
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left", "left_anti"])
+def test_large_lookup_gives_the_rows_of_a_broadcast_one(spark, how, limit):
+    facts = spark.range(9000).selectExpr("id", "nullif(id % 3000, 0) AS k", "nullif(string(id % 2), '0') AS part")
+    lookup = facts.where("id % 7 = 0 OR id < 50").withColumnRenamed("id", "label")
+    expected = join_lookup(facts, lookup, ["k", "part"], how).collect()
+    with settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        assert_rows(join_lookup(facts, lookup, ["k", "part"], how), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_salted_join_splits_a_hot_key_and_keeps_every_row(spark):
     facts = spark.range(24_000).selectExpr("id", "if(id % 4 > 0, NULL, id) AS k")

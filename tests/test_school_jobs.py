@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from examlake.crosscheck import expand, sql_for
-from examlake.plans.school import data, fairness, publish, quality, sheets, updates, zones
+from examlake.operators import joins
+from examlake.plans.school import changes, data, fairness, publish, quality, sheets, updates, zones
 from examlake.sources.tables import load_table
 from examlake.sources.warehouse import Database, empty_database
+from examlake.workspace import BROADCAST_LIMIT_SETTING
 from tests.odd_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, run_sql, settings
 
 
 def test_publishing_resumes_after_a_stop_in_each_stage(spark, odd_dir, tmp_path, monkeypatch):
@@ -133,3 +135,23 @@ def test_only_the_planted_item_is_unfair_although_one_sex_scores_higher(spark, t
     (flagged,) = items.where("is_flagged").collect()
     assert flagged.item_position == planted
     assert flagged.delta == pytest.approx(-2.35 * 1.2, abs=0.5)
+
+
+def test_a_large_delivery_shuffles_little_more_than_the_registrations_it_restates(spark, monkeypatch):
+    filled = {"nu_inscricao": "id", "nu_ano": "2019", "nu_idade": "17"}
+    columns = (f"CAST({filled.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in data.COLUMN_TYPES.items())
+    published = spark.range(20_000).selectExpr(*columns)
+    lines = ["NU_INSCRICAO;NU_ANO;NU_IDADE", *(f"{40 * i};2019;{17 + i % 2}" for i in range(600))]
+    delivery = (1, "MICRODADOS.csv", datetime(2020, 1, 1), "\n".join(lines).encode())
+    files = spark.createDataFrame([delivery], "file_id long, file_name string, landed_at timestamp, file_bytes binary")
+    salted_join, shuffled = joins.salted_join, []
+
+    def counted(rows, *rest):
+        shuffled.append(rows.count())
+        return salted_join(rows, *rest)
+
+    monkeypatch.setattr(joins, "salted_join", counted)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        report = changes.compare_deliveries(published, data.exam_files(files))
+        assert_rows(report, [(1, "nu_ano", 100, 500, 0, 0, 0), (1, "nu_idade", 100, 250, 0, 0, 250)])
+    assert 500 <= sum(shuffled) < 1000

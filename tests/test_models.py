@@ -187,6 +187,13 @@ def test_scoring_holds_one_block_of_sheets_at_a_time(sheets_of_one_task, monkeyp
     assert most_bytes() < 2_000_000
 
 
+def test_fitting_and_linking_hold_one_block_of_sheets_at_a_time(sheets_of_one_task, monkeypatch, tmp_path):
+    most_bytes = watch_task_memory(monkeypatch, tmp_path / "peaks")
+    fitted = calibrate(sheets_of_one_task, ["booklet"], "pattern", tolerance=1)
+    assert fitted.linked_to("known").items().count() == 45
+    assert most_bytes() < 2_000_000
+
+
 def test_scaled_scores_follow_the_published_ones(spark, sample_dir):
     scaled = models.item_response_calibration(spark, sample_dir).where("area = 'mt'")
     published = load_candidates(spark, sample_dir).where("nu_nota_mt BETWEEN 0 AND 1000")

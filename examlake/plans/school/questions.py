@@ -25,7 +25,7 @@ LARGE_DRIFT = 0.3
 SURE_DRIFT = 3
 
 
-def current_items(entries: DataFrame) -> DataFrame:
+def resolve_entries(entries: DataFrame) -> DataFrame:
     """Each listed item's question by its newest entry, and its edition by its booklet's newest entry."""
     newest = entries.groupBy(*ITEM).agg(F.max(F.struct("entry_id", YEAR, "question_id")).alias("entry"))
     position = F.col("item_position")
@@ -37,6 +37,11 @@ def current_items(entries: DataFrame) -> DataFrame:
     )
 
 
+def current_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The question and edition of every listed position that is not annulled."""
+    return resolve_entries(load_table(spark, data_dir, "booklet_questions")).select(*ITEM, "question_id", YEAR)
+
+
 def rate_questions(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """Each question's share right over all booklets of an edition, and how far the booklets disagree.
 
@@ -135,7 +140,7 @@ def equate_editions(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     by the candidates' ability, and from ``mean_right`` by the test's difficulty. Editions without anchors
     or sheets on both sides have no row, and the line is null where it would divide by a spread of zero.
     """
-    sheets = join_lookup(sheets_of(candidates, keep=()), _anchor_keys(current_items(entries)), BOOKLET, "inner")
+    sheets = join_lookup(sheets_of(candidates, keep=()), _anchor_keys(resolve_entries(entries)), BOOKLET, "inner")
     on_anchors = grade(sheets.withColumn("given", F.col("answers"))).selectExpr(
         *EDITION, "is_later", "n_right AS score", "anchor_key AS answer_key", "given AS answers"
     )
@@ -174,7 +179,7 @@ def _answered_items(candidates: DataFrame, entries: DataFrame, how: str = "left"
     """Sheets are summed where they are read, so both sides of the join have one row per item."""
     tallies = tally_positions(sheets_of(candidates), BOOKLET).where("is_item")
     counts = tallies.select(*BOOKLET, F.col("position").alias("item_position"), "n_sheets", "n_right")
-    return counts.join(current_items(entries), ITEM, how)
+    return counts.join(resolve_entries(entries), ITEM, how)
 
 
 def _in_both_links(frame: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ those per booklet, and each booklet's items are refitted from the sums alone.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,6 +32,8 @@ _LOG_PRIOR = -0.5 * _GRID**2 - np.log(np.exp(-0.5 * _GRID**2).sum())
 _ITEM_MEAN = np.array([0.0, 0.0, np.log(0.2 / 0.8)])
 _ITEM_PRECISION = 1 / np.array([0.5, 2.0, 0.5]) ** 2
 _OWN_SCALE = {"origin": 0.0, "unit": 1.0}
+# A block's bits are kept in strips of this length; see _map_blocks.
+_STRIP_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,9 @@ class Calibration:
         return self._estimates().withColumns({"ability": ability, "ability_error": error}).drop(*_OWN_SCALE)
 
     def _estimates(self) -> DataFrame:
-        estimate = F.arrow_udf(_estimate_abilities, "ability array<double>, ability_error array<double>")
         blocks, shared = join_lookup(self.blocks, self.parameters, self.booklet), [*self.booklet, *_OWN_SCALE]
         return (
-            blocks.withColumn("estimates", estimate("bits", "n_sheets", "n_items", "items"))
-            .select(*shared, "sheets", "estimates.*")
+            _map_blocks(blocks, [*shared, "sheets"], _estimate_abilities, ["ability", "ability_error"])
             .select(*shared, F.inline(F.arrays_zip("sheets", "ability", "ability_error")))
             .select(*shared, "sheets.*", "ability", "ability_error")
         )
@@ -99,7 +99,6 @@ def calibrate(
     fails if that takes over ``max_steps``. Each booklet has a scale of its own until it is linked.
     """
     blocks = checkpoint(_pack(sheets, booklet, pattern))
-    expect = F.arrow_udf(_expected_counts, "array<double>")
     refit = F.arrow_udf(_refit_items, "struct<items: array<array<double>>, shift: double>")
     start = F.array_repeat(F.lit(_ITEM_MEAN.tolist()), F.col("n_items"))
     parameters = measure(
@@ -107,8 +106,7 @@ def calibrate(
     )
     for step in range(1, max_steps + 1):
         counts = (
-            join_lookup(blocks.drop("sheets"), parameters, booklet)
-            .withColumn("counts", expect("bits", "n_sheets", "n_items", "items"))
+            _map_blocks(join_lookup(blocks.drop("sheets"), parameters, booklet), booklet, _expected_counts, ["counts"])
             .select(*booklet, F.posexplode_outer("counts"))
             .groupBy(*booklet, "pos")
             .agg(F.sum("col").alias("total"))
@@ -136,19 +134,20 @@ def _pack(sheets: DataFrame, booklet: Sequence[str], pattern: str) -> DataFrame:
             for members in places.group_by(booklet).aggregate([("at", "list")])["at_list"]:
                 block = batch.take(members.values)
                 digits = np.frombuffer("".join(block[pattern].to_pylist()).encode(), np.uint8)
+                bits = np.packbits(digits == ord("1")).tobytes()
                 yield pa.record_batch(
                     {
                         **{name: block[name][:1] for name in booklet},
                         "sheets": pa.ListArray.from_arrays([0, len(block)], block["sheet"]),
                         "n_sheets": pa.array([len(block)], pa.int32()),
                         "n_items": pa.array([len(digits) // len(block)], pa.int32()),
-                        "bits": [np.packbits(digits == ord("1")).tobytes()],
+                        "bits": [[bits[at : at + _STRIP_BYTES] for at in range(0, len(bits) or 1, _STRIP_BYTES)]],
                     }
                 )
 
     types = dict(rows.dtypes)
     schema = ", ".join(f"{name} {types[name]}" for name in booklet)
-    schema += f", sheets array<{types['sheet']}>, n_sheets int, n_items int, bits binary"
+    schema += f", sheets array<{types['sheet']}>, n_sheets int, n_items int, bits array<binary>"
     return rows.sortWithinPartitions(*booklet).mapInArrow(pack, schema)
 
 
@@ -162,37 +161,72 @@ def _curves(items: np.ndarray, abilities: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.clip(c + (1 - c) * knows, 1e-9, 1 - 1e-9), slopes
 
 
-def _posteriors(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each block, its answers and each sheet's probabilities over the ability grid.
+def _map_blocks(
+    blocks: DataFrame,
+    keep: Sequence[str],
+    compute: Callable[[np.ndarray, np.ndarray], list[np.ndarray]],
+    results: Sequence[str],
+) -> DataFrame:
+    """Each block's columns ``keep``, and the ``results`` that ``compute`` makes of its answers and posterior.
 
-    A batch of blocks can hold millions of sheets. So only one block is unpacked at a time, and callers
-    hand its result back to Spark before they take the next.
+    Spark fills an Arrow batch with thousands of rows, so a row per block would hand Python all of a task's
+    sheets at once. A block therefore travels as a row per strip, the last of which has its other columns.
     """
-    for block in (block for batch in batches for block in zip(*batch)):
-        packed, height, width, parameters = (value.as_py() for value in block)
+    others = F.array(F.struct(*keep, "n_sheets", "n_items", "items")).alias("block")
+    strips = blocks.select(F.inline(F.reverse(F.arrays_zip(F.reverse("bits").alias("strip"), others))))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, right, posterior in _posteriors(batches):
+            columns = [*map(block.field, keep), *map(_as_row, compute(right, posterior))]
+            yield pa.record_batch(columns, [*keep, *results])
+
+    computed = (F.lit(None).cast("array<double>").alias(name) for name in results)
+    return strips.mapInArrow(apply, blocks.select(*keep, *computed).schema)
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, bytes]]:
+    """Each block's columns and its bits, whose strips may lie in several batches."""
+    strips = []
+    for batch in batches:
+        start = 0
+        for last in np.flatnonzero(batch["block"].is_valid()):
+            yield batch["block"].slice(last, 1), b"".join(strips + batch["strip"][start : last + 1].to_pylist())
+            strips, start = [], last + 1
+        strips += batch["strip"][start:].to_pylist()
+
+
+def _posteriors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, np.ndarray, np.ndarray]]:
+    """Each block, its answers and each sheet's probabilities over the ability grid.
+
+    Only one block is unpacked at a time, and callers hand its result back to Spark before they take the next.
+    """
+    for block, packed in _whole_blocks(batches):
+        height, width, parameters = (block.field(name)[0].as_py() for name in ("n_sheets", "n_items", "items"))
         right = np.unpackbits(np.frombuffer(packed, np.uint8), count=height * width)
         right = right.reshape(height, width).astype(float)
         chance, _ = _curves(np.reshape(parameters, (width, 3)), _GRID)
-        fit = right @ np.log(chance / (1 - chance)) + np.log(1 - chance).sum(axis=0) + _LOG_PRIOR
-        weights = np.exp(fit - fit.max(axis=1, keepdims=True))
-        yield right, weights / weights.sum(axis=1, keepdims=True)
+        # In place, since every temporary would be as large as the block.
+        weights = right @ np.log(chance / (1 - chance))
+        weights += np.log(1 - chance).sum(axis=0)
+        weights += _LOG_PRIOR
+        weights -= weights.max(axis=1, keepdims=True)
+        np.exp(weights, out=weights)
+        weights /= weights.sum(axis=1, keepdims=True)
+        yield block, right, weights
 
 
 def _as_row(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays([0, values.size], values.ravel())
 
 
-def _expected_counts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+def _expected_counts(right: np.ndarray, posterior: np.ndarray) -> list[np.ndarray]:
     """The expected number of sheets at each ability, then of right answers to each item there."""
-    for right, posterior in _posteriors(batches):
-        yield _as_row(np.vstack([posterior.sum(axis=0), right.T @ posterior]))
+    return [np.vstack([posterior.sum(axis=0), right.T @ posterior])]
 
 
-def _estimate_abilities(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    for _, posterior in _posteriors(batches):
-        ability = posterior @ _GRID
-        error = np.sqrt(np.maximum(posterior @ _GRID**2 - ability**2, 0))
-        yield pa.StructArray.from_arrays([_as_row(ability), _as_row(error)], ["ability", "ability_error"])
+def _estimate_abilities(_: np.ndarray, posterior: np.ndarray) -> list[np.ndarray]:
+    ability = posterior @ _GRID
+    return [ability, np.sqrt(np.maximum(posterior @ _GRID**2 - ability**2, 0))]
 
 
 def _refit_items(counts: pa.Array, items: pa.Array) -> pa.Array:

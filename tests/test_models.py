@@ -154,7 +154,7 @@ def test_linking_keeps_the_gap_between_unequally_able_groups(spark):
 
 @pytest.fixture
 def sheets_of_one_task(spark):
-    """Sheets that are packed into 400 blocks, all of which reach Python in one batch."""
+    """Sheets that are packed into 400 blocks, fewer than the rows of one Arrow batch."""
     pattern = "right(lpad(bin(xxhash64(id)), 64, '0'), 45) AS pattern"
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         yield spark.range(0, 200_000, 1, 1).selectExpr("'x' AS booklet", "sin(id) AS known", pattern)
@@ -194,6 +194,31 @@ def test_fitting_and_linking_hold_one_block_of_sheets_at_a_time(sheets_of_one_ta
     assert most_bytes() < 2_000_000
 
 
+def test_a_task_hands_python_only_a_few_of_its_blocks_at_once(sheets_of_one_task, monkeypatch, tmp_path):
+    posteriors, path = item_response._posteriors, tmp_path / "sizes"
+
+    def weighed(batch):
+        with path.open("a") as sizes:
+            print(sum(column.nbytes for column in batch), file=sizes)
+        return batch
+
+    monkeypatch.setattr(item_response, "_posteriors", lambda batches: posteriors(map(weighed, batches)))
+    linked = calibrate(sheets_of_one_task, ["booklet"], "pattern", tolerance=1).linked_to("known")
+    assert_rows(linked.abilities().select(F.count("ability")), [(200_000,)])
+    assert max(map(int, path.read_text().split())) < 250_000
+
+
+def test_blocks_that_span_batches_keep_each_sheet_with_its_answers(spark):
+    draw, widths = random.Random(7), {None: 3, "annulled": 0, "even": 512, "uneven": 701}
+    rows = [(name, i, "".join(draw.choices("01", k=width))) for name, width in widths.items() for i in range(20)]
+    sheets = spark.createDataFrame(rows, "booklet string, id int, pattern string").coalesce(1)
+    fitted = calibrate(sheets, ["booklet"], "pattern", tolerance=1)
+    in_one_batch = fitted.abilities().collect()
+    assert_rows([row[:2] for row in in_one_batch], [row[:2] for row in rows])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert_rows(fitted.abilities(), in_one_batch, tolerance=0)
+
+
 def test_scaled_scores_follow_the_published_ones(spark, sample_dir):
     scaled = models.item_response_calibration(spark, sample_dir).where("area = 'mt'")
     published = load_candidates(spark, sample_dir).where("nu_nota_mt BETWEEN 0 AND 1000")

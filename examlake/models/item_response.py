@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from examlake.models import NotConverged
 from examlake.operators.joins import join_lookup
+from examlake.session import temporary_setting
 from examlake.shipping import ship_with_tasks
 from examlake.workspace import Measured, checkpoint, measure, scratch_table
 
@@ -98,7 +99,10 @@ def calibrate(
     Stops when no item's chance of a right answer moves by ``tolerance`` at any common ability, and
     fails if that takes over ``max_steps``. Each booklet has a scale of its own until it is linked.
     """
-    blocks = checkpoint(_pack(sheets, booklet, pattern))
+    # Outside a fused stage, the sort reads all its rows before packing starts. A Python worker that made
+    # the patterns is free again by then, so a task needs one worker instead of two.
+    with temporary_setting(sheets.sparkSession, "spark.sql.codegen.wholeStage", "false"):
+        blocks = checkpoint(_pack(sheets, booklet, pattern))
     refit = F.arrow_udf(_refit_items, "struct<items: array<array<double>>, shift: double>")
     start = F.array_repeat(F.lit(_ITEM_MEAN.tolist()), F.col("n_items"))
     parameters = measure(

@@ -1,3 +1,4 @@
+import os
 import random
 import tracemalloc
 from collections import Counter, defaultdict
@@ -208,6 +209,29 @@ def test_a_task_hands_python_only_a_few_of_its_blocks_at_once(sheets_of_one_task
     assert max(map(int, path.read_text().split())) < 250_000
 
 
+def test_a_task_makes_and_packs_its_patterns_in_one_python_worker(spark, monkeypatch, tmp_path):
+    # Spark pools workers by their environment, so a new variable leaves this test no idle ones.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKER_POOL", tmp_path.name)
+    ids, path = spark.range(0, 50, 1, 1), tmp_path / "workers"
+    map_in_arrow = type(ids).mapInArrow
+
+    def noted(values):
+        with path.open("a") as workers:
+            print(os.getpid(), file=workers)
+        return values
+
+    def map_noted(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(noted(batches)), schema)
+
+    monkeypatch.setattr(type(ids), "mapInArrow", map_noted)
+    pattern = F.arrow_udf(noted, "string")(F.expr("lpad(bin(id), 6, '0')"))
+    sheets = ids.select(F.expr("id % 2 AS booklet"), pattern.alias("pattern"))
+    calibrate(sheets, ["booklet"], "pattern", tolerance=1)
+    marking_worker, packing_worker, *_ = path.read_text().split()
+    assert marking_worker == packing_worker
+    assert spark.conf.get("spark.sql.codegen.wholeStage") == "true"
+
+
 def test_blocks_that_span_batches_keep_each_sheet_with_its_answers(spark):
     draw, widths = random.Random(7), {None: 3, "annulled": 0, "even": 512, "uneven": 701}
     rows = [(name, i, "".join(draw.choices("01", k=width))) for name, width in widths.items() for i in range(20)]

similar_answer_sheets: compare small groups directly

Symptom: The search shuffled 176 MB and read back 293 MB for 62 MB of candidates.
Evidence: Each sheet became about 26 signature rows however small its school: 4.4 million rows, 118 MB written and read twice, after three shuffles of the error lists (55 MB).
Fix: Groups of up to 1,000 sheets are shuffled once, one row per sheet, and compared exactly by the existing bit masks, now built with shifts. Larger groups still meet through signatures.
Effect: at 1 GB of input CPU 597 -> 336 s, shuffle 2.95 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 118 -> 68 MB; at 6 GB of input CPU 2383 -> 779 s, shuffle 20.05 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 436 -> 71 MB; with hot keys, at 1 GB of input CPU 973 -> 818 s, shuffle 6.74 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,4 +1,6 @@
-"""An exact search for sets that share many tokens, without comparing all pairs.
+"""An exact search for sets that share many tokens, without comparing all pairs of a large group.
+
+The sets of a small group are shuffled once and compared directly. Those of a large one meet by signature.
 
 Tokens are dealt into buckets. If two sets share ``t`` tokens and there are ``(t - 1) // (k - 1)``
 buckets, some bucket holds ``k`` of the shared ones. So every choice of ``k`` tokens from one bucket
@@ -9,13 +11,14 @@ can be spared from every set. The more evenly the buckets are filled, the fewer
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from examlake.operators.joins import join_lookup
 from examlake.session import shuffle_width
 from examlake.workspace import Measured, checkpoint, measure
 
+# Up to this size, comparing a set with its whole group costs less than shuffling its dozens of signatures.
 # Longer signatures are more numerous but collide far less, so they grow by a token with each tenfold
 # of a large group. An oversized set would have too many of them, and is matched token by token.
 LARGE_GROUP = 1000
@@ -23,6 +26,7 @@ _OVERSIZED = 64
 _SHORTEST, _LONGEST = 3, 5
 # A signature held by more sets than this is split over several tasks.
 HOT_SIGNATURE = 2000
+# A power of two.
 _MASK_WORDS = 4
 
 
@@ -45,13 +49,70 @@ def overlapping_pairs(
     if min_overlap < 1:
         raise ValueError("min_overlap must be at least 1.")
     rows = frame.select(*keys, F.col(owner).alias("owner"), F.sort_array(tokens).alias("_tokens"))
-    members = checkpoint(rows.where(F.size("_tokens") >= min_overlap).distinct())
+    members = checkpoint(rows.where(F.size("_tokens") >= min_overlap))
+    large = measure(members.groupBy(*keys).count().where(F.col("count") > large_group).select(*keys))
+    in_small, in_large = (join_lookup(members, large, keys, how) for how in ("left_anti", "left_semi"))
+    return _best_per_pair(_compare_directly(in_small, keys, min_overlap), keys).unionByName(
+        _compare_by_signature(in_large, keys, min_overlap, large_group, hot_signature, n_alternatives)
+    )
+
+
+def _compare_directly(members: DataFrame, keys: Sequence[str], min_overlap: int) -> DataFrame:
+    """Every two members of a group whose ``overlap`` reaches ``min_overlap``.
+
+    Tokens that have a bit of their own are counted in the masks, and only the others travel as an array.
+    """
+    masks = {f"_mask{word}": _mask(word) for word in range(_MASK_WORDS)}
+    n_bits = 64 * _MASK_WORDS
+    # Repeats are dropped by a window, because it shares the join's shuffle and sort.
+    repeats = Window.partitionBy("_group", "owner", *masks, "_others").orderBy("owner")
+    masked = (
+        members.withColumn("_others", F.filter("_tokens", lambda token: token >= n_bits))
+        .withColumn("_tokens", F.filter("_tokens", lambda token: token < n_bits))
+        .withColumns({"_group": F.struct(*keys), **masks})
+        .repartition(shuffle_width(members.sparkSession), "_group")
+        .withColumn("_copy", F.row_number().over(repeats))
+        .where("_copy = 1")
+    )
+    pairs = masked.alias("a").join(masked.alias("b").hint("merge"), F.expr("a._group = b._group AND a.owner < b.owner"))
+    # Intersecting arrays is slow, so it is done only for the few pairs that may qualify.
+    in_masks = F.expr(" + ".join(f"bit_count(a.{name} & b.{name})" for name in masks))
+    may_qualify = in_masks + F.least(F.size("a._others"), F.size("b._others")) >= min_overlap
+    overlap = F.when(may_qualify, in_masks + F.size(F.array_intersect("a._others", "b._others")))
+    return (
+        pairs.withColumn("overlap", overlap)
+        .where(F.col("overlap") >= min_overlap)
+        .selectExpr("a._group.*", "a.owner AS owner_a", "b.owner AS owner_b", "overlap")
+    )
+
+
+def _best_per_pair(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The highest ``overlap`` of each two owners. One group can give many pairs, so they are spread first."""
+    best_first = Window.partitionBy("owner_a", "owner_b", *keys).orderBy(F.desc("overlap"))
+    return (
+        pairs.repartition(shuffle_width(pairs.sparkSession), "owner_a", *keys)
+        .withColumn("_rank", F.row_number().over(best_first))
+        .where("_rank = 1")
+        .drop("_rank")
+    )
+
+
+def _compare_by_signature(
+    members: DataFrame,
+    keys: Sequence[str],
+    min_overlap: int,
+    large_group: int,
+    hot_signature: int,
+    n_alternatives: int,
+) -> DataFrame:
+    """The overlapping pairs, found by comparing only the members that share a signature."""
     # Equal sets are searched for once, however many owners they have.
+    is_shared = (F.min("owner") < F.max("owner")).alias("_is_shared")
     sets = checkpoint(
-        members.groupBy(*keys, "_tokens").count().withColumn("_set", F.monotonically_increasing_id())
+        members.groupBy(*keys, "_tokens").agg(is_shared).withColumn("_set", F.monotonically_increasing_id())
     )
     described = _describe(sets, keys, min_overlap, large_group)
-    with_itself = sets.where("count > 1").select("_set", "_set")
+    with_itself = sets.where("_is_shared").select("_set", "_set")
     usual = described.frame.where(F.size("_tokens") <= _OVERSIZED)
     pairs = _candidate_pairs(usual, min_overlap, n_alternatives, hot_signature).union(with_itself)
     if described.metrics["n_oversized"]:
@@ -60,7 +121,7 @@ def overlapping_pairs(
 
     involved = candidates.frame.select(F.explode(F.array("_set_a", "_set_b")).alias("_set"))
     suspects = join_lookup(sets, candidates.derive(involved.distinct()), ["_set"], "left_semi")
-    owners = measure(join_lookup(members, suspects, [*keys, "_tokens"], "inner"))
+    owners = measure(join_lookup(members, suspects, [*keys, "_tokens"], "inner").distinct())
 
     def with_owners(pairs: DataFrame, side: str, *carried: str) -> DataFrame:
         named = (f"{name} AS {name}_{side}" for name in ("_set", "_tokens", "owner"))
@@ -70,7 +131,7 @@ def overlapping_pairs(
     # One set with many owners gives many results, so its first owners are spread before they fan out.
     halves = with_owners(candidates.frame, "a", *keys)
     return (
-        with_owners(halves.repartition(shuffle_width(frame.sparkSession), "owner_a"), "b")
+        with_owners(halves.repartition(shuffle_width(members.sparkSession), "owner_a"), "b")
         .withColumn("overlap", F.size(F.array_intersect("_tokens_a", "_tokens_b")))
         .where((F.col("overlap") >= min_overlap) & (F.col("owner_a") != F.col("owner_b")))
         .groupBy(
@@ -92,7 +153,7 @@ def _describe(sets: DataFrame, keys: Sequence[str], min_overlap: int, large_grou
     masks = {f"_mask{word}": _mask(word) for word in range(_MASK_WORDS)}
     return measure(
         join_lookup(sets, groups.where("_n_sets > 1"), keys, "inner")
-        .drop(*keys, "count")
+        .drop(*keys, "_is_shared")
         .repartition(shuffle_width(sets.sparkSession), "_set")
         .withColumns(masks)
         .withColumn("_folded", F.size("_tokens") - sum(map(F.bit_count, masks))),
@@ -149,7 +210,7 @@ def _mask(word: int) -> Column:
     """One 64-bit word of a bit mask of the tokens, which wrap when they run past its end."""
     return F.expr(
         f"aggregate(_tokens, 0L, (bits, token) -> "
-        f"if(token div 64 % {_MASK_WORDS} = {word}, bits | shiftleft(1L, token % 64), bits))"
+        f"if(shiftright(token, 6) & {_MASK_WORDS - 1} = {word}, bits | shiftleft(1L, token & 63), bits))"
     )
 
 

@@ -126,7 +126,16 @@ def test_rebalance_to_a_fixed_number_of_tasks(spark):
 
 @pytest.mark.parametrize(
     "universe, size, min_overlap, large",
-    [(40, 22, 14, 5000), (40, 22, 14, 3), (600, 70, 12, 3), (300, 66, 20, 30), (600, 9, 1, 3), (30, 5, 2, 3)],
+    [
+        (40, 22, 14, 5000),
+        (40, 22, 14, 70),
+        (40, 22, 14, 3),
+        (600, 70, 12, 5000),
+        (600, 70, 12, 3),
+        (300, 66, 20, 30),
+        (600, 9, 1, 3),
+        (30, 5, 2, 3),
+    ],
 )
 def test_overlap_search_misses_no_pair(spark, universe, size, min_overlap, large):
     draw = random.Random(1)
@@ -144,6 +153,45 @@ def test_overlap_search_misses_no_pair(spark, universe, size, min_overlap, large
     assert_rows(overlapping_pairs(frame, ["k"], "id", "t", min_overlap, large, large), expected)
 
 
+def test_only_large_groups_fan_out_into_signatures(spark, monkeypatch):
+    signed, signatures = [], overlap._signatures
+    monkeypatch.setattr(overlap, "_signatures", lambda *given: signed.append(signatures(*given)) or signed[-1])
+    sizes = {"small": 4, "large": 5}
+    data = [(key, owner, [1, 2, 3, 10 + owner]) for key, size in sizes.items() for owner in range(size)]
+    frame = spark.createDataFrame(data, "k string, id int, t array<int>")
+    expected = [(key, a, b, 3) for key, size in sizes.items() for a, b in combinations(range(size), 2)]
+    assert_rows(overlapping_pairs(frame, ["k"], "id", "t", 3, large_group=4), expected)
+    assert signed[0].select("_set").distinct().count() == sizes["large"]
+
+
+@pytest.mark.parametrize("large, broadcast_limit", [(1000, "1000000"), (1, "1000000"), (4, "0")])
+def test_overlaps_of_null_empty_and_repeated_rows(spark, large, broadcast_limit):
+    data = [
+        *[(None, 1, [0, 63, 64])] * 2,
+        (None, 2, [64, 63, 0]),
+        (None, None, [0, 63, 64]),
+        (0, 3, [0, 63, 64, 255, 256]),
+        (0, 3, [0, 63, 64, 255, 256, 512]),
+        *[(0, 4, [0, 255, 256, 512])] * 2,
+        (0, 5, [256, 319, 320]),
+        (0, 6, []),
+        (0, 7, None),
+        *[(1, 8, [0, 63, 64])] * 2,
+    ]
+    frame = spark.createDataFrame(data, "k int, id int, t array<int>")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        assert_rows(overlapping_pairs(frame, ["k"], "id", "t", 3, large), [(None, 1, 2, 3), (0, 3, 4, 4)])
+        assert_rows(overlapping_pairs(frame.where("id = 6"), ["k"], "id", "t", 3, large), [])
+
+
+def test_pairs_of_a_small_group_are_spread_and_not_multiplied_by_repeats(spark):
+    data = [(0, owner, [1, 2, 300]) for owner in range(100)]
+    members = spark.createDataFrame(data * 3, "k int, owner int, _tokens array<int>")
+    pairs = overlap._compare_directly(members, ["k"], 3)
+    sizes = task_sizes(overlap._best_per_pair(pairs, ["k"]))
+    assert pairs.count() == sum(sizes) == 100 * 99 // 2 and max(sizes) < sum(sizes) / 3
+
+
 def test_one_large_school_is_searched_exactly_with_few_comparisons(spark, monkeypatch):
     signed, signatures = [], overlap._signatures
     monkeypatch.setattr(overlap, "_signatures", lambda *given: signed.append(signatures(*given)) or signed[-1])

@@ -58,3 +58,12 @@ def test_item_statistics_take_one_scan_and_one_shuffle(spark, sample_dir):
     plan = plan_of(sheets.item_statistics(spark, sample_dir))
     assert plan.count("FileScan") == plan.count("Exchange") == 1
     assert "nu_nota" not in plan
+
+
+def test_sheets_of_small_schools_cross_one_shuffle_to_meet(spark, sample_dir):
+    similar = sheets.similar_answer_sheets(spark, sample_dir)
+    assert similar.collect()
+    plan = plan_of(similar).split("== Initial Plan ==")[0]
+    assert plan.count("SortMergeJoin") == plan.count("ReusedExchange") == 1
+    below_join = plan.split("SortMergeJoin")[1]
+    assert below_join.count("Sort [") == 2 and "Broadcast" not in plan

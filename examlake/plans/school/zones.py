@@ -12,6 +12,7 @@ from examlake.operators.rows import distinct_rows, drop_columns, filter_equals,
 from examlake.plans.school.data import (
     FIELDS,
     HOME_STATE,
+    MUNICIPALITY,
     REGISTRATION,
     SCHEMA,
     SCORES,
@@ -39,6 +40,8 @@ BULKY_COLUMNS = (
     *(f"{kind}_{area}" for kind in ("tx_respostas", "tx_gabarito", "co_prova") for area in TESTED_AREAS),
     "q004",
 )
+# Rows with the same booklets repeat four long answer keys, and those of one municipality its name.
+SIMILAR_ROWS_ORDER = (*(f"co_prova_{area}" for area in TESTED_AREAS), MUNICIPALITY)
 
 
 def row_counts() -> list[Column]:
@@ -90,7 +93,7 @@ def describe_layout(zone: DataFrame) -> DataFrame:
 
 def rebalance_staged_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged zone as equally filled files, however unequal the years, and measure it."""
-    dealt = deal_into_files(load_editions(spark, data_dir), YEAR)
+    dealt = deal_into_files(load_editions(spark, data_dir), YEAR, sort_by=SIMILAR_ROWS_ORDER)
     return describe_layout(store(dealt, new_folder(spark, "staged"), [YEAR]))
 
 

@@ -120,6 +120,16 @@ def test_files_are_even_although_a_third_of_the_rows_are_copies(spark, tmp_path)
     assert all(abs(file["count"] - {2018: 450, 2019: 810}[file.year]) <= 5 for file in files)
 
 
+def test_the_order_of_dealing_changes_neither_rows_nor_file_sizes(spark):
+    frame = spark.range(0, 1000, 1, 3).selectExpr(
+        "id % 70 AS value", "nullif(id % 2, 0) AS year", "nullif(repeat('x', int(id % 7)), 'x') AS kind"
+    )
+    plain, ordered = (deal_into_files(frame, "year", 70, sort_by=order) for order in ([], ["kind"]))
+    assert_rows(ordered, frame.collect())
+    assert task_sizes(ordered) == task_sizes(plain)
+    assert_rows(deal_into_files(frame.limit(0), "year", sort_by=["kind"]), [])
+
+
 def test_rebalance_to_a_fixed_number_of_tasks(spark):
     assert task_sizes(rebalance(spark.range(0, 1000, 1, 1), 4)) == [250] * 4
 

@@ -155,3 +155,12 @@ def test_a_large_delivery_shuffles_little_more_than_the_registrations_it_restate
         report = changes.compare_deliveries(published, data.exam_files(files))
         assert_rows(report, [(1, "nu_ano", 100, 500, 0, 0, 0), (1, "nu_idade", 100, 250, 0, 0, 250)])
     assert 500 <= sum(shuffled) < 1000
+
+
+def test_rebalancing_moves_the_rows_of_one_booklet_side_by_side(spark, tmp_path, monkeypatch):
+    zone = str(tmp_path / "zone")
+    monkeypatch.setattr(zones, "new_folder", lambda *_: zone)
+    candidates = [{"nu_inscricao": i, "nu_ano": 2019, "co_prova_mt": i % 3 or None} for i in range(12)]
+    layout = zones.rebalance_staged_zone(spark, write_tables(tmp_path, {"candidates": candidates * 2}))
+    assert_rows(layout, [(2019, 24, 12, 1, 24)])
+    assert [row.co_prova_mt for row in spark.read.parquet(zone).collect()] == [None] * 8 + [1] * 8 + [2] * 8
